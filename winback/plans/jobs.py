@@ -20,6 +20,7 @@ from winback.model import CAMPAIGN_CODE_PREFIX, Campaign
 from winback.operators import (
     analytics, audience, carts, contents, events, messages, quality, report, vouchers,
 )
+from winback.plans import campaign as campaign_plan
 from winback.sources import sinks
 from winback.sources import tables as tables_mod
 from winback.sources.tables import open_tables
@@ -418,3 +419,75 @@ def late_cart_events(spark: SparkSession, root: str, delay_hours: float = 1.0) -
 def event_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily cart funnel per shop from the activity feed."""
     return events.event_funnel_daily(open_tables(spark, root).cart_events)
+
+
+# -- campaign runs ---------------------------------------------------------------------------
+
+def _store(spark: SparkSession, t, store_path: str | None):
+    return campaign_plan.CampaignStore.create(
+        spark, store_path or sinks.fresh_folder(spark, "campaign-store"), t)
+
+
+def run_campaign(spark: SparkSession, root: str, run_id: str = "daily",
+                 store_path: str | None = None, **settings) -> DataFrame:
+    """The daily run: select, issue vouchers, write the outbox, log; then purge.
+
+    The store (send log, vouchers, outbox and the run's audience) lives at
+    ``store_path``, by default a new store seeded from the extract.
+    """
+    t = open_tables(spark, root)
+    store = _store(spark, t, store_path)
+    return campaign_plan.run_campaign(t, store, _campaign(**settings), run_id)
+
+
+def append_log(spark: SparkSession, root: str, run_id: str = "daily",
+               store_path: str | None = None, **settings) -> DataFrame:
+    """The send-log table after one run appended its rows (history included)."""
+    t = open_tables(spark, root)
+    store = _store(spark, t, store_path)
+    campaign_plan.run_campaign(t, store, _campaign(**settings), run_id)
+    return store.log_table()
+
+
+def append_vouchers(spark: SparkSession, root: str, run_id: str = "daily",
+                    store_path: str | None = None, **settings) -> DataFrame:
+    """Which of a run's new vouchers were stored next to the existing ones."""
+    t = open_tables(spark, root)
+    store = _store(spark, t, store_path)
+    settings.setdefault("with_voucher", True)
+    run = campaign_plan.CampaignRun(t, store, _campaign(**settings), run_id)
+    return run.store_vouchers()
+
+
+def write_outbox(spark: SparkSession, root: str, run_id: str = "daily",
+                 store_path: str | None = None, **settings) -> DataFrame:
+    """The outbox partition of a run: its finished messages, with ``run_id``."""
+    t = open_tables(spark, root)
+    store = _store(spark, t, store_path)
+    run = campaign_plan.CampaignRun(t, store, _campaign(**settings), run_id)
+    out = run.store_outbox()
+    return out.select("run_id", *[c for c in out.columns if c != "run_id"])
+
+
+def drain_backlog(spark: SparkSession, root: str, store_path: str | None = None,
+                  **settings) -> DataFrame:
+    """Rounds of the daily run at one ``as_of`` until a round sends nothing."""
+    t = open_tables(spark, root)
+    return campaign_plan.drain_backlog(t, _store(spark, t, store_path), _campaign(**settings))
+
+
+def replay_campaign_days(spark: SparkSession, root: str, start: str = "2024-11-02",
+                         end: str = "2024-12-01", run_hour: int = 3,
+                         work_path: str | None = None) -> DataFrame:
+    """Replay the daily selection over a range of days, as known at each run."""
+    t = open_tables(spark, root)
+    work = work_path or sinks.fresh_folder(spark, "replay")
+    return campaign_plan.replay_campaign_days(
+        t, work, dt.date.fromisoformat(start), dt.date.fromisoformat(end), run_hour)
+
+
+def current_carts_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Merge the cart extract into the snapshot table at ``path`` and return it."""
+    t = open_tables(spark, root)
+    target = path or sinks.fresh_folder(spark, "carts-snapshot")
+    return campaign_plan.carts_snapshot(spark, t.carts, target)
