@@ -38,12 +38,14 @@ AUDIENCE_SCHEMA = T.StructType(
     [SCHEMAS["carts"][c] for c in ("id_cart", "id_lang", "id_customer", "id_shop")]
     + [SCHEMAS["shop_customers"][c] for c in ("firstname", "lastname", "email")]
     + [T.StructField("n_products", T.LongType())])
-ISSUED_SCHEMA = T.StructType.fromDDL(
-    "id_cart bigint, id_cart_rule bigint, code string, stored boolean")
-OUTBOX_SCHEMA = T.StructType.fromDDL(
-    "id_cart bigint, id_customer bigint, id_shop bigint, iso_code string, variant string, "
-    "to_email string, to_name string, subject string, html string, text string, "
-    "voucher_code string, unresolved array<string>")
+ISSUED_SCHEMA = T.StructType([
+    T.StructField("id_cart", T.LongType()), T.StructField("id_cart_rule", T.LongType()),
+    T.StructField("code", T.StringType()), T.StructField("stored", T.BooleanType())])
+OUTBOX_SCHEMA = T.StructType(
+    [T.StructField(c, T.LongType()) for c in ("id_cart", "id_customer", "id_shop")]
+    + [T.StructField(c, T.StringType()) for c in ("iso_code", "variant", "to_email", "to_name",
+                                                  "subject", "html", "text", "voucher_code")]
+    + [T.StructField("unresolved", T.ArrayType(T.StringType()))])
 STEPS = ("audience", "vouchers", "outbox", "log", "purge")
 MAX_ATTEMPTS = 16
 

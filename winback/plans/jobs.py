@@ -21,6 +21,7 @@ from winback.operators import (
     analytics, audience, carts, contents, events, messages, quality, report, vouchers,
 )
 from winback.plans import campaign as campaign_plan
+from winback.plans import propensity
 from winback.sources import sinks
 from winback.sources import tables as tables_mod
 from winback.sources.tables import open_tables
@@ -491,3 +492,8 @@ def current_carts_table(spark: SparkSession, root: str, path: str | None = None)
     t = open_tables(spark, root)
     target = path or sinks.fresh_folder(spark, "carts-snapshot")
     return campaign_plan.carts_snapshot(spark, t.carts, target)
+
+
+def recovery_propensity(spark: SparkSession, root: str, **settings) -> DataFrame:
+    """Score the current audience by its learned probability of a valid order after a reminder."""
+    return propensity.recovery_propensity(open_tables(spark, root), _campaign(**settings))

@@ -99,3 +99,29 @@ def campaign_on_ticks(ticks: DataFrame, shop, store, campaign: Campaign,
              .parquet(results_path))
 
     return ticks.writeStream.foreachBatch(apply)
+
+
+STREAM_DAILY_SENT_SQL = """
+SELECT CAST(CAST(timezone('UTC', date_add) AS DATE) AS TIMESTAMP) AT TIME ZONE 'UTC' AS window_start,
+       (CAST(CAST(timezone('UTC', date_add) AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY)
+         AT TIME ZONE 'UTC' AS window_end,
+       id_email_type, CAST(count(*) AS BIGINT) AS nb
+FROM reminder_log GROUP BY 1, 2, 3
+"""
+
+STREAM_CONVERSION_REPORT_SQL = """
+WITH uses AS (
+  SELECT ov.id_cart_rule, count(*) AS n_uses
+  FROM order_vouchers ov JOIN shop_orders o ON o.id_order = ov.id_order AND o.valid
+  GROUP BY ov.id_cart_rule),
+logu AS (
+  SELECT l.*, CASE WHEN l.id_cart_rule > 0 THEN coalesce(u.n_uses, 0) ELSE 0 END AS n_used
+  FROM reminder_log l LEFT JOIN uses u ON u.id_cart_rule = l.id_cart_rule
+  WHERE l.id_email_type = 1)
+SELECT CAST(timezone('UTC', date_add) AS DATE) AS date_stat, id_email_type,
+       CAST(count(*) AS BIGINT) AS nb, CAST(sum(n_used) AS BIGINT) AS nb_used,
+       CAST(CASE WHEN count(*) > 0
+                 THEN CAST((20000 * sum(n_used) + count(*)) // (2 * count(*)) AS DECIMAL(20,0)) / 100
+                 ELSE 0 END AS DECIMAL(12,2)) AS rate
+FROM logu GROUP BY 1, 2
+"""
