@@ -49,6 +49,17 @@ OUTBOX_SCHEMA = T.StructType(
 STEPS = ("audience", "vouchers", "outbox", "log", "purge")
 MAX_ATTEMPTS = 16
 
+_RUN_ID = T.StructField("run_id", T.StringType())
+STORE_SCHEMAS = {
+    "log": T.StructType(list(SCHEMAS["reminder_log"].fields)
+                        + [T.StructField("log_date", T.DateType()), _RUN_ID]),
+    "vouchers": T.StructType(list(SCHEMAS["vouchers"].fields) + [_RUN_ID]),
+    "audience": T.StructType(list(AUDIENCE_SCHEMA.fields) + [_RUN_ID]),
+    "issued": T.StructType(list(ISSUED_SCHEMA.fields) + [_RUN_ID]),
+    "outbox": T.StructType(list(OUTBOX_SCHEMA.fields) + [_RUN_ID]),
+    "purged": T.StructType([T.StructField("id_cart_rule", T.LongType()), _RUN_ID]),
+}
+
 
 class CampaignStore:
     """The campaign's own tables under one folder.
@@ -77,7 +88,7 @@ class CampaignStore:
         return store
 
     def read(self, name: str) -> DataFrame | None:
-        return sinks.read_partitioned(self.spark, self.table_path(name))
+        return sinks.read_partitioned(self.spark, self.table_path(name), STORE_SCHEMAS.get(name))
 
     def read_run(self, name: str, run_id: str, schema: T.StructType | None = None
                  ) -> DataFrame | None:

@@ -68,12 +68,16 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .parquet(path))
 
 
-def read_partitioned(spark: SparkSession, path: str, schema_df: DataFrame | None = None
-                     ) -> DataFrame | None:
-    """The table at ``path``, or None when it was never written."""
+def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None when it was never written.
+
+    With ``schema`` (partition columns included) a table written without rows
+    reads as empty instead of failing schema inference.
+    """
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 LOG_COLUMNS = ("id_log_email", "id_email_type", "id_cart_rule", "id_customer", "id_cart",
