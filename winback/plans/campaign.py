@@ -125,16 +125,16 @@ class CampaignStore:
             df = df.join(purged.select("id_cart_rule"), "id_cart_rule", "left_anti")
         return df.select(*SCHEMAS["vouchers"].fieldNames())
 
+    def _marker(self, run_id: str, step: str) -> str:
+        return f"{self.table_path('progress')}/{run_id}/{step}.done"
+
     def done(self, run_id: str, step: str) -> bool:
-        return sinks.path_exists(self.spark,
-                                 f"{self.table_path('progress')}/run_id={run_id}/step={step}")
+        """Whether step ``step`` of run ``run_id`` finished its write."""
+        return sinks.path_exists(self.spark, self._marker(run_id, step))
 
     def mark_done(self, run_id: str, step: str) -> None:
-        marker = self.spark.range(1).select(F.col("id").alias("done"),
-                                            F.lit(step).alias("step"),
-                                            F.lit(run_id).alias("run_id"))
-        (marker.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id", "step").parquet(self.table_path("progress")))
+        """Record that the write of ``step`` committed; written after the data."""
+        sinks.touch(self.spark, self._marker(run_id, step))
 
 
 def _log_ids(rows: DataFrame, taken: DataFrame, run_id: str) -> DataFrame:
@@ -323,44 +323,66 @@ def replay_campaign_days(shop: ShopTables, work: str, start: dt.date, end: dt.da
     """Replay the daily selection over ``start``..``end`` as it would have run then.
 
     Each run at ``d + run_hour`` sees cart versions and orders known by then,
-    the log rows dated before ``start`` and the rows of earlier replay runs,
-    which are written under ``work`` after every day (the lineage stays one day
-    long).  Returns per day the audience size, the messages sent and the
-    eligible carts held back by an earlier replay send.
+    the log rows dated before ``start`` and the rows of earlier replay runs.
+    A day is one distributed pass: the carts passing every rule but
+    suppression are flagged by the two logs, picked per customer, checked for
+    products and written, with the suppressed ones, under ``work``; the next
+    day reads its sends back from there, so lineage stays one day long.
+    Returns per day the audience size, the messages sent and the eligible
+    carts held back by an earlier replay send.
     """
     spark = shop.spark
     campaign = campaign or Campaign()
     start_ts = dt.datetime.combine(start, dt.time())
     history = shop.reminder_log.filter(F.col("date_add") < as_of_lit(start_ts))
-    replay_path = f"{work}/replay_log"
+    by_history = (audience.reminded_log(history).select("id_cart").distinct()
+                  .withColumn("_by_history", F.lit(True)))
+    replay_path = f"{work}/replay"
+    replay_schema = T.StructType([
+        T.StructField("id_cart", T.LongType()), T.StructField("id_customer", T.LongType()),
+        T.StructField("kind", T.StringType()), T.StructField("run_date", T.DateType())])
+    customers = shop.shop_customers.select("id_customer")
     results = []
     day = start
     while day <= end:
         as_of = dt.datetime.combine(day, dt.time(hour=run_hour))
         now = as_of_lit(as_of)
-        replayed = sinks.read_partitioned(spark, replay_path)
-        replay_log = (replayed.select(*sinks.LOG_COLUMNS) if replayed is not None
-                      else spark.createDataFrame([], SCHEMAS["reminder_log"]))
+        replayed = sinks.read_partitioned(spark, replay_path, replay_schema)
+        by_replay = (replayed.filter(F.col("kind") == "sent").select("id_cart").distinct()
+                     .withColumn("_by_replay", F.lit(True))
+                     if replayed is not None else None)
         seen = (shop.with_table("carts", shop.carts.filter(F.col("date_upd") <= now))
                 .with_table("shop_orders", shop.shop_orders.filter(F.col("date_add") <= now))
-                .with_table("reminder_log", history.unionByName(replay_log)))
-        run_campaign_ = campaign.replace(as_of=as_of)
-        n_selected = audience.abandoned_carts(seen, run_campaign_).count()
-        sendable = audience.sendable_carts(seen, run_campaign_)
-        unsuppressed = seen.with_table("reminder_log", history.limit(0))
-        n_suppressed = (audience.eligible_carts(unsuppressed, run_campaign_)
-                        .join(shop.shop_customers.select("id_customer"), "id_customer",
-                              "left_semi")
-                        .join(audience.reminded_log(replay_log).select("id_cart"), "id_cart",
-                              "left_semi").count())
-        rows = log_rows(sendable.withColumn("id_cart_rule", F.lit(NO_VOUCHER)), as_of,
-                        campaign.email_type).withColumn(
-            "id_log_email", surrogate_id("replay", F.lit(day.isoformat()), F.col("id_cart")))
-        rows = rows.withColumn("run_date", F.lit(day))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("run_date").parquet(replay_path)
-        n_sent = spark.read.parquet(f"{replay_path}/run_date={day.isoformat()}").count()
-        results.append((day, n_selected, n_sent, n_suppressed))
+                .with_table("reminder_log", history.limit(0)))
+        day_campaign = campaign.replace(as_of=as_of)
+        base = (audience.eligible_carts(seen, day_campaign)
+                .join(customers, "id_customer", "left_semi")
+                .join(by_history, "id_cart", "left"))
+        if by_replay is not None:
+            base = base.join(by_replay, "id_cart", "left")
+        else:
+            base = base.withColumn("_by_replay", F.lit(None).cast("boolean"))
+        picked = carts.latest_per_customer(
+            base.filter(F.col("_by_history").isNull() & F.col("_by_replay").isNull()))
+        with_products = audience.cart_product_counts(
+            shop.cart_lines.join(picked.select("id_cart"), "id_cart", "left_semi"),
+            shop.products).select("id_cart", F.lit(True).alias("_has_products"))
+        chosen = (picked.join(with_products, "id_cart", "left")
+                  .select("id_cart", "id_customer",
+                          F.when(F.col("_has_products"), "sent").otherwise("picked")
+                          .alias("kind")))
+        held = (base.filter(F.col("_by_replay").isNotNull())
+                .select("id_cart", "id_customer", F.lit("suppressed").alias("kind")))
+        (chosen.unionByName(held).withColumn("run_date", F.lit(day))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_date").parquet(replay_path))
+        counts = (sinks.read_partitioned(spark, replay_path, replay_schema)
+                  .filter(F.col("run_date") == F.lit(day))
+                  .agg(F.count_if(F.col("kind") != "suppressed").alias("n_selected"),
+                       F.count_if(F.col("kind") == "sent").alias("n_sent"),
+                       F.count_if(F.col("kind") == "suppressed").alias("n_suppressed"))
+                  .first())
+        results.append((day, counts.n_selected, counts.n_sent, counts.n_suppressed))
         day += dt.timedelta(days=1)
     return spark.createDataFrame(
         results, "run_date date, n_selected bigint, n_sent bigint, n_suppressed bigint")

@@ -55,6 +55,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path`` (through Hadoop's file system)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).create(p, True).close()
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write ``df`` as a complete new table at ``path``."""
     df.write.mode("errorifexists").parquet(path)

@@ -2,10 +2,9 @@
 
 Each table is read from Parquet with its declared schema: the file must carry
 every declared column, extra columns are dropped, and values are cast to the
-declared types.  Rows with a null in a required column are rejected; callers
-that need them (``load_shop_tables``) can see them, everyone else gets the
-kept rows.  Reads are lazy, so Catalyst still prunes columns and pushes
-filters into the Parquet scan.
+declared types.  ``load_shop_tables`` also validates required columns and sets
+rejected rows aside.  Reads are lazy, so Catalyst still prunes columns and
+pushes filters into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -52,12 +51,14 @@ def read_conformed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The kept rows of table ``name``: conformed, required columns non-null."""
-    df = read_conformed(spark, root, name)
-    keep = F.lit(True)
-    for column in REQUIRED[name]:
-        keep = keep & F.col(column).isNotNull()
-    return df.filter(keep)
+    """Table ``name``, conformed to its declared schema.
+
+    Required columns are not re-checked here: a filter on every required
+    column would force the scan to read all of them and defeat column
+    pruning.  ``load_shop_tables`` is the validating load that sets rejected
+    rows aside.
+    """
+    return read_conformed(spark, root, name)
 
 
 class ShopTables:
