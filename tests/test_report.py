@@ -89,3 +89,21 @@ def test_purge_marks_only_expired_campaign_codes(spark):
     assert flags == {code: deleted for code, _, deleted in rows}
     survivors = vouchers.surviving_vouchers(table, AS_OF, "FLW-1-")
     assert survivors.count() == 4
+
+
+def test_coerce_turns_junk_into_zero(spark):
+    from winback.functions.text import coerce
+    df = spark.createDataFrame([("12",), ("12abc",), (None,), ("7.5",)], "v string")
+    assert [r[0] for r in df.select(coerce("v", "int")).collect()] == [12, 0, 0, 0]
+    assert [r[0] for r in df.select(coerce("v", "double")).collect()] == [12.0, 0.0, 0.0, 7.5]
+
+
+def test_delete_vouchers_ignores_missing_ids(spark):
+    data = [dict(id_cart_rule=i, id_customer=1, code=f"C{i}", date_from=ts("2024-01-01 00:00:00"),
+                 date_to=None, reduction_percent=Decimal("10.00"), quantity=1,
+                 quantity_per_user=1, cart_rule_restriction=True,
+                 minimum_amount=Decimal("0.000000"), active=True, name=[]) for i in (1, 2, 3)]
+    table = frame(spark, "vouchers", data)
+    ids = spark.createDataFrame([(2,), (9,)], "id_cart_rule long")
+    kept = sorted(r.id_cart_rule for r in vouchers.delete_vouchers(table, ids).collect())
+    assert kept == [1, 3]

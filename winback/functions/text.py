@@ -112,3 +112,8 @@ def rate_2dp(numerator: Column, denominator: Column) -> Column:
     hundredths = F.round((top - F.pmod(top, bottom)) / bottom).cast("long")
     rate = (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(12,2)")
     return F.when(den > 0, rate).otherwise(F.lit(0).cast("decimal(12,2)"))
+
+
+def coerce(value: Column | str, data_type: str = "int") -> Column:
+    """Cast a setting or text column to a number; values that do not parse become 0."""
+    return F.coalesce(_col(value).try_cast(data_type), F.lit(0).cast(data_type))

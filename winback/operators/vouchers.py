@@ -105,10 +105,19 @@ def purge_vouchers(vouchers: DataFrame, as_of, prefix: str) -> DataFrame:
         F.coalesce(expired_condition(as_of, prefix), F.lit(False)).alias("deleted"))
 
 
+def delete_vouchers(vouchers: DataFrame, ids: DataFrame) -> DataFrame:
+    """``vouchers`` without the rows whose ``id_cart_rule`` is in ``ids``.
+
+    Ids that no longer exist are simply ignored.  The result is meant to be
+    written as a new snapshot, never over the table it was read from.
+    """
+    return vouchers.join(ids.select("id_cart_rule").distinct(), "id_cart_rule", "left_anti")
+
+
 def surviving_vouchers(vouchers: DataFrame, as_of, prefix: str) -> DataFrame:
     """Vouchers minus the expired campaign ones (by id, so null expiries stay)."""
     expired = vouchers.filter(expired_condition(as_of, prefix)).select("id_cart_rule")
-    return vouchers.join(expired, "id_cart_rule", "left_anti")
+    return delete_vouchers(vouchers, expired)
 
 
 def campaign_code(prefix: str | None = None):

@@ -107,6 +107,15 @@ def append_log(rows: DataFrame, path: str, run_id: str) -> None:
     write_partitions(log_partition_rows(rows, run_id), path, ["run_id", "log_date"])
 
 
+def create_log_table(spark: SparkSession, path: str) -> None:
+    """Create an empty send-log table at ``path`` unless one exists."""
+    if path_exists(spark, path):
+        return
+    from winback.model import SCHEMAS
+    empty = spark.createDataFrame([], SCHEMAS["reminder_log"])
+    log_partition_rows(empty, "history").write.partitionBy("run_id", "log_date").parquet(path)
+
+
 def seed_log(log: DataFrame, path: str, run_id: str = "history") -> None:
     """Initialise the send-log table from an existing log, under ``run_id``."""
     append_log(log, path, run_id)

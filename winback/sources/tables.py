@@ -61,6 +61,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_conformed(spark, root, name)
 
 
+def read_catalog_table(spark: SparkSession, name: str, prefix: str = "") -> DataFrame:
+    """Table ``name`` from the session catalog, stored under ``prefix + name``."""
+    return conform(spark.table(f"{prefix}{name}"), name)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, prefix: str = "",
+                    properties: dict | None = None, partition_column: str | None = None,
+                    lower_bound: int | None = None, upper_bound: int | None = None,
+                    num_partitions: int | None = None) -> DataFrame:
+    """Table ``name`` read from a shop database over JDBC, then conformed.
+
+    With ``partition_column`` and its bounds the read is split into
+    ``num_partitions`` range queries that run in parallel on the executors.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", f"{prefix}{name}")
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
+                  .option("numPartitions", num_partitions))
+    return conform(reader.load(), name)
+
+
 class ShopTables:
     """The shop tables of one extract, read lazily on first use.
 
