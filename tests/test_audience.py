@@ -143,3 +143,19 @@ def test_restart_after_any_step_matches_uninterrupted_run(spark, shop, scratch):
         finished = sorted(CampaignRun(shop, store, campaign, "r1").run().collect())
         assert finished == expected
         assert store.read("outbox").count() == 7
+
+
+@pytest.mark.parametrize("extract", ["sf0.001", "odd"])
+def test_one_pass_replay_equals_day_by_day_replay(spark, data_dir, scratch, extract):
+    import datetime as dt
+    import os
+
+    from winback.plans.campaign import replay_campaign_days, replay_campaign_days_stepwise
+    from winback.sources.tables import open_tables
+    shop_tables = open_tables(spark, os.path.join(data_dir, extract))
+    start, end = dt.date(2024, 11, 20), dt.date(2024, 12, 1)
+    fast = [tuple(r) for r in replay_campaign_days(shop_tables, start, end).collect()]
+    slow = [tuple(r) for r in replay_campaign_days_stepwise(
+        shop_tables, f"{scratch}/replay", start, end).collect()]
+    assert fast == slow
+    assert len(fast) == 12

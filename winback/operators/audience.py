@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from winback.model import ABANDONED_CART_EMAIL, Campaign
 from winback.operators.carts import (
     carts_without_order, created_within, current_carts, idle_for, in_shops, latest_per_customer,
-    registered,
+    registered, without_keys,
 )
 from winback.operators.contents import usable_lines
 
@@ -38,7 +38,7 @@ def reminded_carts(log: DataFrame, email_type: int = ABANDONED_CART_EMAIL) -> Da
 def not_yet_reminded(carts: DataFrame, log: DataFrame,
                      email_type: int = ABANDONED_CART_EMAIL) -> DataFrame:
     """Carts never followed up.  Suppression is per cart; null log ids suppress nothing."""
-    return carts.join(reminded_log(log, email_type).select("id_cart"), "id_cart", "left_anti")
+    return without_keys(carts, reminded_log(log, email_type), "id_cart")
 
 
 def eligible_carts(tables, campaign: Campaign) -> DataFrame:

@@ -60,9 +60,19 @@ def in_shops(carts: DataFrame, shops: DataFrame, id_shop: int | None) -> DataFra
     return carts.join(shops_sharing_customers(shops, id_shop), "id_shop", "left_semi")
 
 
+def without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is not among ``keys``.
+
+    Only the key column of ``keys`` is read; it is broadcast by Spark's size
+    check when small and otherwise shuffled once against ``df``, whose hash
+    partitioning on ``key`` (from the cart snapshot) is reused.
+    """
+    return df.join(keys.select(key), key, "left_anti")
+
+
 def carts_without_order(carts: DataFrame, orders: DataFrame) -> DataFrame:
     """Carts with no order at all, valid or not."""
-    return carts.join(orders.select("id_cart"), "id_cart", "left_anti")
+    return without_keys(carts, orders, "id_cart")
 
 
 def registered(carts: DataFrame) -> DataFrame:

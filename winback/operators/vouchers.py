@@ -37,6 +37,14 @@ def voucher_names(languages: DataFrame, text: str):
         F.lit(text).alias("name"))))).scalar()
 
 
+def taken(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Distinct values of ``key`` in ``stored`` that ``new`` also holds.
+
+    The stored table is streamed against the few new keys, never shuffled whole.
+    """
+    return stored.select(key).join(new.select(key), key, "left_semi").distinct()
+
+
 def _keys(df: DataFrame, secret: str, prefix: str) -> DataFrame:
     return df.withColumn("code", voucher_code(F.col("id_cart"), F.col("_attempt"), secret, prefix)) \
              .withColumn("id_cart_rule", surrogate_id("voucher", F.col("id_cart"),
@@ -51,11 +59,11 @@ def unique_voucher_keys(carts: DataFrame, stored: DataFrame, secret: str,
     Within the new rows the smallest ``id_cart`` keeps a contested key.  Codes
     are compared case-sensitively.
     """
-    taken_codes = stored.select("code").distinct().withColumn("_code_taken", F.lit(True))
-    taken_ids = stored.select("id_cart_rule").distinct().withColumn("_id_taken", F.lit(True))
     current = carts.withColumn("_attempt", F.lit(0))
     for _ in range(MAX_ATTEMPTS):
         keyed = _keys(current, secret, prefix)
+        taken_codes = taken(stored, keyed, "code").withColumn("_code_taken", F.lit(True))
+        taken_ids = taken(stored, keyed, "id_cart_rule").withColumn("_id_taken", F.lit(True))
         by_code = Window.partitionBy("code").orderBy("id_cart")
         by_id = Window.partitionBy("id_cart_rule").orderBy("id_cart")
         flagged = (keyed.join(taken_codes, "code", "left").join(taken_ids, "id_cart_rule", "left")

@@ -139,11 +139,11 @@ class CampaignStore:
 
 def _log_ids(rows: DataFrame, taken: DataFrame, run_id: str) -> DataFrame:
     """Give each row a new ``id_log_email`` unused in ``taken`` and among the rows."""
-    used = taken.select("id_log_email").distinct().withColumn("_taken", F.lit(True))
     current = rows.withColumn("_attempt", F.lit(0))
     for _ in range(MAX_ATTEMPTS):
         keyed = current.withColumn("id_log_email", surrogate_id(
             "log", F.lit(run_id), F.col("id_cart"), F.col("_attempt")))
+        used = vouchers.taken(taken, keyed, "id_log_email").withColumn("_taken", F.lit(True))
         first = Window.partitionBy("id_log_email").orderBy("id_cart")
         flagged = (keyed.join(used, "id_log_email", "left")
                    .withColumn("_clash", F.col("_taken").isNotNull()
@@ -160,8 +160,8 @@ def _log_ids(rows: DataFrame, taken: DataFrame, run_id: str) -> DataFrame:
 def refuse_clashing(new: DataFrame, stored: DataFrame) -> DataFrame:
     """New vouchers with ``stored``: false when the code or id already exists,
     or when another new voucher has the same code."""
-    codes = stored.select("code").distinct().withColumn("_code_taken", F.lit(True))
-    ids = stored.select("id_cart_rule").distinct().withColumn("_id_taken", F.lit(True))
+    codes = vouchers.taken(stored, new, "code").withColumn("_code_taken", F.lit(True))
+    ids = vouchers.taken(stored, new, "id_cart_rule").withColumn("_id_taken", F.lit(True))
     same_code = Window.partitionBy("code")
     return (new.join(codes, "code", "left").join(ids, "id_cart_rule", "left")
             .withColumn("stored", F.col("_code_taken").isNull() & F.col("_id_taken").isNull()
@@ -318,8 +318,106 @@ def drain_backlog(shop: ShopTables, store: CampaignStore, campaign: Campaign,
     return spark.createDataFrame(rounds, "round int, n_selected bigint, n_sent bigint")
 
 
-def replay_campaign_days(shop: ShopTables, work: str, start: dt.date, end: dt.date,
-                         run_hour: int = 3, campaign: Campaign | None = None) -> DataFrame:
+def replay_candidates(shop: ShopTables, start: dt.date, end: dt.date, run_hour: int,
+                      campaign: Campaign) -> DataFrame:
+    """Per replay day, every cart that passes all audience rules except suppression.
+
+    Each cart version is expanded only to the few days on which it can be the
+    latest visible version inside the lookback (at most ``lookback_days + 2``
+    days), and the exact rules are then checked against that day's ``as_of``.
+    Rows: ``run_date, id_customer, id_cart, date_upd, has_products``.
+    """
+    start_ts = dt.datetime.combine(start, dt.time())
+    history = shop.reminder_log.filter(F.col("date_add") < as_of_lit(start_ts))
+    versions = shop.carts.select("id_cart", "id_customer", "id_shop", "date_add",
+                                 "date_upd").dropDuplicates(["id_cart", "date_upd"])
+    later = Window.partitionBy("id_cart").orderBy("date_upd")
+    versions = versions.withColumn("next_upd", F.lead("date_upd").over(later))
+    first_day = F.greatest(F.lit(start), utc_date("date_upd"))
+    last_day = F.least(F.lit(end), F.date_add(utc_date("date_add"), campaign.lookback_days))
+    days = versions.withColumn("run_date", F.explode(F.sequence(first_day, last_day)))
+    as_of = F.timestamp_seconds(F.unix_date("run_date").cast("long") * 86400 + run_hour * 3600)
+    midnight = F.timestamp_seconds(F.unix_date("run_date").cast("long") * 86400)
+    idle = F.make_dt_interval(hours=F.lit(campaign.idle_hours))
+    lookback = F.make_dt_interval(days=F.lit(campaign.lookback_days))
+    first_order = shop.shop_orders.groupBy("id_cart").agg(F.min("date_add").alias("first_order"))
+    candidates = (days
+                  .filter((F.col("date_upd") <= as_of)
+                          & (F.col("next_upd").isNull() | (F.col("next_upd") > as_of))
+                          & (F.col("date_add") >= midnight - lookback)
+                          & (F.col("date_upd") <= as_of - idle)
+                          & (F.col("id_customer") != F.lit(0)))
+                  .join(first_order, "id_cart", "left")
+                  .filter(F.col("first_order").isNull() | (F.col("first_order") > as_of))
+                  .join(audience.reminded_log(history).select("id_cart"), "id_cart", "left_anti")
+                  .join(shop.shop_customers.select("id_customer"), "id_customer", "left_semi"))
+    if campaign.id_shop is not None:
+        candidates = candidates.join(
+            carts.shops_sharing_customers(shop.shops, campaign.id_shop), "id_shop", "left_semi")
+    stocked = (audience.cart_product_counts(
+        shop.cart_lines.join(candidates.select("id_cart").distinct(), "id_cart", "left_semi"),
+        shop.products).select("id_cart", F.lit(True).alias("has_products")))
+    return (candidates.join(stocked, "id_cart", "left")
+            .select("run_date", "id_customer", "id_cart", "date_upd",
+                    F.coalesce("has_products", F.lit(False)).alias("has_products")))
+
+
+def replay_campaign_days(shop: ShopTables, start: dt.date, end: dt.date, run_hour: int = 3,
+                         campaign: Campaign | None = None) -> DataFrame:
+    """Replay the daily selection over ``start``..``end`` in one distributed pass.
+
+    Which cart a customer gets on a day depends only on that customer's own
+    candidates and on which of them earlier days already sent, so days are
+    simulated per customer: the customer's candidate rows, in day order and
+    newest change first, are folded with a built-in ``aggregate`` that keeps
+    the carts sent so far.  Customers are independent, so the work spreads
+    over the cluster instead of running one job per day.
+    Returns per day the audience size, the messages sent and the eligible
+    carts held back by an earlier replay send.
+    """
+    spark = shop.spark
+    campaign = campaign or Campaign()
+    cands = replay_candidates(shop, start, end, run_hour, campaign)
+    order_key = F.struct(F.col("run_date"), (-F.unix_micros("date_upd")).alias("u"),
+                         (-F.col("id_cart")).alias("c"))
+    per_customer = cands.groupBy("id_customer").agg(F.array_sort(F.collect_list(F.struct(
+        order_key.alias("k"), "run_date", "id_cart", "has_products"))).alias("rows"))
+    acc0 = F.struct(F.array().cast("array<bigint>").alias("sent"),
+                    F.lit(None).cast("date").alias("day"), F.lit(False).alias("picked"),
+                    F.array().cast("array<struct<d:date,kind:string>>").alias("out"))
+
+    def step(acc, x):
+        today = acc["day"].isNotNull() & (acc["day"] == x["run_date"])
+        picked = F.when(today, acc["picked"]).otherwise(F.lit(False))
+        held = F.array_contains(acc["sent"], x["id_cart"])
+        take = ~picked & ~held
+        kind = (F.when(held, F.lit("suppressed"))
+                .when(take & x["has_products"], F.lit("sent"))
+                .when(take, F.lit("picked")))
+        out = F.when(kind.isNotNull(), F.concat(acc["out"], F.array(F.struct(
+            x["run_date"].alias("d"), kind.alias("kind"))))).otherwise(acc["out"])
+        sent = F.when(take & x["has_products"],
+                      F.concat(acc["sent"], F.array(x["id_cart"]))).otherwise(acc["sent"])
+        return F.struct(sent.alias("sent"), x["run_date"].alias("day"),
+                        (picked | take).alias("picked"), out.alias("out"))
+
+    outcomes = per_customer.select(F.explode(F.aggregate("rows", acc0, step)["out"]).alias("o"))
+    counts = outcomes.groupBy(F.col("o.d").alias("run_date")).agg(
+        F.count_if(F.col("o.kind") != "suppressed").cast("long").alias("n_selected"),
+        F.count_if(F.col("o.kind") == "sent").cast("long").alias("n_sent"),
+        F.count_if(F.col("o.kind") == "suppressed").cast("long").alias("n_suppressed"))
+    calendar = spark.range(1).select(
+        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("run_date"))
+    zero = F.lit(0).cast("long")
+    return (calendar.join(counts, "run_date", "left")
+            .select("run_date", *[F.coalesce(c, zero).alias(c)
+                                  for c in ("n_selected", "n_sent", "n_suppressed")])
+            .orderBy("run_date"))
+
+
+def replay_campaign_days_stepwise(shop: ShopTables, work: str, start: dt.date, end: dt.date,
+                                  run_hour: int = 3, campaign: Campaign | None = None
+                                  ) -> DataFrame:
     """Replay the daily selection over ``start``..``end`` as it would have run then.
 
     Each run at ``d + run_hour`` sees cart versions and orders known by then,

@@ -137,6 +137,8 @@ def product_blocks(spark: SparkSession, root: str, **settings) -> DataFrame:
 
 def _sendable_and_vouchers(t, campaign: Campaign):
     sendable = audience.sendable_carts(t, campaign)
+    if campaign.with_voucher:
+        sendable = sinks.materialize(sendable)
     issued = (vouchers.issue_vouchers(sendable, t.languages, t.vouchers, campaign)
               if campaign.with_voucher else None)
     return sendable, issued
@@ -146,8 +148,8 @@ def issue_vouchers(spark: SparkSession, root: str, **settings) -> DataFrame:
     """One new single-use voucher per sendable cart."""
     t = open_tables(spark, root)
     campaign = _campaign(**settings)
-    return vouchers.issue_vouchers(audience.sendable_carts(t, campaign), t.languages, t.vouchers,
-                                   campaign)
+    sendable = sinks.materialize(audience.sendable_carts(t, campaign))
+    return vouchers.issue_vouchers(sendable, t.languages, t.vouchers, campaign)
 
 
 def message_templates(spark: SparkSession, root: str, variant: str = "plain",
@@ -478,13 +480,11 @@ def drain_backlog(spark: SparkSession, root: str, store_path: str | None = None,
 
 
 def replay_campaign_days(spark: SparkSession, root: str, start: str = "2024-11-02",
-                         end: str = "2024-12-01", run_hour: int = 3,
-                         work_path: str | None = None) -> DataFrame:
+                         end: str = "2024-12-01", run_hour: int = 3) -> DataFrame:
     """Replay the daily selection over a range of days, as known at each run."""
     t = open_tables(spark, root)
-    work = work_path or sinks.fresh_folder(spark, "replay")
     return campaign_plan.replay_campaign_days(
-        t, work, dt.date.fromisoformat(start), dt.date.fromisoformat(end), run_hour)
+        t, dt.date.fromisoformat(start), dt.date.fromisoformat(end), run_hour)
 
 
 def current_carts_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

@@ -42,6 +42,17 @@ def work_root(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared checkpoint folder, its lineage cut.
+
+    Used where a small intermediate result is read several times (for
+    example by the collision checks of new vouchers) and recomputing it would
+    repeat a large aggregation.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_folder(spark: SparkSession, kind: str) -> str:
     """A new, unused folder under the work root."""
     return f"{work_root(spark)}/winback/{kind}-{uuid.uuid4().hex}"

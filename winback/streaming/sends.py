@@ -15,6 +15,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,8 +90,10 @@ def campaign_on_ticks(ticks: DataFrame, shop, store, campaign: Campaign,
     from winback.plans.campaign import CampaignRun
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        for row in batch.select("as_of").distinct().orderBy("as_of").toLocalIterator():
-            as_of = row["as_of"]
+        ticks_in_batch = (batch.select(F.unix_seconds("as_of").alias("s")).distinct()
+                          .orderBy("s").toLocalIterator())
+        for row in ticks_in_batch:
+            as_of = dt.datetime.fromtimestamp(row["s"], tz=dt.timezone.utc).replace(tzinfo=None)
             run_id = "tick-" + as_of.strftime("%Y%m%dT%H%M%S")
             run = CampaignRun(shop, store, campaign.replace(as_of=as_of.isoformat(sep=" ")),
                               run_id)
