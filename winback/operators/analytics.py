@@ -18,7 +18,6 @@ from winback.functions.time import (
 )
 from winback.model import ABANDONED_CART_EMAIL, GUEST_CUSTOMER, NO_VOUCHER
 from winback.operators.audience import reminded_carts, reminded_log
-from winback.operators.contents import cart_contents, cart_entries
 from winback.operators.report import valid_orders, valid_uses
 
 
@@ -64,19 +63,35 @@ def abandonment_daily(current: DataFrame, orders: DataFrame, as_of,
             .withColumn("abandon_rate", F.col("n_abandoned") / F.col("n_carts")))
 
 
+def _usable(lines: DataFrame, products: DataFrame) -> DataFrame:
+    return (lines.filter(F.col("quantity") > 0)
+            .join(products.select("id_product"), "id_product", "left_semi")
+            .select("id_cart", "id_product", "id_product_attribute", "quantity"))
+
+
 def abandoned_value_daily(current: DataFrame, orders: DataFrame, lines: DataFrame,
                           products: DataFrame, as_of, idle_hours: int = 4) -> DataFrame:
-    """Value left in abandoned carts per UTC day of last change and shop."""
-    abandoned = abandoned_carts_at(current, orders, as_of, idle_hours)
-    values = cart_contents(lines.join(abandoned.select("id_cart"), "id_cart", "left_semi"),
-                           products).select("id_cart", "units", "value")
-    zero = F.lit(0).cast("decimal(38,6)")
-    return (abandoned.join(values, "id_cart", "left")
-            .groupBy(utc_date("date_upd").alias("day"), "id_shop")
+    """Value left in abandoned carts per UTC day of last change and shop.
+
+    Abandoned carts are joined to their lines once (a left join, so empty
+    carts count with value 0) and their columns are carried as grouping keys.
+    """
+    abandoned = abandoned_carts_at(current, orders, as_of, idle_hours).select(
+        "id_cart", "id_shop", "date_upd")
+    keys = ["id_cart", "id_shop", "date_upd"]
+    entries = (abandoned.join(_usable(lines, products), "id_cart", "left")
+               .groupBy(*keys, "id_product", "id_product_attribute")
+               .agg(F.max("quantity").alias("quantity"))
+               .join(products.select("id_product", "price"), "id_product", "left"))
+    per_cart = entries.groupBy(*keys).agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
+        F.coalesce(F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("price")),
+                   F.lit(0)).cast("decimal(38,6)").alias("value"))
+    return (per_cart.groupBy(utc_date("date_upd").alias("day"), "id_shop")
             .agg(F.count(F.lit(1)).cast("long").alias("n_carts"),
-                 F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
-                 F.sum(F.coalesce("value", zero)).cast("decimal(38,6)").alias("value"),
-                 F.max(F.coalesce("value", zero)).cast("decimal(38,6)").alias("max_value")))
+                 F.sum("units").cast("long").alias("units"),
+                 F.sum("value").cast("decimal(38,6)").alias("value"),
+                 F.max("value").cast("decimal(38,6)").alias("max_value")))
 
 
 def top_abandoned_products(current: DataFrame, orders: DataFrame, lines: DataFrame,
@@ -88,9 +103,8 @@ def top_abandoned_products(current: DataFrame, orders: DataFrame, lines: DataFra
     window holds at most one row per catalogue product and shop.
     """
     abandoned = abandoned_carts_at(current, orders, as_of, idle_hours).select("id_cart", "id_shop")
-    held = (cart_entries(lines.join(abandoned.select("id_cart"), "id_cart", "left_semi"), products)
-            .select("id_cart", "id_product").distinct()
-            .join(abandoned, "id_cart"))
+    held = (abandoned.join(_usable(lines, products).select("id_cart", "id_product"), "id_cart")
+            .distinct())
     per_product = held.groupBy("id_shop", "id_product").agg(
         F.count(F.lit(1)).cast("long").alias("n_carts"))
     with_lines = held.groupBy("id_shop").agg(F.count_distinct("id_cart").alias("_shop_carts"))
@@ -153,21 +167,23 @@ def reminder_attribution(log: DataFrame, orders: DataFrame, order_vouchers: Data
 
 def recovered_revenue_daily(log: DataFrame, order_vouchers: DataFrame,
                             orders: DataFrame) -> DataFrame:
-    """Revenue of valid orders that used an abandoned-cart voucher, by send date."""
+    """Revenue of valid orders that used an abandoned-cart voucher, by send date.
+
+    Each (send date, voucher use) pair is counted once; the discount is summed
+    per order first, then orders are counted once per date.
+    """
     sent = (log.filter((F.col("id_email_type") == ABANDONED_CART_EMAIL)
                        & (F.col("id_cart_rule") > NO_VOUCHER))
             .select(utc_date("date_add").alias("date_stat"), "id_cart_rule").distinct())
     uses = order_vouchers.join(
         valid_orders(orders).select("id_order", "total_paid_real"), "id_order")
-    linked = sent.join(uses, "id_cart_rule")
-    discount = linked.groupBy("date_stat").agg(
-        F.sum("value").cast("decimal(38,6)").alias("discount"))
-    revenue = (linked.select("date_stat", "id_order", "total_paid_real").distinct()
-               .groupBy("date_stat")
-               .agg(F.count(F.lit(1)).cast("long").alias("n_orders"),
-                    F.sum("total_paid_real").cast("decimal(38,6)").alias("revenue")))
-    return revenue.join(discount, "date_stat").select("date_stat", "n_orders", "revenue",
-                                                      "discount")
+    per_order = (sent.join(uses, "id_cart_rule")
+                 .groupBy("date_stat", "id_order", "total_paid_real")
+                 .agg(F.sum("value").alias("_discount")))
+    return per_order.groupBy("date_stat").agg(
+        F.count(F.lit(1)).cast("long").alias("n_orders"),
+        F.sum("total_paid_real").cast("decimal(38,6)").alias("revenue"),
+        F.sum("_discount").cast("decimal(38,6)").alias("discount"))
 
 
 def double_sends(log: DataFrame) -> DataFrame:
@@ -223,17 +239,20 @@ def reminded_cohorts(log: DataFrame, orders: DataFrame, days: int = 30) -> DataF
     firsts = (log.filter((F.col("id_email_type") == ABANDONED_CART_EMAIL)
                          & F.col("id_customer").isNotNull())
               .groupBy("id_customer").agg(F.min("date_add").alias("first_sent")))
-    converted = (firsts.join(valid_orders(orders).select("id_customer", "date_add"),
-                             "id_customer")
-                 .filter((F.col("date_add") > F.col("first_sent"))
-                         & (F.col("date_add") <= F.col("first_sent")
-                            + F.make_dt_interval(days=F.lit(days))))
-                 .select("id_customer").distinct().withColumn("_conv", F.lit(True)))
+    valid = valid_orders(orders).select(F.col("id_customer").alias("_buyer"),
+                                        F.col("date_add").alias("_ordered_at"))
+    window_hit = ((F.col("_buyer") == F.col("id_customer"))
+                  & (F.col("_ordered_at") > F.col("first_sent"))
+                  & (F.col("_ordered_at") <= F.col("first_sent")
+                     + F.make_dt_interval(days=F.lit(days))))
+    per_customer = (firsts.join(valid, window_hit, "left")
+                    .groupBy("id_customer", "first_sent")
+                    .agg(F.count("_buyer").alias("_hits")))
     day = utc_date("first_sent")
-    return (firsts.join(converted, "id_customer", "left")
+    return (per_customer
             .groupBy(F.date_sub(day, iso_weekday(day) - 1).alias("cohort_week"))
             .agg(F.count(F.lit(1)).cast("long").alias("n_customers"),
-                 F.count(F.col("_conv")).cast("long").alias("n_converted"))
+                 F.count_if(F.col("_hits") > 0).cast("long").alias("n_converted"))
             .withColumn("conversion", F.col("n_converted") / F.col("n_customers")))
 
 

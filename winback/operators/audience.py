@@ -79,6 +79,22 @@ def cart_product_counts(lines: DataFrame, products: DataFrame) -> DataFrame:
             .groupBy("id_cart").agg(F.count(F.lit(1)).cast("long").alias("n_products")))
 
 
+def with_product_counts(carts: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """``carts`` that hold a usable line, with ``n_products``.
+
+    The carts are joined to the lines directly (Spark broadcasts a small
+    audience and streams the lines), and their columns ride along as grouping
+    keys, so the carts' own plan is evaluated once.
+    """
+    usable = (lines.filter(F.col("quantity") > 0)
+              .join(products.select("id_product"), "id_product", "left_semi")
+              .select("id_cart", "id_product", "id_product_attribute"))
+    keys = carts.columns
+    return (carts.join(usable, "id_cart")
+            .dropDuplicates([*keys, "id_product", "id_product_attribute"])
+            .groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("n_products")))
+
+
 def sendable_carts(tables, campaign: Campaign) -> DataFrame:
     """The audience minus carts without a usable product: the carts a run messages.
 
@@ -88,16 +104,11 @@ def sendable_carts(tables, campaign: Campaign) -> DataFrame:
     """
     eligible = eligible_carts(tables, campaign)
     if campaign.skip_empty == "before_pick":
-        counts = cart_product_counts(
-            tables.cart_lines.join(eligible.select("id_cart"), "id_cart", "left_semi"),
-            tables.products)
-        picked = latest_per_customer(eligible.join(counts, "id_cart"))
+        picked = latest_per_customer(
+            with_product_counts(eligible, tables.cart_lines, tables.products))
     else:
-        picked = latest_per_customer(eligible)
-        counts = cart_product_counts(
-            tables.cart_lines.join(picked.select("id_cart"), "id_cart", "left_semi"),
-            tables.products)
-        picked = picked.join(counts, "id_cart")
+        picked = with_product_counts(latest_per_customer(eligible), tables.cart_lines,
+                                     tables.products)
     people = tables.shop_customers.select("id_customer", "firstname", "lastname", "email")
     return picked.join(people, "id_customer").select(*RECIPIENT_COLUMNS, "n_products")
 

@@ -96,15 +96,18 @@ def latest_per_customer(carts: DataFrame) -> DataFrame:
 
 
 def one_cart_per_customer(carts: DataFrame) -> DataFrame:
-    """For each registered customer, the most recently changed current cart."""
+    """For each registered customer, the most recently changed current cart.
+
+    One aggregation per customer: the count and the greatest (``date_upd``,
+    ``id_cart``) pair, combined map-side, so a customer with very many carts
+    sends one partial row per partition.
+    """
     current = registered(current_carts(carts))
-    order = Window.partitionBy("id_customer").orderBy(F.desc("date_upd"), F.desc("id_cart"))
-    counts = current.groupBy("id_customer").agg(F.count(F.lit(1)).alias("n_carts"))
-    picked = (current.withColumn("_rank", F.row_number().over(order))
-              .filter(F.col("_rank") == 1)
-              .select("id_customer", "id_cart", "date_upd"))
-    return picked.join(counts, "id_customer").select(
-        "id_customer", "id_cart", "date_upd", F.col("n_carts").cast("long"))
+    return (current.groupBy("id_customer")
+            .agg(F.count(F.lit(1)).cast("long").alias("n_carts"),
+                 F.max(F.struct("date_upd", "id_cart")).alias("_latest"))
+            .select("id_customer", F.col("_latest.id_cart").alias("id_cart"),
+                    F.col("_latest.date_upd").alias("date_upd"), "n_carts"))
 
 
 CURRENT_CARTS_SQL = """

@@ -103,9 +103,13 @@ def late_cart_events(events: DataFrame, delay: dt.timedelta = dt.timedelta(hours
     all earlier blocks from a small per-block table.  No task ever holds more
     than one block, whatever the size of the feed.
     """
-    ev = dedupe_cart_events(events).select("event_id", "id_cart", "ts").withColumn(
-        "_block", F.floor(F.col("event_id") / F.lit(block)).cast("long"))
-    block_max = ev.groupBy("_block").agg(F.max("ts").alias("_bmax"))
+    def block_of(df):
+        return df.withColumn("_block", F.floor(F.col("event_id") / F.lit(block)).cast("long"))
+
+    ev = block_of(dedupe_cart_events(events).select("event_id", "id_cart", "ts"))
+    # Copies share their original's time, so block maxima need no de-duplication.
+    block_max = block_of(events.select("event_id", "ts")).groupBy("_block").agg(
+        F.max("ts").alias("_bmax"))
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select("_block", F.max("_bmax").over(earlier).alias("_before"))
     inner = Window.partitionBy("_block").orderBy("event_id").rowsBetween(

@@ -2,8 +2,8 @@
 
 Reference checks count child values first (map-side partial aggregation, so a
 hot value such as a popular product collapses to one row per partition) and
-only then anti-join the parent ids.  Guest carts never enter a join on
-``id_customer``: they are split off, because they all share one key.
+only then anti-join the parent ids.  Guest carts, which all share one
+customer id, join on a salted key so that they never pile into one task.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from winback.model import GUEST_CUSTOMER
 
+# Guest carts are spread over this many salted join keys.
+GUEST_SALT = 1024
 # Leading and trailing white space of an e-mail address.
 _PADDING = r"^\s+|\s+$"
 # A deliverable address: one '@', a non-empty local part, and a domain with a
@@ -77,19 +79,22 @@ def quarantine_carts(current: DataFrame, shops: DataFrame, languages: DataFrame,
 
     Rules in order: unknown shop, unknown language (active or not), unknown
     registered customer, last change before creation.  Guests pass the
-    customer rule.
+    customer rule; their join key is a negative salt, which matches no
+    customer and spreads the shared guest id over many partitions.
     """
     known_shop = shops.select("id_shop", F.lit(True).alias("_shop"))
     known_lang = languages.select("id_lang", F.lit(True).alias("_lang"))
-    known_cust = customers.select("id_customer", F.lit(True).alias("_cust")).distinct()
-    guests = current.filter(F.col("id_customer") == GUEST_CUSTOMER).withColumn("_cust", F.lit(True))
-    others = (current.filter(F.col("id_customer") != GUEST_CUSTOMER)
-              .join(known_cust, "id_customer", "left"))
-    checked = (guests.unionByName(others)
+    known_cust = customers.select(F.col("id_customer").alias("_key"),
+                                  F.lit(True).alias("_cust")).distinct()
+    guest = F.col("id_customer") == GUEST_CUSTOMER
+    salted = F.when(guest, -1 - F.pmod(F.xxhash64("id_cart"), F.lit(GUEST_SALT))) \
+        .otherwise(F.col("id_customer"))
+    checked = (current.withColumn("_key", salted)
+               .join(known_cust, "_key", "left")
                .join(known_shop, "id_shop", "left").join(known_lang, "id_lang", "left"))
     reason = (F.when(F.col("_shop").isNull(), "shop")
               .when(F.col("_lang").isNull(), "language")
-              .when(F.col("_cust").isNull(), "customer")
+              .when(~guest & F.col("_cust").isNull(), "customer")
               .when(F.col("date_upd") < F.col("date_add"), "clock"))
     return (checked.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("id_cart", "reason"))

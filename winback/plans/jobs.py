@@ -129,16 +129,19 @@ def product_links(spark: SparkSession, root: str) -> DataFrame:
 def product_blocks(spark: SparkSession, root: str, **settings) -> DataFrame:
     """The HTML product table of every sendable cart."""
     t = open_tables(spark, root)
-    sendable = audience.sendable_carts(t, _campaign(**settings))
+    sendable = _sendable(t, _campaign(**settings))
     return contents.product_blocks(sendable, t.cart_lines, t.products, t.shops)
 
 
 # -- messages --------------------------------------------------------------------------------
 
+def _sendable(t, campaign: Campaign):
+    """The sendable audience, checkpointed: the message jobs read it several times."""
+    return sinks.materialize(audience.sendable_carts(t, campaign))
+
+
 def _sendable_and_vouchers(t, campaign: Campaign):
-    sendable = audience.sendable_carts(t, campaign)
-    if campaign.with_voucher:
-        sendable = sinks.materialize(sendable)
+    sendable = _sendable(t, campaign)
     issued = (vouchers.issue_vouchers(sendable, t.languages, t.vouchers, campaign)
               if campaign.with_voucher else None)
     return sendable, issued
@@ -148,8 +151,7 @@ def issue_vouchers(spark: SparkSession, root: str, **settings) -> DataFrame:
     """One new single-use voucher per sendable cart."""
     t = open_tables(spark, root)
     campaign = _campaign(**settings)
-    sendable = sinks.materialize(audience.sendable_carts(t, campaign))
-    return vouchers.issue_vouchers(sendable, t.languages, t.vouchers, campaign)
+    return vouchers.issue_vouchers(_sendable(t, campaign), t.languages, t.vouchers, campaign)
 
 
 def message_templates(spark: SparkSession, root: str, variant: str = "plain",
