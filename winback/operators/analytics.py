@@ -256,6 +256,40 @@ def reminded_cohorts(log: DataFrame, orders: DataFrame, days: int = 30) -> DataF
             .withColumn("conversion", F.col("n_converted") / F.col("n_customers")))
 
 
+# Lower bounds, in hours, of the idle-time buckets of ``reminder_timing_effect``.
+IDLE_BUCKETS = (0, 4, 8, 12, 24, 48, 96)
+
+
+def reminder_timing_effect(log: DataFrame, orders: DataFrame, order_vouchers: DataFrame,
+                           events: DataFrame, window_days: int = 7) -> DataFrame:
+    """Recovery rate of abandoned-cart messages by how long the cart had been idle.
+
+    Idle time is the hours from the cart's last non-order activity-feed event
+    at or before the send to the send.  The feed is joined per cart, so the
+    join is bounded by each cart's own events.  Sends whose cart has no such
+    event fall in bucket -1.  A send is recovered as in
+    ``reminder_attribution``.
+    """
+    attributed = reminder_attribution(log, orders, order_vouchers, window_days).select(
+        "id_log_email", "id_cart", "sent_at", "recovered")
+    touches = (events.dropDuplicates(["event_id"])
+               .filter(F.col("kind") != F.lit("order")).select("id_cart", "ts"))
+    last_touch = (attributed.join(touches, "id_cart")
+                  .filter(F.col("ts") <= F.col("sent_at"))
+                  .groupBy("id_log_email").agg(F.max("ts").alias("last_touch")))
+    idle = hours_between(F.col("sent_at"), F.col("last_touch"))
+    bucket = F.lit(-1)
+    for lower in IDLE_BUCKETS:
+        bucket = F.when(idle >= lower, F.lit(lower)).otherwise(bucket)
+    return (attributed.join(last_touch, "id_log_email", "left")
+            .withColumn("idle_from_hours", F.when(F.col("last_touch").isNull(), F.lit(-1))
+                        .otherwise(bucket).cast("int"))
+            .groupBy("idle_from_hours")
+            .agg(F.count(F.lit(1)).cast("long").alias("n_sends"),
+                 F.count_if("recovered").cast("long").alias("n_recovered"))
+            .withColumn("recovery_rate", F.col("n_recovered") / F.col("n_sends")))
+
+
 def approx_distinct_reminded(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers and carts reminded per UTC day (HyperLogLog++)."""
     sends = log.filter(F.col("id_email_type") == ABANDONED_CART_EMAIL)
@@ -278,6 +312,31 @@ def approx_time_to_order_quantiles(current: DataFrame, orders: DataFrame,
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
+REMINDER_TIMING_EFFECT_SQL = """
+WITH s AS (
+  SELECT id_log_email, id_cart, date_add AS sent_at
+  FROM reminder_log WHERE id_email_type = 1 AND id_cart IS NOT NULL),
+rec AS (
+  SELECT DISTINCT s.id_log_email FROM s JOIN shop_orders o ON o.id_cart = s.id_cart AND o.valid
+   AND o.date_add > s.sent_at AND o.date_add <= s.sent_at + INTERVAL 7 DAY),
+ev AS (SELECT DISTINCT event_id, id_cart, ts FROM cart_events WHERE kind <> 'order'),
+lt AS (
+  SELECT s.id_log_email, max(ev.ts) AS last_touch
+  FROM s JOIN ev ON ev.id_cart = s.id_cart AND ev.ts <= s.sent_at GROUP BY 1),
+b AS (
+  SELECT s.id_log_email, rec.id_log_email IS NOT NULL AS recovered,
+         (epoch_us(s.sent_at) - epoch_us(lt.last_touch)) / 3600000000.0 AS h
+  FROM s LEFT JOIN lt ON lt.id_log_email = s.id_log_email
+  LEFT JOIN rec ON rec.id_log_email = s.id_log_email)
+SELECT CAST(CASE WHEN h IS NULL THEN -1 WHEN h >= 96 THEN 96 WHEN h >= 48 THEN 48
+                 WHEN h >= 24 THEN 24 WHEN h >= 12 THEN 12 WHEN h >= 8 THEN 8
+                 WHEN h >= 4 THEN 4 WHEN h >= 0 THEN 0 ELSE -1 END AS INTEGER) AS idle_from_hours,
+       CAST(count(*) AS BIGINT) AS n_sends,
+       CAST(count(*) FILTER (WHERE recovered) AS BIGINT) AS n_recovered,
+       count(*) FILTER (WHERE recovered) / count(*) AS recovery_rate
+FROM b GROUP BY 1
+"""
+
 _CUR = """cur AS (
   SELECT * FROM carts
   QUALIFY row_number() OVER (PARTITION BY id_cart ORDER BY date_upd DESC) = 1),

@@ -348,6 +348,13 @@ def reminded_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.reminded_cohorts(t.reminder_log, t.shop_orders)
 
 
+def reminder_timing_effect(spark: SparkSession, root: str, window_days: int = 7) -> DataFrame:
+    """Recovery rate of abandoned-cart messages by the cart's idle time at the send."""
+    t = open_tables(spark, root)
+    return analytics.reminder_timing_effect(t.reminder_log, t.shop_orders, t.order_vouchers,
+                                            t.cart_events, window_days)
+
+
 def approx_distinct_reminded(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct customers and carts reminded per day."""
     return analytics.approx_distinct_reminded(open_tables(spark, root).reminder_log)
