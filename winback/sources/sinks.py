@@ -109,13 +109,19 @@ def log_partition_rows(rows: DataFrame, run_id: str) -> DataFrame:
                        F.lit(run_id).alias("run_id"))
 
 
+def _run_folder(path: str, run_id: str) -> str:
+    return f"{path}/run_id={run_id}"
+
+
 def append_log(rows: DataFrame, path: str, run_id: str) -> None:
     """Store one run's send rows; a retry of ``run_id`` replaces only its own rows.
 
-    A retry whose rows fall on other dates than before must also clear the
-    old dates, so the run's earlier partitions are rewritten empty first.
+    The run's folder ``run_id=<id>`` is written whole, split by ``log_date``,
+    so a retry whose rows fall on other dates leaves no stale date behind,
+    and no other run's folder is touched.
     """
-    write_partitions(log_partition_rows(rows, run_id), path, ["run_id", "log_date"])
+    (log_partition_rows(rows, run_id).drop("run_id")
+     .write.mode("overwrite").partitionBy("log_date").parquet(_run_folder(path, run_id)))
 
 
 def create_log_table(spark: SparkSession, path: str) -> None:
@@ -124,12 +130,18 @@ def create_log_table(spark: SparkSession, path: str) -> None:
         return
     from winback.model import SCHEMAS
     empty = spark.createDataFrame([], SCHEMAS["reminder_log"])
-    log_partition_rows(empty, "history").write.partitionBy("run_id", "log_date").parquet(path)
+    append_log(empty, path, "history")
 
 
 def seed_log(log: DataFrame, path: str, run_id: str = "history") -> None:
-    """Initialise the send-log table from an existing log, under ``run_id``."""
-    append_log(log, path, run_id)
+    """Initialise the send-log table from an existing log, under ``run_id``.
+
+    The history is range-partitioned by date first, so each date folder gets
+    one or two files and the writing tasks stay balanced.
+    """
+    rows = (log_partition_rows(log, run_id).drop("run_id")
+            .repartitionByRange("log_date", "id_log_email"))
+    rows.write.mode("overwrite").partitionBy("log_date").parquet(_run_folder(path, run_id))
 
 
 def write_run_partition(df: DataFrame, path: str, run_id: str) -> None:
