@@ -30,21 +30,35 @@ def dedupe_cart_events(events: DataFrame) -> DataFrame:
 
 
 def cart_sessions(events: DataFrame, gap_hours: int = 4) -> DataFrame:
-    """Per cart, sessions of activity separated by more than ``gap_hours`` idle hours."""
+    """Per cart, sessions of activity separated by more than ``gap_hours`` idle hours.
+
+    Events are first rolled up per cart and time bucket of ``gap_hours``
+    width (a partial aggregation, so even a cart with a huge share of the feed
+    is combined map-side).  Two events in one bucket are less than the gap
+    apart, so a session can only break between consecutive non-empty buckets;
+    the per-cart window then runs over buckets, not events.
+    """
+    gap_us = int(gap_hours) * 3_600_000_000
     ev = dedupe_cart_events(events)
-    order = Window.partitionBy("id_cart").orderBy("ts", "event_id")
-    gap = F.make_dt_interval(hours=F.lit(gap_hours))
-    prev = F.lag("ts").over(order)
-    starts = ev.withColumn("_start", F.when(prev.isNull() | (F.col("ts") > prev + gap), 1)
-                           .otherwise(0))
+    buckets = (ev.groupBy("id_cart", F.floor(F.unix_micros("ts") / F.lit(gap_us)).alias("_b"))
+               .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+                    F.count(F.lit(1)).alias("_n"),
+                    F.bool_or(F.col("kind") == ORDER_KIND).alias("_ordered"),
+                    F.max("id_customer").alias("_customer")))
+    order = Window.partitionBy("id_cart").orderBy("_b")
+    prev_last = F.lag("_last").over(order)
+    starts = buckets.withColumn(
+        "_start", F.when(prev_last.isNull()
+                         | (F.unix_micros("_first") - F.unix_micros(prev_last) > gap_us), 1)
+        .otherwise(0))
     numbered = starts.withColumn(
         "session_no", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0))
         .cast("int"))
     return (numbered.groupBy("id_cart", "session_no")
-            .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
-                 F.count(F.lit(1)).cast("long").alias("n_events"),
-                 F.bool_or(F.col("kind") == ORDER_KIND).alias("ordered"),
-                 F.max("id_customer").alias("id_customer")))
+            .agg(F.min("_first").alias("started_at"), F.max("_last").alias("ended_at"),
+                 F.sum("_n").cast("long").alias("n_events"),
+                 F.bool_or("_ordered").alias("ordered"),
+                 F.max("_customer").alias("id_customer")))
 
 
 def cart_state_from_events(events: DataFrame) -> DataFrame:
