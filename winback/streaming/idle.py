@@ -1,8 +1,9 @@
 """Idle-cart detection on the activity stream, and the once-only reminder filter.
 
 ``idle_carts`` keeps per-cart state with ``applyInPandasWithState`` and an
-event-time timeout: the cart's recent events (a cart has few), its creation
-time and whether it was already emitted.  A cart is emitted at the first
+event-time timeout: the cart's creation time, its first order time, the
+events whose quiet period is not yet settled by the watermark (older ones are
+dropped from the state), and whether it was already emitted.  A cart is emitted at the first
 non-order event that is followed by four quiet hours with no order up to
 then, once the watermark has passed that moment (so no later on-time event can
 change the answer), and only within its lookback: before midnight of its first
@@ -38,16 +39,15 @@ _DAY_US = 24 * _HOUR_US
 
 IDLE_OUTPUT = ("id_cart bigint, id_customer bigint, created_at bigint, last_touch bigint, "
                "fire_at bigint")
-IDLE_STATE = ("ts array<bigint>, eid array<bigint>, is_order array<boolean>, "
-              "cust array<bigint>, emitted boolean")
+IDLE_STATE = ("created bigint, first_order bigint, ts array<bigint>, eid array<bigint>, "
+              "is_order array<boolean>, cust array<bigint>, emitted boolean")
 
 
-def first_idle_moment(ts, is_order, idle_us: int, lookback_end: int):
+def first_idle_moment(ts, is_order, first_order, idle_us: int, lookback_end: int):
     """Index of the earliest non-order event followed by ``idle_us`` quiet time
     with no order up to then, whose fire time falls before ``lookback_end``;
-    None if there is none.  Events are in time order."""
-    orders = [t for t, o in zip(ts, is_order) if o]
-    first_order = min(orders) if orders else None
+    None if there is none.  Events are in time order; ``first_order`` is the
+    cart's earliest order time, or None."""
     n = len(ts)
     for i in range(n):
         if is_order[i]:
@@ -67,46 +67,56 @@ def _idle_state_fn(idle_hours: int, lookback_days: int):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState):
         (id_cart,) = key
         if state.exists:
-            ts, eid, is_order, cust, emitted = state.get
+            created, first_order, ts, eid, is_order, cust, emitted = state.get
             ts, eid, is_order, cust = list(ts), list(eid), list(is_order), list(cust)
         else:
-            ts, eid, is_order, cust, emitted = [], [], [], [], False
+            created, first_order, ts, eid, is_order, cust, emitted = (
+                None, None, [], [], [], [], False)
         for pdf in batches:
-            if not emitted:
-                ts += pdf["ts_us"].tolist()
-                eid += pdf["event_id"].tolist()
-                is_order += pdf["is_order"].tolist()
-                cust += pdf["id_customer"].tolist()
-        if not ts:
+            if emitted or pdf.empty:
+                continue
+            low = int(pdf["ts_us"].min())
+            created = low if created is None else min(created, low)
+            orders = pdf.loc[pdf["is_order"], "ts_us"]
+            if not orders.empty:
+                first = int(orders.min())
+                first_order = first if first_order is None else min(first_order, first)
+            ts += pdf["ts_us"].tolist()
+            eid += pdf["event_id"].tolist()
+            is_order += pdf["is_order"].tolist()
+            cust += pdf["id_customer"].tolist()
+        if created is None:
             return
         order = sorted(range(len(ts)), key=lambda i: (ts[i], eid[i]))
         ts, eid = [ts[i] for i in order], [eid[i] for i in order]
         is_order, cust = [is_order[i] for i in order], [cust[i] for i in order]
-        lookback_end = (ts[0] // _DAY_US + lookback_days + 1) * _DAY_US
+        lookback_end = (created // _DAY_US + lookback_days + 1) * _DAY_US
         watermark_ms = state.getCurrentWatermarkMs()
         watermark_us = watermark_ms * 1000
-
-        def keep(until_us: int) -> None:
-            state.update((ts, eid, is_order, cust, emitted))
-            state.setTimeoutTimestamp(max(-(-until_us // 1000) - 1, watermark_ms))
-
+        wake = lookback_end
         if not emitted:
-            i = first_idle_moment(ts, is_order, idle_us, lookback_end)
+            i = first_idle_moment(ts, is_order, first_order, idle_us, lookback_end)
             if i is not None and ts[i] + idle_us <= watermark_us:
                 emitted = True
                 customer = cust[i] if cust[i] is not None else GUEST_CUSTOMER
-                row = {"id_cart": [int(id_cart)], "id_customer": [int(customer)],
-                       "created_at": [int(ts[0])], "last_touch": [int(ts[i])],
-                       "fire_at": [int(ts[i] + idle_us)]}
-                ts, eid, is_order, cust = ts[:1], eid[:1], is_order[:1], cust[:1]
-                yield pd.DataFrame(row)
+                yield pd.DataFrame({"id_cart": [int(id_cart)], "id_customer": [int(customer)],
+                                    "created_at": [int(created)], "last_touch": [int(ts[i])],
+                                    "fire_at": [int(ts[i] + idle_us)]})
             elif i is not None:
-                keep(ts[i] + idle_us)
-                return
+                wake = ts[i] + idle_us
+        if emitted:
+            ts, eid, is_order, cust = [], [], [], []
+        else:
+            # Events whose quiet period ended at or before the watermark are settled:
+            # later on-time events cannot change them, so only newer ones are kept.
+            keep = [k for k in range(len(ts)) if ts[k] + idle_us > watermark_us]
+            ts, eid = [ts[k] for k in keep], [eid[k] for k in keep]
+            is_order, cust = [is_order[k] for k in keep], [cust[k] for k in keep]
         if watermark_us >= lookback_end:
             state.remove()
-        else:
-            keep(lookback_end)
+            return
+        state.update((created, first_order, ts, eid, is_order, cust, emitted))
+        state.setTimeoutTimestamp(max(-(-wake // 1000) - 1, watermark_ms))
 
     return step
 
