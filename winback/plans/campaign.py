@@ -368,48 +368,58 @@ def replay_campaign_days(shop: ShopTables, start: dt.date, end: dt.date, run_hou
 
     Which cart a customer gets on a day depends only on that customer's own
     candidates and on which of them earlier days already sent, so days are
-    simulated per customer: the customer's candidate rows, in day order and
-    newest change first, are folded with a built-in ``aggregate`` that keeps
-    the carts sent so far.  Customers are independent, so the work spreads
-    over the cluster instead of running one job per day.
-    Returns per day the audience size, the messages sent and the eligible
-    carts held back by an earlier replay send.
+    simulated per customer with a built-in ``aggregate`` that keeps the carts
+    sent so far.  A day's pick is the newest candidate not yet sent, and
+    fewer than ``n_days`` carts can have been sent before it, so only each
+    day's ``n_days`` newest candidates take part (a top-k window that Spark
+    limits before the shuffle): a customer never brings more than
+    ``n_days`` squared rows to the fold, however many carts they have.
+    Candidates held back by an earlier send are counted with a join on
+    (customer, cart).  Returns per day the audience size, the messages sent
+    and the eligible carts held back by an earlier replay send.
     """
     spark = shop.spark
     campaign = campaign or Campaign()
+    n_days = (end - start).days + 1
     cands = replay_candidates(shop, start, end, run_hour, campaign)
-    order_key = F.struct(F.col("run_date"), (-F.unix_micros("date_upd")).alias("u"),
-                         (-F.col("id_cart")).alias("c"))
-    per_customer = cands.groupBy("id_customer").agg(F.array_sort(F.collect_list(F.struct(
-        order_key.alias("k"), "run_date", "id_cart", "has_products"))).alias("rows"))
+    newest = Window.partitionBy("id_customer", "run_date").orderBy(
+        F.desc("date_upd"), F.desc("id_cart"))
+    top = cands.withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") <= n_days)
+    per_customer = top.groupBy("id_customer").agg(F.array_sort(F.collect_list(F.struct(
+        "run_date", "_rank", "id_cart", "has_products"))).alias("rows"))
     acc0 = F.struct(F.array().cast("array<bigint>").alias("sent"),
                     F.lit(None).cast("date").alias("day"), F.lit(False).alias("picked"),
-                    F.array().cast("array<struct<d:date,kind:string>>").alias("out"))
+                    F.array().cast("array<struct<d:date,id_cart:bigint,sent:boolean>>")
+                    .alias("out"))
 
     def step(acc, x):
         today = acc["day"].isNotNull() & (acc["day"] == x["run_date"])
         picked = F.when(today, acc["picked"]).otherwise(F.lit(False))
-        held = F.array_contains(acc["sent"], x["id_cart"])
-        take = ~picked & ~held
-        kind = (F.when(held, F.lit("suppressed"))
-                .when(take & x["has_products"], F.lit("sent"))
-                .when(take, F.lit("picked")))
-        out = F.when(kind.isNotNull(), F.concat(acc["out"], F.array(F.struct(
-            x["run_date"].alias("d"), kind.alias("kind"))))).otherwise(acc["out"])
+        take = ~picked & ~F.array_contains(acc["sent"], x["id_cart"])
+        out = F.when(take, F.concat(acc["out"], F.array(F.struct(
+            x["run_date"].alias("d"), x["id_cart"].alias("id_cart"),
+            x["has_products"].alias("sent"))))).otherwise(acc["out"])
         sent = F.when(take & x["has_products"],
                       F.concat(acc["sent"], F.array(x["id_cart"]))).otherwise(acc["sent"])
         return F.struct(sent.alias("sent"), x["run_date"].alias("day"),
                         (picked | take).alias("picked"), out.alias("out"))
 
-    outcomes = per_customer.select(F.explode(F.aggregate("rows", acc0, step)["out"]).alias("o"))
-    counts = outcomes.groupBy(F.col("o.d").alias("run_date")).agg(
-        F.count_if(F.col("o.kind") != "suppressed").cast("long").alias("n_selected"),
-        F.count_if(F.col("o.kind") == "sent").cast("long").alias("n_sent"),
-        F.count_if(F.col("o.kind") == "suppressed").cast("long").alias("n_suppressed"))
+    picks = per_customer.select(
+        "id_customer", F.explode(F.aggregate("rows", acc0, step)["out"]).alias("o")
+    ).select("id_customer", F.col("o.d").alias("run_date"), F.col("o.id_cart").alias("id_cart"),
+             F.col("o.sent").alias("sent"))
+    chosen = picks.groupBy("run_date").agg(
+        F.count(F.lit(1)).cast("long").alias("n_selected"),
+        F.count_if("sent").cast("long").alias("n_sent"))
+    sent_on = picks.filter("sent").select("id_customer", "id_cart",
+                                           F.col("run_date").alias("_sent_on"))
+    held = (cands.join(sent_on, ["id_customer", "id_cart"])
+            .filter(F.col("run_date") > F.col("_sent_on"))
+            .groupBy("run_date").agg(F.count(F.lit(1)).cast("long").alias("n_suppressed")))
     calendar = spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end))).alias("run_date"))
     zero = F.lit(0).cast("long")
-    return (calendar.join(counts, "run_date", "left")
+    return (calendar.join(chosen, "run_date", "left").join(held, "run_date", "left")
             .select("run_date", *[F.coalesce(c, zero).alias(c)
                                   for c in ("n_selected", "n_sent", "n_suppressed")])
             .orderBy("run_date"))
