@@ -57,12 +57,6 @@ def utc_hour(ts: Column | str) -> Column:
     return F.floor(F.pmod(F.unix_seconds(ts), F.lit(_DAY_SECONDS)) / 3600).cast("int")
 
 
-def utc_hour_start(ts: Column | str) -> Column:
-    """Start of the UTC hour holding an instant."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_seconds(F.unix_seconds(ts) - F.pmod(F.unix_seconds(ts), F.lit(3600)))
-
-
 def iso_weekday(day: Column) -> Column:
     """1 for Monday through 7 for Sunday."""
     return (F.pmod(F.dayofweek(day) + 5, F.lit(7)) + 1).cast("int")

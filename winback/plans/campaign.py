@@ -46,8 +46,6 @@ OUTBOX_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in ("iso_code", "variant", "to_email", "to_name",
                                                   "subject", "html", "text", "voucher_code")]
     + [T.StructField("unresolved", T.ArrayType(T.StringType()))])
-STEPS = ("audience", "vouchers", "outbox", "log", "purge")
-MAX_ATTEMPTS = 16
 
 _RUN_ID = T.StructField("run_id", T.StringType())
 STORE_SCHEMAS = {
@@ -140,7 +138,7 @@ class CampaignStore:
 def _log_ids(rows: DataFrame, taken: DataFrame, run_id: str) -> DataFrame:
     """Give each row a new ``id_log_email`` unused in ``taken`` and among the rows."""
     current = rows.withColumn("_attempt", F.lit(0))
-    for _ in range(MAX_ATTEMPTS):
+    for _ in range(vouchers.MAX_ATTEMPTS):
         keyed = current.withColumn("id_log_email", surrogate_id(
             "log", F.lit(run_id), F.col("id_cart"), F.col("_attempt")))
         used = vouchers.taken(taken, keyed, "id_log_email").withColumn("_taken", F.lit(True))
