@@ -277,6 +277,33 @@ class CampaignRun:
         return self.run_log()
 
 
+def outbox_summary(store: CampaignStore, languages: DataFrame) -> DataFrame:
+    """Per run, language used and variant: messages queued, English fallbacks,
+    messages with a voucher and messages with placeholders left unfilled.
+
+    A fallback is a message whose template language differs from the cart's
+    language (or whose cart language is unknown).  Runs without an outbox
+    partition do not appear.
+    """
+    outbox = store.read("outbox")
+    audience_rows = store.read("audience")
+    if outbox is None or audience_rows is None:
+        spark = store.spark
+        return spark.createDataFrame(
+            [], "run_id string, iso_code string, variant string, n_messages bigint, "
+                "n_fallback bigint, n_voucher bigint, n_unresolved bigint")
+    langs = languages.select("id_lang", F.col("iso_code").alias("_lang_iso"))
+    rows = (outbox.join(audience_rows.select("run_id", "id_cart", "id_lang"),
+                        ["run_id", "id_cart"], "left")
+            .join(langs, "id_lang", "left"))
+    fallback = F.col("_lang_iso").isNull() | (F.col("_lang_iso") != F.col("iso_code"))
+    return (rows.groupBy("run_id", "iso_code", "variant")
+            .agg(F.count(F.lit(1)).cast("long").alias("n_messages"),
+                 F.count_if(fallback).cast("long").alias("n_fallback"),
+                 F.count_if(F.col("voucher_code").isNotNull()).cast("long").alias("n_voucher"),
+                 F.count_if(F.size("unresolved") > 0).cast("long").alias("n_unresolved")))
+
+
 def log_rows(sent: DataFrame, as_of, email_type: int) -> DataFrame:
     """Log rows for sent messages: voucher id or 0; a 0 or missing cart or customer is null."""
     return sent.select(

@@ -481,6 +481,17 @@ def write_outbox(spark: SparkSession, root: str, run_id: str = "daily",
     return out.select("run_id", *[c for c in out.columns if c != "run_id"])
 
 
+def outbox_summary(spark: SparkSession, root: str, run_id: str = "daily",
+                   store_path: str | None = None, **settings) -> DataFrame:
+    """Per run, language and variant: messages queued, fallbacks, vouchers, unfilled
+    placeholders.  Without ``store_path`` a daily run is made on a new store first."""
+    t = open_tables(spark, root)
+    store = _store(spark, t, store_path)
+    if store_path is None:
+        campaign_plan.run_campaign(t, store, _campaign(**settings), run_id)
+    return campaign_plan.outbox_summary(store, t.languages)
+
+
 def drain_backlog(spark: SparkSession, root: str, store_path: str | None = None,
                   **settings) -> DataFrame:
     """Rounds of the daily run at one ``as_of`` until a round sends nothing."""
