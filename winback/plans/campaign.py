@@ -79,10 +79,12 @@ class CampaignStore:
     def create(cls, spark: SparkSession, path: str, shop: ShopTables) -> "CampaignStore":
         """A store seeded from the shop's send log and vouchers (run id ``history``)."""
         store = cls(spark, path)
-        if not sinks.path_exists(spark, store.table_path("log")):
+        if not store.done("history", "log"):
             sinks.seed_log(shop.reminder_log, store.table_path("log"))
-        if not sinks.path_exists(spark, store.table_path("vouchers")):
+            store.mark_done("history", "log")
+        if not store.done("history", "vouchers"):
             sinks.write_run_partition(shop.vouchers, store.table_path("vouchers"), "history")
+            store.mark_done("history", "vouchers")
         return store
 
     def read(self, name: str) -> DataFrame | None:
