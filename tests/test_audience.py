@@ -159,3 +159,12 @@ def test_one_pass_replay_equals_day_by_day_replay(spark, data_dir, scratch, extr
         shop_tables, f"{scratch}/replay", start, end).collect()]
     assert fast == slow
     assert len(fast) == 12
+
+
+def test_store_reseeds_after_an_unfinished_seed(spark, shop, scratch):
+    import os
+    # What a seed stopped midway leaves behind: a folder, no committed files.
+    os.makedirs(f"{scratch}/store/log/run_id=history/_temporary/0")
+    store = CampaignStore.create(spark, f"{scratch}/store", shop)
+    assert store.log().count() == shop.reminder_log.count()
+    assert store.read("vouchers").count() == shop.vouchers.count()
