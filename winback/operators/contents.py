@@ -100,14 +100,20 @@ def product_blocks(carts: DataFrame, lines: DataFrame, products: DataFrame,
 
     One row per usable line, ordered by the earliest time it was added, with a
     thumbnail and the escaped name linked to the product page of the cart's
-    shop.  No price or quantity is shown.
+    shop.  No price or quantity is shown.  The carts are joined to their lines
+    once (a small audience is broadcast against the lines), names are escaped
+    once per catalogue row.
     """
-    wanted = carts.select("id_cart", "id_shop")
-    entries = cart_entries(lines.join(wanted.select("id_cart"), "id_cart", "left_semi"), products)
+    usable = (lines.filter(F.col("quantity") > 0)
+              .join(products.select("id_product"), "id_product", "left_semi")
+              .select("id_cart", "id_product", "id_product_attribute", "date_add"))
+    entries = (carts.select("id_cart", "id_shop").join(usable, "id_cart")
+               .groupBy("id_cart", "id_shop", "id_product", "id_product_attribute")
+               .agg(F.min("date_add").alias("first_added")))
     names = products.select(
         "id_product", "category", "link_rewrite", "id_image",
         escape_attr("name").alias("name_attr"), escape_text("name").alias("name_text"))
-    rows = (entries.join(wanted, "id_cart").join(names, "id_product")
+    rows = (entries.join(names, "id_product")
             .join(shops.select("id_shop", "shop_url"), "id_shop", "left"))
     rows = rows.select(
         "id_cart", "first_added", "id_product", "id_product_attribute",
