@@ -99,19 +99,26 @@ def top_abandoned_products(current: DataFrame, orders: DataFrame, lines: DataFra
                            k: int = 10) -> DataFrame:
     """Per shop, the ``k`` products most often left in abandoned carts.
 
-    Counts are aggregated per (shop, product) before the ranking window, so the
-    window holds at most one row per catalogue product and shop.
+    One grouping-sets aggregation gives both the carts per (shop, product) and
+    the carts with usable lines per shop, so the abandoned carts are evaluated
+    once; the ranking window then holds at most one row per catalogue product
+    and shop.
     """
     abandoned = abandoned_carts_at(current, orders, as_of, idle_hours).select("id_cart", "id_shop")
     held = (abandoned.join(_usable(lines, products).select("id_cart", "id_product"), "id_cart")
             .distinct())
-    per_product = held.groupBy("id_shop", "id_product").agg(
-        F.count(F.lit(1)).cast("long").alias("n_carts"))
-    with_lines = held.groupBy("id_shop").agg(F.count_distinct("id_cart").alias("_shop_carts"))
+    counts = held.groupingSets([["id_shop", "id_product"], ["id_shop"]], "id_shop",
+                               "id_product").agg(
+        F.count_distinct("id_cart").cast("long").alias("n_carts"),
+        F.grouping_id().alias("_set"))
+    shop = Window.partitionBy("id_shop")
     rank = Window.partitionBy("id_shop").orderBy(F.desc("n_carts"), F.asc("id_product"))
+    per_product = (counts
+                   .withColumn("_shop_carts",
+                               F.max(F.when(F.col("_set") == 1, F.col("n_carts"))).over(shop))
+                   .filter(F.col("_set") == 0))
     return (per_product.withColumn("rank", F.row_number().over(rank).cast("int"))
             .filter(F.col("rank") <= k)
-            .join(with_lines, "id_shop")
             .join(products.select("id_product", "name"), "id_product")
             .select("id_shop", "rank", "id_product", "name", "n_carts",
                     (F.col("n_carts") / F.col("_shop_carts")).alias("share")))
