@@ -13,8 +13,15 @@ from winback.plans import jobs
 # The per-block table of arrival maxima (one row per million event ids) is the
 # only input ever ordered in one partition.
 SINGLE_PARTITION_ALLOWED = {"late_cart_events"}
-# A window node prints as "Window [functions], [partition keys], [order keys]".
-PARTITIONED_WINDOW = re.compile(r"\], \[[^\[\]]+\], \[[^\[\]]*\]\s*$")
+# A window node prints as "Window [functions], [partition keys], [order keys]",
+# leaving out an empty list; order keys carry ASC or DESC, partition keys do not.
+TRAILING_LISTS = re.compile(r"\](?:, \[([^\[\]]*)\])(?:, \[([^\[\]]*)\])?\s*$")
+
+
+def _is_partitioned(window_line: str) -> bool:
+    match = TRAILING_LISTS.search(window_line)
+    lists = [g for g in (match.groups() if match else ()) if g]
+    return any(" ASC" not in g and " DESC" not in g for g in lists)
 
 
 def _plan(df) -> str:
@@ -27,7 +34,7 @@ def test_batch_plan_has_no_python_and_no_single_partition(spark, data_dir, name)
     plan = _plan(df)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    unpartitioned = [w for w in windows if not PARTITIONED_WINDOW.search(w)]
+    unpartitioned = [w for w in windows if not _is_partitioned(w)]
     if name in SINGLE_PARTITION_ALLOWED:
         assert len(unpartitioned) == 1
     else:
