@@ -52,6 +52,7 @@ CASES = {
     "reminder_fatigue": analytics.REMINDER_FATIGUE_SQL,
     "reminded_cohorts": analytics.REMINDED_COHORTS_SQL,
     "reminder_timing_effect": analytics.REMINDER_TIMING_EFFECT_SQL,
+    "voucher_lift_daily": analytics.VOUCHER_LIFT_DAILY_SQL,
     "invalid_customer_emails": quality.INVALID_CUSTOMER_EMAILS_SQL,
     "eligible_recipients": quality.ELIGIBLE_RECIPIENTS_SQL,
     "duplicate_customer_emails": quality.DUPLICATE_CUSTOMER_EMAILS_SQL,

@@ -263,6 +263,29 @@ def reminded_cohorts(log: DataFrame, orders: DataFrame, days: int = 30) -> DataF
             .withColumn("conversion", F.col("n_converted") / F.col("n_customers")))
 
 
+def voucher_lift_daily(log: DataFrame, orders: DataFrame, order_vouchers: DataFrame,
+                       window_days: int = 7) -> DataFrame:
+    """Per UTC send date: recovery of abandoned-cart messages with and without a voucher.
+
+    A send is recovered as in ``reminder_attribution``.  ``lift`` is the
+    recovery rate with a voucher minus the rate without, null when either
+    group is empty that day.
+    """
+    sends = reminder_attribution(log, orders, order_vouchers, window_days).join(
+        reminded_log(log).select("id_log_email", "id_cart_rule"), "id_log_email")
+    voucher = F.col("id_cart_rule") > NO_VOUCHER
+    daily = (sends.groupBy(utc_date("sent_at").alias("date_stat"))
+             .agg(F.count_if(voucher).cast("long").alias("n_voucher"),
+                  F.count_if(voucher & F.col("recovered")).cast("long").alias("n_voucher_recovered"),
+                  F.count_if(~voucher).cast("long").alias("n_plain"),
+                  F.count_if(~voucher & F.col("recovered")).cast("long")
+                  .alias("n_plain_recovered")))
+    return daily.withColumn(
+        "lift", F.when((F.col("n_voucher") > 0) & (F.col("n_plain") > 0),
+                       F.col("n_voucher_recovered") / F.col("n_voucher")
+                       - F.col("n_plain_recovered") / F.col("n_plain")))
+
+
 # Lower bounds, in hours, of the idle-time buckets of ``reminder_timing_effect``.
 IDLE_BUCKETS = (0, 4, 8, 12, 24, 48, 96)
 
@@ -319,6 +342,27 @@ def approx_time_to_order_quantiles(current: DataFrame, orders: DataFrame,
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
+VOUCHER_LIFT_DAILY_SQL = """
+WITH s AS (
+  SELECT id_log_email, id_cart, id_cart_rule, date_add AS sent_at
+  FROM reminder_log WHERE id_email_type = 1 AND id_cart IS NOT NULL),
+rec AS (
+  SELECT DISTINCT s.id_log_email FROM s JOIN shop_orders o ON o.id_cart = s.id_cart AND o.valid
+   AND o.date_add > s.sent_at AND o.date_add <= s.sent_at + INTERVAL 7 DAY),
+d AS (
+  SELECT CAST(timezone('UTC', s.sent_at) AS DATE) AS date_stat,
+         CAST(count(*) FILTER (WHERE s.id_cart_rule > 0) AS BIGINT) AS n_voucher,
+         CAST(count(*) FILTER (WHERE s.id_cart_rule > 0 AND rec.id_log_email IS NOT NULL)
+              AS BIGINT) AS n_voucher_recovered,
+         CAST(count(*) FILTER (WHERE s.id_cart_rule <= 0) AS BIGINT) AS n_plain,
+         CAST(count(*) FILTER (WHERE s.id_cart_rule <= 0 AND rec.id_log_email IS NOT NULL)
+              AS BIGINT) AS n_plain_recovered
+  FROM s LEFT JOIN rec ON rec.id_log_email = s.id_log_email GROUP BY 1)
+SELECT *, CASE WHEN n_voucher > 0 AND n_plain > 0
+               THEN n_voucher_recovered / n_voucher - n_plain_recovered / n_plain END AS lift
+FROM d
+"""
+
 REMINDER_TIMING_EFFECT_SQL = """
 WITH s AS (
   SELECT id_log_email, id_cart, date_add AS sent_at

@@ -355,6 +355,13 @@ def reminder_timing_effect(spark: SparkSession, root: str, window_days: int = 7)
                                             t.cart_events, window_days)
 
 
+def voucher_lift_daily(spark: SparkSession, root: str, window_days: int = 7) -> DataFrame:
+    """Per send date, recovery with a voucher against recovery without one."""
+    t = open_tables(spark, root)
+    return analytics.voucher_lift_daily(t.reminder_log, t.shop_orders, t.order_vouchers,
+                                        window_days)
+
+
 def approx_distinct_reminded(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct customers and carts reminded per day."""
     return analytics.approx_distinct_reminded(open_tables(spark, root).reminder_log)
