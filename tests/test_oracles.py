@@ -53,6 +53,7 @@ CASES = {
     "reminded_cohorts": analytics.REMINDED_COHORTS_SQL,
     "reminder_timing_effect": analytics.REMINDER_TIMING_EFFECT_SQL,
     "voucher_lift_daily": analytics.VOUCHER_LIFT_DAILY_SQL,
+    "send_hour_effect": analytics.SEND_HOUR_EFFECT_SQL,
     "invalid_customer_emails": quality.INVALID_CUSTOMER_EMAILS_SQL,
     "eligible_recipients": quality.ELIGIBLE_RECIPIENTS_SQL,
     "duplicate_customer_emails": quality.DUPLICATE_CUSTOMER_EMAILS_SQL,

@@ -286,6 +286,20 @@ def voucher_lift_daily(log: DataFrame, orders: DataFrame, order_vouchers: DataFr
                        - F.col("n_plain_recovered") / F.col("n_plain")))
 
 
+def send_hour_effect(log: DataFrame, orders: DataFrame, order_vouchers: DataFrame,
+                     window_days: int = 7) -> DataFrame:
+    """Recovery rate of abandoned-cart messages by the UTC hour they were sent.
+
+    A send is recovered as in ``reminder_attribution``; use it to choose when
+    the daily run goes out.
+    """
+    sends = reminder_attribution(log, orders, order_vouchers, window_days)
+    return (sends.groupBy(utc_hour("sent_at").alias("send_hour"))
+            .agg(F.count(F.lit(1)).cast("long").alias("n_sends"),
+                 F.count_if("recovered").cast("long").alias("n_recovered"))
+            .withColumn("recovery_rate", F.col("n_recovered") / F.col("n_sends")))
+
+
 # Lower bounds, in hours, of the idle-time buckets of ``reminder_timing_effect``.
 IDLE_BUCKETS = (0, 4, 8, 12, 24, 48, 96)
 
@@ -342,6 +356,20 @@ def approx_time_to_order_quantiles(current: DataFrame, orders: DataFrame,
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
+SEND_HOUR_EFFECT_SQL = """
+WITH s AS (
+  SELECT id_log_email, id_cart, date_add AS sent_at
+  FROM reminder_log WHERE id_email_type = 1 AND id_cart IS NOT NULL),
+rec AS (
+  SELECT DISTINCT s.id_log_email FROM s JOIN shop_orders o ON o.id_cart = s.id_cart AND o.valid
+   AND o.date_add > s.sent_at AND o.date_add <= s.sent_at + INTERVAL 7 DAY)
+SELECT CAST(hour(timezone('UTC', s.sent_at)) AS INTEGER) AS send_hour,
+       CAST(count(*) AS BIGINT) AS n_sends,
+       CAST(count(rec.id_log_email) AS BIGINT) AS n_recovered,
+       count(rec.id_log_email) / count(*) AS recovery_rate
+FROM s LEFT JOIN rec ON rec.id_log_email = s.id_log_email GROUP BY 1
+"""
+
 VOUCHER_LIFT_DAILY_SQL = """
 WITH s AS (
   SELECT id_log_email, id_cart, id_cart_rule, date_add AS sent_at

@@ -362,6 +362,13 @@ def voucher_lift_daily(spark: SparkSession, root: str, window_days: int = 7) ->
                                         window_days)
 
 
+def send_hour_effect(spark: SparkSession, root: str, window_days: int = 7) -> DataFrame:
+    """Recovery rate of abandoned-cart messages by UTC hour of the send."""
+    t = open_tables(spark, root)
+    return analytics.send_hour_effect(t.reminder_log, t.shop_orders, t.order_vouchers,
+                                      window_days)
+
+
 def approx_distinct_reminded(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct customers and carts reminded per day."""
     return analytics.approx_distinct_reminded(open_tables(spark, root).reminder_log)
