@@ -1,0 +1,118 @@
+"""Credentials in documents.
+
+Assigned secrets, access key ids and long hexadecimal keys are reported
+wherever they stand.  Weak candidates (key-like strings, ids of other kinds
+and endpoint addresses) are common in clean text, so they are reported only
+when the parts that complete a credential stand within the same scope: an
+interval join links identifiers, secrets and endpoints whose distance is at
+most ``SCOPE`` characters.
+"""
+
+from __future__ import annotations
+
+import re
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from winback.llm.spans import Span, map_texts, redact, sha256, spans_text
+from winback.sources.tables import table_path
+
+#: Characters between two parts of one credential at most.
+SCOPE = 200
+
+ASSIGN = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    re.ASCII | re.IGNORECASE)
+#: One of these stands in every assignment, in lower case.
+ASSIGN_HINTS = ("passw", "secret", "token", "api")
+ACCESS = re.compile(r"AKIA[A-Z0-9]+")
+HEX = re.compile(r"[0-9a-f]{32,}")
+KINDS = ("assign", "access", "hex")
+
+WEAK_ID = re.compile(r"(?<![A-Za-z0-9])(?:ASIA|AIDA|AROA)[A-Z0-9]{12,}(?![A-Za-z0-9])")
+WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
+ENDPOINT = re.compile(r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?")
+
+
+def certain_secrets(text: str) -> list[Span]:
+    """Assignments, access key ids and hexadecimal keys, by start, then kind."""
+    found = []
+    lower = text.lower()
+    if any(hint in lower for hint in ASSIGN_HINTS):
+        found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
+    found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
+    found += [("hex", *m.span()) for m in HEX.finditer(text)]
+    return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
+
+
+def near(spans: list[Span], others: list[Span], scope: int) -> np.ndarray:
+    """For each of ``spans``, whether one of ``others`` lies within ``scope`` characters.
+
+    An interval join by binary search: both are read as intervals on one line.
+    """
+    if not spans or not others:
+        return np.zeros(len(spans), bool)
+    starts = np.array([s[1] for s in spans]) - scope
+    ends = np.array([s[2] for s in spans]) + scope
+    first = np.sort([s[1] for s in others])
+    last = np.sort([s[2] for s in others])
+    # Intervals that begin before this one ends, less those that ended before it begins.
+    return np.searchsorted(first, ends, "right") > np.searchsorted(last, starts, "left")
+
+
+def linked_secrets(text: str, certain: list[Span], scope: int = SCOPE) -> list[Span]:
+    """Weak candidates whose complementary parts stand within ``scope``."""
+    ids = [("identifier", *m.span()) for m in WEAK_ID.finditer(text)]
+    known = [s for s in certain if s[0] == "access"]
+    endpoints = [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)] if "://" in text else []
+    if not ids and not known and not endpoints:
+        return []
+    taken = [(s[1], s[2]) for s in certain]
+    keys = [("secret", *m.span()) for m in WEAK_SECRET.finditer(text)
+            if re.search("[0-9]", m[0]) and re.search("[A-Z]", m[0]) and re.search("[a-z]", m[0])
+            and not any(m.start() < end and start < m.end() for start, end in taken)]
+    secrets = keys + [s for s in certain if s[0] != "access"]
+    ids_near, keys_near = near(ids, secrets, scope), near(keys, ids + known + endpoints, scope)
+    ends_near = near(endpoints, ids + known, scope) & near(endpoints, secrets, scope)
+    return [s for spans, keep in ((ids, ids_near), (keys, keys_near), (endpoints, ends_near))
+            for s, ok in zip(spans, keep) if ok]
+
+
+def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
+    """The certain secrets of ``text``, and all of its secrets by start."""
+    certain = certain_secrets(text)
+    return certain, sorted(certain + linked_secrets(text, certain), key=lambda s: s[1:])
+
+
+def scan_secrets(docs: DataFrame) -> DataFrame:
+    """Secrets of each document: one row per row of ``docs``.
+
+    Returns doc_id, the number of certain secrets by kind, base_sha256 (over
+    the certain spans) and spans (all, as kind:start:end).  Null or empty texts
+    have none.
+    """
+    def rows(texts: pd.Series) -> dict:
+        found = [find_secrets(t) for t in texts]
+        counts = {f"n_{k}": [sum(s[0] == k for s in certain) for certain, _ in found] for k in KINDS}
+        return {**counts, "base_sha256": [sha256(spans_text(certain)) for certain, _ in found],
+                "spans": [spans_text(spans) for _, spans in found]}
+
+    return map_texts(docs, "n_assign long, n_access long, n_hex long, base_sha256 string, "
+                           "spans string", rows)
+
+
+def redact_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with each secret in ``text`` replaced by its kind; null texts stay null."""
+    @F.pandas_udf("string")
+    def clean(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: redact(t, find_secrets(t)[1]), na_action="ignore")
+
+    return docs.withColumn("text", clean("text"))
+
+
+def secret_report(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document of ``root``."""
+    return scan_secrets(spark.read.parquet(table_path(root, "documents")))
