@@ -37,6 +37,19 @@ def redact(text: str, spans: list[Span]) -> str:
     return "".join([*out, text[end:]])
 
 
+def portions(texts: pd.Series, characters: int = 2_000_000) -> Iterator[list[str]]:
+    """``texts`` in lists of about ``characters`` characters, so that working memory stays bounded."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text)
+        if size >= characters:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def map_texts(docs: DataFrame, schema: str, rows: Callable[[pd.Series], dict]) -> DataFrame:
     """``doc_id`` with the columns that ``rows`` makes of each batch of texts.
 
