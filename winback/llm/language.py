@@ -37,34 +37,50 @@ def fit_languages(docs: DataFrame) -> tuple[list[str], ByteCNN | None]:
     return names, train(windows, np.searchsorted(names, lang.astype(str)), classes=len(names))
 
 
+def predict(texts: pd.Series, names: list[str], model: ByteCNN | None) -> dict:
+    """lang_pred and score of each text."""
+    lang, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    known = [i for i, t in enumerate(texts) if LETTER.search(t)] if names else []
+    tables = model.pair_tables() if known else []
+    done = 0
+    for part in portions(texts.iloc[known]):
+        p = model.text_probabilities(part, tables)
+        for i, best, row in zip(known[done:], p.argmax(axis=1), p):
+            lang[i], score[i] = names[best], row[best]
+        done += len(part)
+    return {"lang_pred": lang, "score": score}
+
+
 def identify(docs: DataFrame, names: list[str], model: ByteCNN | None) -> DataFrame:
     """doc_id, lang_pred and score (its probability) for each row of ``docs``.
 
     Null texts, texts without a letter and, when nothing was learned, all texts
     are ``und`` with score 0.
     """
-    def rows(texts: pd.Series) -> dict:
-        lang, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        known = [i for i, t in enumerate(texts) if LETTER.search(t)] if names else []
-        tables = model.pair_tables() if known else []
-        done = 0
-        for part in portions(texts.iloc[known]):
-            p = model.text_probabilities(part, tables)
-            for i, best, row in zip(known[done:], p.argmax(axis=1), p):
-                lang[i], score[i] = names[best], row[best]
-            done += len(part)
-        return {"lang_pred": lang, "score": score}
+    return map_texts(docs, "lang_pred string, score double", lambda texts: predict(texts, names, model))
+
 
-    return map_texts(docs, "lang_pred string, score double", rows)
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """``docs`` without the documents whose language cannot be told; columns unchanged.
+
+    The languages are learned from the documents' own ``lang``; where no document has one,
+    none can be told apart and all documents with text are kept.
+    """
+    names, model = fit_languages(docs.filter(fold("doc_id", FOLDS) != HELD_OUT))
 
+    @F.pandas_udf("boolean")
+    def told(texts: pd.Series) -> pd.Series:
+        texts = texts.fillna("")
+        if not names:
+            return texts.map(lambda t: bool(LETTER.search(t)))
+        return pd.Series(predict(texts, names, model)["lang_pred"]) != UNDETERMINED
 
-def learn_and_identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Languages of ``docs``, learned from the rows of ``labelled`` outside the held-out fold."""
-    return identify(docs, *fit_languages(labelled.filter(fold("doc_id", FOLDS) != HELD_OUT)))
+    return docs.filter(told("text"))
 
 
 def language_report(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document of ``root``."""
     docs = spark.read.parquet(table_path(root, "documents"))
-    return learn_and_identify(docs, docs).select(
+    learned = fit_languages(docs.filter(fold("doc_id", FOLDS) != HELD_OUT))
+    return identify(docs, *learned).select(
         "doc_id", (fold("doc_id", FOLDS) == HELD_OUT).alias("held_out"), "lang_pred", "score")

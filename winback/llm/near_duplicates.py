@@ -169,6 +169,14 @@ def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group; columns unchanged."""
+    """``docs`` with one document of each near-duplicate group; columns unchanged.
+
+    Of rows that repeat a doc_id one stays.  Rows without a doc_id all stay.
+    """
     copies = near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    named = docs.filter(F.col("doc_id").isNotNull())
+    if named.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return kept
+    return (kept.filter(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
+            .unionByName(kept.filter(F.col("doc_id").isNull())))
