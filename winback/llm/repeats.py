@@ -90,9 +90,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 out.append(np.unique(windows[hit == 1]).view(np.int64))
         return {"windows": out}
 
-    each = materialize(map_texts(docs, "windows array<long>", candidates)
-                       .filter(F.size("windows") > 0)
-                       .select("doc_id", F.explode("windows").alias("window")))
+    each = (materialize(map_texts(docs, "windows array<long>", candidates).filter(F.size("windows") > 0))
+            .select("doc_id", F.explode("windows").alias("window")))
     first = (each.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .filter("first < last").select("window", "first"))
     repeated = (each.join(first, "window").filter("doc_id > first")
