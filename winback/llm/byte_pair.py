@@ -17,11 +17,10 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from winback.llm.spans import map_texts, portions, sha256
+from winback.llm.spans import map_texts, sha256
 from winback.sources.tables import table_path
 
 #: How texts are split before merging, for the byte-level rank files.
@@ -34,7 +33,7 @@ NEVER = np.int32(2**31 - 1)
 #: longer pieces (junk without spaces) are merged one by one with a heap.
 LONGEST_ROW = 256
 #: Pieces whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 @dataclass
@@ -193,19 +192,18 @@ def encode_texts(docs: DataFrame, rank_file: str, with_ids: bool = False) -> Dat
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(rank_file))
     decimal = [str(i) for i in range(len(vocabulary.value.tokens))]
 
-    def rows(texts: pd.Series) -> dict:
+    def rows(texts: list[str]) -> dict:
         coder = encoders.setdefault("coder", None) or Encoder(vocabulary.value)
-        encoders["coder"] = coder
+        encoders["coder"] = coder  # kept for the next batch of the task
         out: dict = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
         if with_ids:
             out["ids"] = []
-        for part in portions(texts):
-            for ids in coder.encode(part):
-                out["n_tokens"].append(len(ids))
-                out["ids_sha256"].append(sha256(",".join(map(decimal.__getitem__, ids))))
-                out["decoded_sha256"].append(hashlib.sha256(coder.decode(ids)).hexdigest())
-                if with_ids:
-                    out["ids"].append(ids)
+        for ids in coder.encode(texts):
+            out["n_tokens"].append(len(ids))
+            out["ids_sha256"].append(sha256(",".join(map(decimal.__getitem__, ids))))
+            out["decoded_sha256"].append(hashlib.sha256(coder.decode(ids)).hexdigest())
+            if with_ids:
+                out["ids"].append(np.array(ids, np.int32))
         return out
 
     encoders: dict = {}

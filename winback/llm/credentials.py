@@ -94,7 +94,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     the certain spans) and spans (all, as kind:start:end).  Null or empty texts
     have none.
     """
-    def rows(texts: pd.Series) -> dict:
+    def rows(texts: list[str]) -> dict:
         found = [find_secrets(t) for t in texts]
         counts = {f"n_{k}": [sum(s[0] == k for s in certain) for certain, _ in found] for k in KINDS}
         return {**counts, "base_sha256": [sha256(spans_text(certain)) for certain, _ in found],

@@ -37,17 +37,14 @@ def fit_languages(docs: DataFrame) -> tuple[list[str], ByteCNN | None]:
     return names, train(windows, np.searchsorted(names, lang.astype(str)), classes=len(names))
 
 
-def predict(texts: pd.Series, names: list[str], model: ByteCNN | None) -> dict:
+def predict(texts: list[str], names: list[str], model: ByteCNN | None) -> dict:
     """lang_pred and score of each text."""
     lang, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
     known = [i for i, t in enumerate(texts) if LETTER.search(t)] if names else []
-    tables = model.pair_tables() if known else []
-    done = 0
-    for part in portions(texts.iloc[known]):
-        p = model.text_probabilities(part, tables)
-        for i, best, row in zip(known[done:], p.argmax(axis=1), p):
+    if known:
+        p = model.text_probabilities([texts[i] for i in known], model.pair_tables())
+        for i, best, row in zip(known, p.argmax(axis=1), p):
             lang[i], score[i] = names[best], row[best]
-        done += len(part)
     return {"lang_pred": lang, "score": score}
 
 
@@ -70,10 +67,11 @@ def keep_identified(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def told(texts: pd.Series) -> pd.Series:
-        texts = texts.fillna("")
         if not names:
-            return texts.map(lambda t: bool(LETTER.search(t)))
-        return pd.Series(predict(texts, names, model)["lang_pred"]) != UNDETERMINED
+            return texts.fillna("").map(lambda t: bool(LETTER.search(t)))
+        lang = [x for part in portions(texts.to_frame("text"))
+                for x in predict(part["text"].tolist(), names, model)["lang_pred"]]
+        return pd.Series(lang, dtype=object) != UNDETERMINED
 
     return docs.filter(told("text"))
 

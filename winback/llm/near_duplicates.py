@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from winback.llm.components import components
 from winback.llm.hashing import mix, sequence_hashes, word_hashes
-from winback.llm.spans import map_texts, portions
+from winback.llm.spans import map_texts
 from winback.sources.sinks import materialize
 from winback.sources.tables import table_path
 
@@ -59,16 +59,15 @@ def bands(sets: list[np.ndarray]) -> np.ndarray:
 
 def signatures(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, content (a digest of the set) and bands of each document."""
-    def rows(texts: pd.Series) -> dict:
+    def rows(texts: list[str]) -> dict:
         out: dict = {"n_shingles": [], "content": [], "bands": []}
-        for part in portions(texts):
-            sets = shingle_sets(part)
-            full = [s for s in sets if len(s)]
-            made = iter(bands(full).view(np.int64)) if full else iter(())
-            for s in sets:
-                out["n_shingles"].append(len(s))
-                out["content"].append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                out["bands"].append(next(made) if len(s) else [])
+        sets = shingle_sets(texts)
+        full = [s for s in sets if len(s)]
+        made = iter(bands(full).view(np.int64)) if full else iter(())
+        for s in sets:
+            out["n_shingles"].append(len(s))
+            out["content"].append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
+            out["bands"].append(next(made) if len(s) else [])
         return out
 
     return map_texts(docs, "n_shingles long, content binary, bands array<long>", rows)
@@ -123,8 +122,8 @@ def compare_sets(group: pd.DataFrame) -> pd.DataFrame:
 
 def similar_documents(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Links between documents of the same group whose full shingle sets are similar."""
-    def sets(texts: pd.Series) -> dict:
-        return {"shingles": [s.tobytes() for part in portions(texts) for s in shingle_sets(part)]}
+    def sets(texts: list[str]) -> dict:
+        return {"shingles": [s.tobytes() for s in shingle_sets(texts)]}
 
     ids = groups.select("doc_id").distinct()
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids

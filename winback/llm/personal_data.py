@@ -96,7 +96,7 @@ def revealing_words(text: str, found: list[Span]) -> list[tuple]:
 
 def found_data(docs: DataFrame) -> DataFrame:
     """Entities of each document by kind, with their spans and the words around them."""
-    def rows(texts: pd.Series) -> dict:
+    def rows(texts: list[str]) -> dict:
         found = [entities(t) for t in texts]
         counts = {f"n_{k}": [sum(s[0] == k for s in spans) for spans in found] for k in KINDS}
         near = [revealing_words(t, spans) for t, spans in zip(texts, found)]

@@ -7,12 +7,11 @@ probability that the text is of good quality.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winback.llm.byte_cnn import WINDOW, ByteCNN, train
-from winback.llm.spans import map_texts, portions
+from winback.llm.spans import map_texts
 from winback.llm.training import fold, labelled_windows
 from winback.sources.tables import table_path
 
@@ -37,12 +36,11 @@ def score_quality(docs: DataFrame, model: ByteCNN | None) -> DataFrame:
 
     Null texts are scored as empty ones.  Without a model every score is 0.5.
     """
-    def rows(texts: pd.Series) -> dict:
+    def rows(texts: list[str]) -> dict:
         if model is None:
             return {"score": 0.5}
         tables = model.pair_tables()
-        return {"score": [float(p) for part in portions(texts)
-                          for p in model.text_probabilities(part, tables, STRIDE)[:, 1]]}
+        return {"score": model.text_probabilities(texts, tables, STRIDE)[:, 1].astype(float)}
 
     return map_texts(docs, "score double", rows)
 

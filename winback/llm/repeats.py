@@ -47,9 +47,8 @@ def windows_and_runs(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
 
 def repeated_runs(docs: DataFrame) -> np.ndarray:
     """Bit filter of the smallest runs that occur in more than one document."""
-    def smallest(texts: pd.Series) -> dict:
-        return {"runs": [np.unique(runs).view(np.int64) for part in portions(texts)
-                         for _, runs in windows_and_runs(part)]}
+    def smallest(texts: list[str]) -> dict:
+        return {"runs": [np.unique(runs).view(np.int64) for _, runs in windows_and_runs(texts)]}
 
     page = 1 << PAGE_BITS
 
@@ -81,13 +80,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
     seen = docs.sparkSession.sparkContext.broadcast(repeated_runs(docs))
 
-    def candidates(texts: pd.Series) -> dict:
+    def candidates(texts: list[str]) -> dict:
         out = []
-        for part in portions(texts):
-            for windows, runs in windows_and_runs(part):
-                slot = (runs >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                hit = seen.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1
-                out.append(np.unique(windows[hit == 1]).view(np.int64))
+        for windows, runs in windows_and_runs(texts):
+            slot = (runs >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            hit = seen.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1
+            out.append(np.unique(windows[hit == 1]).view(np.int64))
         return {"windows": out}
 
     each = (materialize(map_texts(docs, "windows array<long>", candidates).filter(F.size("windows") > 0))
@@ -98,24 +96,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 .groupBy("doc_id").agg(F.collect_set("window").alias("windows")))
 
     def cut(frames):
-        for frame in frames:
-            repeats, out = iter(frame["windows"]), []
-            for part in portions(frame["text"].fillna("")):
-                for text, (windows, _) in zip(part, windows_and_runs(part)):
-                    words, known = text.encode().split(), next(repeats)
-                    removed = 0
-                    if known is not None:
-                        starts = np.flatnonzero(np.isin(windows.view(np.int64), known))
-                        edge = np.zeros(len(words) + 1, int)
-                        np.add.at(edge, starts, 1)
-                        np.add.at(edge, starts + WINDOW, -1)
-                        gone = np.cumsum(edge[:-1]) > 0
-                        removed = int(gone.sum())
-                        kept = [w for w, g in zip(words, gone.tolist()) if not g]
-                    else:
-                        kept = words
-                    out.append((len(words), removed, hashlib.sha256(b" ".join(kept)).hexdigest()))
-            yield pd.DataFrame({"doc_id": frame["doc_id"], **dict(zip(
+        for part in (part for frame in frames for part in portions(frame)):
+            texts, out = part["text"].tolist(), []
+            for text, (windows, _), known in zip(texts, windows_and_runs(texts), part["windows"]):
+                words, removed = text.encode().split(), 0
+                if known is not None:
+                    starts = np.flatnonzero(np.isin(windows.view(np.int64), known))
+                    edge = np.zeros(len(words) + 1, int)
+                    np.add.at(edge, starts, 1)
+                    np.add.at(edge, starts + WINDOW, -1)
+                    gone = np.cumsum(edge[:-1]) > 0
+                    removed = int(gone.sum())
+                    words = [w for w, g in zip(words, gone.tolist()) if not g]
+                out.append((len(words) + removed, removed, hashlib.sha256(b" ".join(words)).hexdigest()))
+            yield pd.DataFrame({"doc_id": part["doc_id"].array, **dict(zip(
                 ("n_words", "n_removed", "kept_sha256"), zip(*out)))})
 
     key = docs.schema["doc_id"].dataType.simpleString()

@@ -37,27 +37,28 @@ def redact(text: str, spans: list[Span]) -> str:
     return "".join([*out, text[end:]])
 
 
-def portions(texts: pd.Series, characters: int = 2_000_000) -> Iterator[list[str]]:
-    """``texts`` in lists of about ``characters`` characters, so that working memory stays bounded."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= characters:
-            yield part
-            part, size = [], 0
-    if part:
+def portions(frame: pd.DataFrame, characters: int = 1_000_000) -> Iterator[pd.DataFrame]:
+    """``frame`` in parts of about ``characters`` characters of ``text``, so that working memory stays bounded.
+
+    Null texts become empty strings.
+    """
+    frame = frame.assign(text=frame["text"].fillna(""))
+    size = frame["text"].str.len().cumsum()
+    for _, part in frame.groupby((size - 1) // characters, sort=False):
         yield part
 
 
-def map_texts(docs: DataFrame, schema: str, rows: Callable[[pd.Series], dict]) -> DataFrame:
+def map_texts(docs: DataFrame, schema: str, rows: Callable[[list[str]], dict]) -> DataFrame:
     """``doc_id`` with the columns that ``rows`` makes of each batch of texts.
 
-    Null texts reach ``rows`` as empty strings.  Other columns are left out.
+    Batches hold a bounded number of characters, or one longer text.  Null texts
+    reach ``rows`` as empty strings.  Other columns are left out.
     """
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"], **rows(frame["text"].fillna(""))})
+            for part in portions(frame):
+                made = rows(part["text"].tolist())
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, **made})
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(batches, f"doc_id {key}, {schema}")
