@@ -145,6 +145,40 @@ def test_restart_after_any_step_matches_uninterrupted_run(spark, shop, scratch):
         assert store.read("outbox").count() == 7
 
 
+@pytest.mark.parametrize("run_id", ["scheduled__2024-12-02T00:00:00+00:00", "2024-12-02", 20241202])
+def test_any_run_id_sends_the_same(spark, shop, scratch, run_id):
+    store = CampaignStore.create(spark, f"{scratch}/store", shop)
+    run = CampaignRun(shop, store, Campaign(as_of=AS_OF, with_voucher=True, purge=True), run_id)
+    assert ids(run.run()) == [1, 2, 4, 10, 12, 17, 18]
+    assert {r.run_id for r in run.store_outbox().collect()} == {str(run_id)}
+    store.write_run("outbox", run.store_outbox().limit(0), str(run_id))
+    assert store.read("outbox").count() == 0
+
+
+def test_restart_between_a_write_and_its_marker(spark, shop, scratch, monkeypatch):
+    class Stopped(Exception):
+        """The run ended here."""
+
+    campaign = Campaign(as_of=AS_OF, with_voucher=True, purge=True)
+    whole = CampaignStore.create(spark, f"{scratch}/whole", shop)
+    expected = sorted(CampaignRun(shop, whole, campaign, "r1").run().collect())
+    survivors = sorted(r.id_cart_rule for r in whole.live_vouchers().collect())
+    store = CampaignStore.create(spark, f"{scratch}/store", shop)
+    mark = CampaignStore.mark_done
+    for stop_at in ("audience", "vouchers", "outbox", "log", "purge"):
+        def stop(self, run_id, step):
+            if step == stop_at:
+                raise Stopped
+            mark(self, run_id, step)
+
+        monkeypatch.setattr(CampaignStore, "mark_done", stop)
+        with pytest.raises(Stopped):
+            CampaignRun(shop, store, campaign, "r1").run()
+    monkeypatch.setattr(CampaignStore, "mark_done", mark)
+    assert sorted(CampaignRun(shop, store, campaign, "r1").run().collect()) == expected
+    assert sorted(r.id_cart_rule for r in store.live_vouchers().collect()) == survivors
+
+
 @pytest.mark.parametrize("extract", ["sf0.001", "odd"])
 def test_one_pass_replay_equals_day_by_day_replay(spark, data_dir, scratch, extract):
     import datetime as dt

@@ -117,16 +117,22 @@ class CampaignStore:
             df = df.filter(F.col("run_id") != F.lit(exclude_run))
         return df
 
-    def live_vouchers(self, exclude_run: str | None = None) -> DataFrame:
-        """Stored vouchers minus every purged id, in the shop's columns."""
+    def live_vouchers(self, exclude_run: str | None = None,
+                      before_purge: str | None = None) -> DataFrame:
+        """Stored vouchers minus every purged id, in the shop's columns.
+
+        With ``before_purge``, vouchers that only that run purged count as live.
+        """
         df = self.all_vouchers(exclude_run)
         purged = self.read("purged")
         if purged is not None:
+            if before_purge is not None:
+                purged = purged.filter(F.col("run_id") != F.lit(before_purge))
             df = df.join(purged.select("id_cart_rule"), "id_cart_rule", "left_anti")
         return df.select(*SCHEMAS["vouchers"].fieldNames())
 
     def _marker(self, run_id: str, step: str) -> str:
-        return f"{self.table_path('progress')}/{run_id}/{step}.done"
+        return f"{self.table_path('progress')}/{sinks.folder_name(run_id)}/{step}.done"
 
     def done(self, run_id: str, step: str) -> bool:
         """Whether step ``step`` of run ``run_id`` finished its write."""
@@ -173,6 +179,7 @@ class CampaignRun:
     """One run of the campaign: ``run()`` performs every step not yet stored."""
 
     def __init__(self, shop: ShopTables, store: CampaignStore, campaign: Campaign, run_id: str):
+        run_id = str(run_id)
         if run_id == "history":
             raise ValueError("run id 'history' is reserved for the seeded extract")
         self.shop = shop
@@ -240,7 +247,7 @@ class CampaignRun:
             else:
                 rows = rows.withColumn("id_cart_rule", F.lit(NO_VOUCHER).cast("long"))
             rows = log_rows(rows, self.campaign.as_of, self.campaign.email_type)
-            taken = self.store.log().filter(F.lit(True))
+            taken = self.store.log_table().filter(F.col("run_id") != F.lit(self.run_id))
             logged = _log_ids(rows.drop("id_log_email"), taken, self.run_id)
             sinks.append_log(logged.select(*sinks.LOG_COLUMNS), self.store.table_path("log"),
                              self.run_id)
@@ -255,12 +262,12 @@ class CampaignRun:
     def purge(self) -> None:
         if not self.campaign.purge or self.store.done(self.run_id, "purge"):
             return
-        live = self.store.live_vouchers()
+        live = self.store.live_vouchers(before_purge=self.run_id)
         expired = (live.filter(vouchers.expired_condition(self.campaign.as_of,
                                                           self.campaign.code_prefix))
                    .select("id_cart_rule"))
         self.store.write_run("purged", expired, self.run_id)
-        snapshot = f"{self.store.table_path('voucher_snapshots')}/run_id={self.run_id}"
+        snapshot = sinks.run_folder(self.store.table_path("voucher_snapshots"), self.run_id)
         survivors = self.store.live_vouchers()
         survivors.write.mode("overwrite").parquet(snapshot)
         self.store.mark_done(self.run_id, "purge")
@@ -362,7 +369,8 @@ def replay_candidates(shop: ShopTables, start: dt.date, end: dt.date, run_hour:
     versions = versions.withColumn("next_upd", F.lead("date_upd").over(later))
     first_day = F.greatest(F.lit(start), utc_date("date_upd"))
     last_day = F.least(F.lit(end), F.date_add(utc_date("date_add"), campaign.lookback_days))
-    days = versions.withColumn("run_date", F.explode(F.sequence(first_day, last_day)))
+    days = (versions.filter(first_day <= last_day)  # a sequence would else run backwards
+            .withColumn("run_date", F.explode(F.sequence(first_day, last_day))))
     as_of = F.timestamp_seconds(F.unix_date("run_date").cast("long") * 86400 + run_hour * 3600)
     midnight = F.timestamp_seconds(F.unix_date("run_date").cast("long") * 86400)
     idle = F.make_dt_interval(hours=F.lit(campaign.idle_hours))

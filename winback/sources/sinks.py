@@ -1,9 +1,9 @@
 """Writing the campaign's own tables.
 
 Every write is idempotent per run: tables are partitioned by ``run_id`` (the
-send log also by ``log_date``) and written with dynamic partition overwrite,
-so a retry replaces exactly its own partitions and never touches another
-run's rows.  Nothing is ever written over a path that is being read; purges
+send log also by ``log_date``) and each run's folder is written whole, so a
+retry replaces exactly its own rows, also when it has none, and never touches
+another run's.  Nothing is ever written over a path that is being read; purges
 produce new snapshots.
 
 Job outputs go under the session's checkpoint folder, ``spark.checkpoint.dir``,
@@ -12,6 +12,7 @@ which a cluster points at shared storage.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +80,6 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; other partitions stay."""
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by)
-     .parquet(path))
-
-
 def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The table at ``path``, or None when it was never written.
 
@@ -109,8 +102,20 @@ def log_partition_rows(rows: DataFrame, run_id: str) -> DataFrame:
                        F.lit(run_id).alias("run_id"))
 
 
-def _run_folder(path: str, run_id: str) -> str:
-    return f"{path}/run_id={run_id}"
+def folder_name(run_id: str) -> str:
+    """``run_id`` as Spark writes it in a partition folder's name."""
+    return re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", run_id)
+
+
+def run_folder(path: str, run_id: str) -> str:
+    """Folder of ``run_id`` in the table at ``path``."""
+    return f"{path}/run_id={folder_name(run_id)}"
+
+
+def _write_folder(df: DataFrame, folder: str, *partition_by: str) -> None:
+    """Replace everything in ``folder``, whatever overwrite mode the session prefers."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_by).parquet(folder))
 
 
 def append_log(rows: DataFrame, path: str, run_id: str) -> None:
@@ -120,8 +125,7 @@ def append_log(rows: DataFrame, path: str, run_id: str) -> None:
     so a retry whose rows fall on other dates leaves no stale date behind,
     and no other run's folder is touched.
     """
-    (log_partition_rows(rows, run_id).drop("run_id")
-     .write.mode("overwrite").partitionBy("log_date").parquet(_run_folder(path, run_id)))
+    _write_folder(log_partition_rows(rows, run_id).drop("run_id"), run_folder(path, run_id), "log_date")
 
 
 def create_log_table(spark: SparkSession, path: str) -> None:
@@ -141,17 +145,17 @@ def seed_log(log: DataFrame, path: str, run_id: str = "history") -> None:
     """
     rows = (log_partition_rows(log, run_id).drop("run_id")
             .repartitionByRange("log_date", "id_log_email"))
-    rows.write.mode("overwrite").partitionBy("log_date").parquet(_run_folder(path, run_id))
+    _write_folder(rows, run_folder(path, run_id), "log_date")
 
 
 def write_run_partition(df: DataFrame, path: str, run_id: str) -> None:
-    """Store ``df`` as the ``run_id`` partition of the table at ``path``."""
-    write_partitions(df.withColumn("run_id", F.lit(run_id)), path, ["run_id"])
+    """Store ``df`` as the ``run_id`` partition of the table at ``path``, replacing an earlier one."""
+    _write_folder(df.drop("run_id"), run_folder(path, run_id))
 
 
 def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame | None:
     """The ``run_id`` partition of the table at ``path``, or None if absent."""
-    part = f"{path}/run_id={run_id}"
-    if not path_exists(spark, part):
+    folder = run_folder(path, run_id)
+    if not path_exists(spark, folder):
         return None
-    return spark.read.option("basePath", path).parquet(part)
+    return spark.read.parquet(folder).withColumn("run_id", F.lit(run_id))
