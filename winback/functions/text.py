@@ -8,6 +8,7 @@ them on the small side: per product, per template, or last, per message).
 from __future__ import annotations
 
 import html.entities
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -75,16 +76,20 @@ def _placeholder_name(token: Column) -> Column:
     return token.substr(F.lit(2), F.length(token) - 2)
 
 
-def fill_tokens(tokens: Column, values: Column) -> Column:
+def fill_tokens(tokens: Column, values: Column,
+                written: Callable[[Column, Column], Column] = lambda name, value: value) -> Column:
     """Replace placeholder tokens by their value in one pass.
 
     Values are never re-expanded; placeholders without a value stay literal.
+    ``written`` gives the form of a named value in the text, such as its
+    escaped form; it is applied only to the values that the text uses.
     """
-    return F.array_join(
-        F.transform(tokens, lambda t: F.when(
-            _is_placeholder(t),
-            F.coalesce(F.try_element_at(values, _placeholder_name(t)), t)).otherwise(t)),
-        "")
+    def filled(token: Column) -> Column:
+        name = _placeholder_name(token)
+        value = written(name, F.try_element_at(values, name))
+        return F.when(_is_placeholder(token), F.coalesce(value, token)).otherwise(token)
+
+    return F.array_join(F.transform(tokens, filled), "")
 
 
 def unresolved_placeholders(tokens: Column, values: Column) -> Column:

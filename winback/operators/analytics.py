@@ -18,7 +18,7 @@ from winback.functions.time import (
 )
 from winback.model import ABANDONED_CART_EMAIL, GUEST_CUSTOMER, NO_VOUCHER
 from winback.operators.audience import reminded_carts, reminded_log
-from winback.operators.report import valid_orders, valid_uses
+from winback.operators.report import valid_orders, valid_uses, voucher_key
 
 
 def order_flags(orders: DataFrame) -> DataFrame:
@@ -160,16 +160,17 @@ def reminder_attribution(log: DataFrame, orders: DataFrame, order_vouchers: Data
                    & (F.col("ordered_at") <= F.col("sent_at")
                       + F.make_dt_interval(days=F.lit(window_days))))
            .groupBy("id_log_email").agg(F.min("ordered_at").alias("first_order_at")))
-    used = valid_uses(order_vouchers, orders).select("id_cart_rule").distinct() \
-        .withColumn("_used", F.lit(True))
-    return (sends.join(hit, "id_log_email", "left").join(used, "id_cart_rule", "left")
+    used = (valid_uses(order_vouchers.filter(F.col("id_cart_rule") > NO_VOUCHER), orders)
+            .select(F.col("id_cart_rule").alias("_voucher")).distinct()
+            .withColumn("_used", F.lit(True)))
+    return (sends.withColumn("_voucher", voucher_key())
+            .join(hit, "id_log_email", "left").join(used, "_voucher", "left")
             .select("id_log_email", "id_cart", "sent_at",
                     F.col("first_order_at").isNotNull().alias("recovered"),
                     "first_order_at",
                     hours_between(F.col("first_order_at"), F.col("sent_at"))
                     .alias("hours_to_order"),
-                    ((F.col("id_cart_rule") > NO_VOUCHER) & F.col("_used").isNotNull())
-                    .alias("via_voucher")))
+                    F.col("_used").isNotNull().alias("via_voucher")))
 
 
 def recovered_revenue_daily(log: DataFrame, order_vouchers: DataFrame,
@@ -207,7 +208,8 @@ def double_sends(log: DataFrame) -> DataFrame:
 def customer_winback_summary(current: DataFrame, orders: DataFrame, log: DataFrame,
                              customers: DataFrame) -> DataFrame:
     """Per registered customer: carts, orders, reminders and carts won back."""
-    known = current.join(customers.select("id_customer"), "id_customer", "left_semi")
+    known = (current.filter(F.col("id_customer") != GUEST_CUSTOMER)
+             .join(customers.select("id_customer"), "id_customer", "left_semi"))
     reminded = reminded_carts(log).select("id_cart", "first_sent")
     flagged = (with_order_flags(known, orders).join(reminded, "id_cart", "left")
                .withColumn("_recovered", F.col("first_sent").isNotNull()
@@ -316,8 +318,7 @@ def reminder_timing_effect(log: DataFrame, orders: DataFrame, order_vouchers: Da
     """
     attributed = reminder_attribution(log, orders, order_vouchers, window_days).select(
         "id_log_email", "id_cart", "sent_at", "recovered")
-    touches = (events.dropDuplicates(["event_id"])
-               .filter(F.col("kind") != F.lit("order")).select("id_cart", "ts"))
+    touches = events.filter(F.col("kind") != F.lit("order")).select("id_cart", "ts")
     last_touch = (attributed.join(touches, "id_cart")
                   .filter(F.col("ts") <= F.col("sent_at"))
                   .groupBy("id_log_email").agg(F.max("ts").alias("last_touch")))

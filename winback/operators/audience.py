@@ -42,8 +42,13 @@ def not_yet_reminded(carts: DataFrame, log: DataFrame,
 
 
 def eligible_carts(tables, campaign: Campaign) -> DataFrame:
-    """Current carts passing every audience rule except the per-customer pick."""
-    carts = current_carts(tables.carts)
+    """Current carts passing every audience rule except the per-customer pick.
+
+    Only carts with a version created in the lookback can pass, so all others
+    are left out before the versions are grouped.
+    """
+    recent = created_within(tables.carts, campaign.as_of, campaign.lookback_days).select("id_cart")
+    carts = current_carts(tables.carts.join(recent, "id_cart", "left_semi"))
     carts = created_within(carts, campaign.as_of, campaign.lookback_days)
     carts = idle_for(carts, campaign.as_of, campaign.idle_hours)
     carts = in_shops(carts, tables.shops, campaign.id_shop)
@@ -86,11 +91,11 @@ def with_product_counts(carts: DataFrame, lines: DataFrame, products: DataFrame)
     audience and streams the lines), and their columns ride along as grouping
     keys, so the carts' own plan is evaluated once.
     """
-    usable = (lines.filter(F.col("quantity") > 0)
-              .join(products.select("id_product"), "id_product", "left_semi")
+    filled = (lines.filter(F.col("quantity") > 0)
               .select("id_cart", "id_product", "id_product_attribute"))
     keys = carts.columns
-    return (carts.join(usable, "id_cart")
+    return (carts.join(filled, "id_cart")
+            .join(products.select("id_product"), "id_product", "left_semi")
             .dropDuplicates([*keys, "id_product", "id_product_attribute"])
             .groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("n_products")))
 

@@ -14,15 +14,20 @@ from winback.functions.text import escape_attr, escape_text
 
 
 def usable_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Cart lines with a positive quantity and a known product; exact repeats once."""
+    """Cart lines with a positive quantity and a known product."""
     return (lines.filter(F.col("quantity") > 0)
-            .join(products.select("id_product"), "id_product", "left_semi")
-            .dropDuplicates())
+            .join(products.select("id_product"), "id_product", "left_semi"))
 
 
-def cart_entries(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """One entry per (cart, product, attribute): largest quantity, earliest date."""
-    return (usable_lines(lines, products)
+def cart_entries(lines: DataFrame) -> DataFrame:
+    """One entry per (cart, product, attribute): largest quantity, earliest date.
+
+    The lines are dealt by cart, so that a later grouping by cart needs no
+    further shuffle.
+    """
+    return (lines.filter(F.col("quantity") > 0)
+            .select("id_cart", "id_product", "id_product_attribute", "quantity", "date_add")
+            .repartition("id_cart")
             .groupBy("id_cart", "id_product", "id_product_attribute")
             .agg(F.max("quantity").alias("quantity"), F.min("date_add").alias("first_added")))
 
@@ -30,7 +35,7 @@ def cart_entries(lines: DataFrame, products: DataFrame) -> DataFrame:
 def cart_contents(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each cart's usable products as an ordered list, with units and value."""
     catalogue = products.select("id_product", "name", "price")
-    entries = cart_entries(lines, products).join(catalogue, "id_product")
+    entries = cart_entries(lines).join(catalogue, "id_product")
     return (entries.groupBy("id_cart").agg(
         F.array_sort(F.collect_list(F.struct(
             "first_added", "id_product", "id_product_attribute", "name", "quantity"))).alias("_e"),
@@ -100,21 +105,21 @@ def product_blocks(carts: DataFrame, lines: DataFrame, products: DataFrame,
 
     One row per usable line, ordered by the earliest time it was added, with a
     thumbnail and the escaped name linked to the product page of the cart's
-    shop.  No price or quantity is shown.  The carts are joined to their lines
+    shop (a relative link where the shop is unknown).  No price or quantity is shown.  The carts are joined to their lines
     once (a small audience is broadcast against the lines), names are escaped
     once per catalogue row.
     """
-    usable = (lines.filter(F.col("quantity") > 0)
-              .join(products.select("id_product"), "id_product", "left_semi")
+    filled = (lines.filter(F.col("quantity") > 0)
               .select("id_cart", "id_product", "id_product_attribute", "date_add"))
-    entries = (carts.select("id_cart", "id_shop").join(usable, "id_cart")
+    entries = (carts.select("id_cart", "id_shop").join(filled, "id_cart")
                .groupBy("id_cart", "id_shop", "id_product", "id_product_attribute")
                .agg(F.min("date_add").alias("first_added")))
     names = products.select(
         "id_product", "category", "link_rewrite", "id_image",
         escape_attr("name").alias("name_attr"), escape_text("name").alias("name_text"))
     rows = (entries.join(names, "id_product")
-            .join(shops.select("id_shop", "shop_url"), "id_shop", "left"))
+            .join(shops.select("id_shop", "shop_url"), "id_shop", "left")
+            .withColumn("shop_url", F.coalesce("shop_url", F.lit(""))))
     rows = rows.select(
         "id_cart", "first_added", "id_product", "id_product_attribute",
         _row_html(product_url(F.col("shop_url"), F.col("category"), F.col("id_product"),

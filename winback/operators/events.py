@@ -1,7 +1,7 @@
 """The cart activity feed: de-duplication, sessions, rebuilt cart state, lateness.
 
-Redelivered events are exact copies sharing ``event_id``; a hash aggregation on
-``event_id`` removes them with map-side partial de-duplication.  Per-cart work
+Redelivered events are exact copies sharing ``event_id``; a hash aggregation
+removes them with map-side partial de-duplication.  Per-cart work
 groups by ``id_cart``; counts that span many carts are aggregated in two steps
 (per cart, then per group) instead of using several DISTINCT aggregates.
 """
@@ -25,8 +25,8 @@ ARRIVAL_BLOCK = 1 << 20
 
 
 def dedupe_cart_events(events: DataFrame) -> DataFrame:
-    """One row per ``event_id``; copies are identical, so any one is kept."""
-    return events.dropDuplicates(["event_id"]).select(*EVENT_COLUMNS)
+    """One row per event; copies are identical, so equal rows are one event."""
+    return events.select(*EVENT_COLUMNS).distinct()
 
 
 def cart_sessions(events: DataFrame, gap_hours: int = 4) -> DataFrame:

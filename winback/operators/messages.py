@@ -98,10 +98,9 @@ def message_variables(carts: DataFrame, shops: DataFrame, blocks: DataFrame,
     return df.withColumn("vars", F.create_map(*args))
 
 
-def html_values(values):
-    """HTML-escape every value except the finished product block."""
-    return F.transform_values(values, lambda k, v: F.when(k == F.lit("products_cart"), v)
-                              .otherwise(escape_attr(v)))
+def html_value(name, value):
+    """A placeholder's value escaped for HTML; the product block is HTML already."""
+    return F.when(name == F.lit("products_cart"), value).otherwise(escape_attr(value))
 
 
 def render_messages(carts: DataFrame, shops: DataFrame, blocks: DataFrame,
@@ -112,7 +111,6 @@ def render_messages(carts: DataFrame, shops: DataFrame, blocks: DataFrame,
     df = message_variables(carts, shops, blocks, vouchers if campaign.with_voucher else None,
                            campaign)
     df = with_template(df, languages, templates, variant)
-    html_vars = html_values(F.col("vars"))
     html_tokens = F.col("tpl.html_tokens")
     text_tokens = F.col("tpl.text_tokens")
     return df.select(
@@ -122,7 +120,7 @@ def render_messages(carts: DataFrame, shops: DataFrame, blocks: DataFrame,
         F.concat_ws(" ", F.coalesce("firstname", F.lit("")), F.coalesce("lastname", F.lit("")))
         .alias("to_name"),
         F.col("tpl.subject").alias("subject"),
-        fill_tokens(html_tokens, html_vars).alias("html"),
+        fill_tokens(html_tokens, F.col("vars"), html_value).alias("html"),
         fill_tokens(text_tokens, F.col("vars")).alias("text"),
         "voucher_code",
         F.array_sort(F.array_distinct(F.concat(

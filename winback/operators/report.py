@@ -9,7 +9,7 @@ tames frequently used manual codes), then joined to the log on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winback.functions.text import rate_2dp
@@ -43,13 +43,28 @@ def recent_log(log: DataFrame, as_of, days: int = 30,
         & (F.col("date_add") <= as_of_lit(as_of)))
 
 
+def spread_key(key: str, usable: Column) -> Column:
+    """``key`` of a log row where ``usable``, else a negative number that matches no id.
+
+    Most sends carry no voucher, and some name no cart.  In a left join on the
+    plain key all of them would land in one task.
+    """
+    return F.when(usable, F.col(key)).otherwise(
+        -1 - F.pmod(F.xxhash64("id_log_email"), F.lit(1 << 62)))
+
+
+def voucher_key() -> Column:
+    """Join key of a log row for its voucher."""
+    return spread_key("id_cart_rule", F.col("id_cart_rule") > NO_VOUCHER)
+
+
 def with_uses(log: DataFrame, order_vouchers: DataFrame, orders: DataFrame) -> DataFrame:
     """Log rows with ``n_used``: valid uses of their voucher (0 without one)."""
-    uses = uses_per_voucher(order_vouchers, orders)
-    return (log.join(uses, "id_cart_rule", "left")
-            .withColumn("n_used", F.when(F.col("id_cart_rule") > NO_VOUCHER,
-                                         F.coalesce("n_uses", F.lit(0))).otherwise(F.lit(0)))
-            .drop("n_uses"))
+    uses = (uses_per_voucher(order_vouchers.filter(F.col("id_cart_rule") > NO_VOUCHER), orders)
+            .withColumnRenamed("id_cart_rule", "_voucher"))
+    return (log.withColumn("_voucher", voucher_key()).join(uses, "_voucher", "left")
+            .withColumn("n_used", F.coalesce("n_uses", F.lit(0)))
+            .drop("_voucher", "n_uses"))
 
 
 def daily_conversion(log: DataFrame, order_vouchers: DataFrame, orders: DataFrame,
@@ -122,7 +137,9 @@ def conversion_by_shop(log: DataFrame, order_vouchers: DataFrame, orders: DataFr
                        current: DataFrame) -> DataFrame:
     """Abandoned-cart conversion per send date and shop of the reminded cart."""
     sends = log.filter(F.col("id_email_type") == ABANDONED_CART_EMAIL)
-    with_shop = sends.join(current.select("id_cart", "id_shop"), "id_cart", "left")
+    shops = current.select(F.col("id_cart").alias("_cart"), "id_shop")
+    with_shop = (sends.withColumn("_cart", spread_key("id_cart", F.col("id_cart").isNotNull()))
+                 .join(shops, "_cart", "left"))
     return daily_conversion(with_shop, order_vouchers, orders, keys=("id_shop",)).select(
         "date_stat", "id_shop", "nb", "nb_used", "rate")
 
