@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from shop import frame, ts
 from winback.model import SCHEMAS
 from winback.operators import events as batch_events
+from winback.sources import sinks
 from winback.streaming import feed, idle, sends
 from winback.streaming.sources import read_stream, run_available
 
@@ -72,10 +74,37 @@ def test_cart_state_upsert_equals_batch_and_replays_cleanly(spark, scratch):
     want = sorted(batch_events.cart_state_from_events(whole).collect())
     assert got == want
     last = frame(spark, "cart_events", FEED[-1])
-    feed.apply_state_batch(spark, last, 2, table)
+    feed.apply_state_batch(last, 2, table)
     assert sorted(feed.read_cart_state(spark, table).collect()) == want
 
 
+def test_unfinished_batch_is_ignored_and_replaced(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "WHOLE_EVERY", 2)
+    table = f"{scratch}/state"
+    batches = [frame(spark, "cart_events", rows).distinct() for rows in FEED]
+    for number, batch in enumerate(batches[:2]):
+        feed.apply_state_batch(batch, number, table)
+    before = sorted(feed.read_cart_state(spark, table).collect())
+    # A crash while the third batch was written leaves its files without a marker.
+    feed.apply_state_batch(batches[0], 2, table)
+    os.remove(f"{table}/batch=2/_SUCCESS")
+    assert sorted(feed.read_cart_state(spark, table).collect()) == before
+    feed.apply_state_batch(batches[2], 2, table)
+    whole = frame(spark, "cart_events", [e for chunk in FEED for e in chunk])
+    want = sorted(batch_events.cart_state_from_events(whole).collect())
+    assert sorted(feed.read_cart_state(spark, table).collect()) == want
+
+
+def test_returning_cart_is_not_emitted_again(spark, scratch):
+    chunks = [[_event(1, "2024-11-01 10:00:00", 1)], [_event(2, "2024-11-14 10:00:00", 2)],
+              [_event(3, "2024-11-15 10:00:00", 1)], [_event(4, "2024-11-20 10:00:00", 3)]]
+    out = f"{scratch}/out"
+    stream = _stage(spark, f"{scratch}/feed", chunks)
+    run_available(idle.idle_carts(stream).writeStream.format("parquet").option("path", out),
+                  f"{scratch}/ck")
+    assert sorted(r.id_cart for r in spark.read.parquet(out).collect()) == [1, 2]
+
+
 def _send(i, at, rule=0, kind=1):
     return dict(id_log_email=i, id_email_type=kind, id_cart_rule=rule, id_customer=i,
                 id_cart=i, date_add=ts(at))
@@ -83,7 +112,8 @@ def _send(i, at, rule=0, kind=1):
 
 def test_conversion_upsert_is_idempotent(spark, scratch):
     from decimal import Decimal
-    log = [[_send(1, "2024-11-01 03:00:00", 11), _send(2, "2024-11-01 03:00:01")],
+    log = [[_send(5, "2024-11-01 03:00:00", kind=3)],
+           [_send(1, "2024-11-01 03:00:00", 11), _send(2, "2024-11-01 03:00:01")],
            [_send(3, "2024-11-02 03:00:00", 13), _send(4, "2024-11-02 03:00:00", 0, kind=2)]]
     orders = frame(spark, "shop_orders", [dict(
         id_order=1, reference="ABCDEFGHI", id_cart=1, id_customer=1, id_shop=1, valid=True,
@@ -97,8 +127,7 @@ def test_conversion_upsert_is_idempotent(spark, scratch):
             (dt.date(2024, 11, 2), 1, 1, 0, Decimal("0.00"))]
     got = sorted(tuple(r) for r in sends.read_conversion(spark, table).collect())
     assert got == want
-    sends.apply_conversion_batch(spark, frame(spark, "reminder_log", log[1]), 1, table, uses,
-                                 orders)
+    sends.apply_conversion_batch(frame(spark, "reminder_log", log[2]), 2, table, uses, orders)
     assert sorted(tuple(r) for r in sends.read_conversion(spark, table).collect()) == want
 
 

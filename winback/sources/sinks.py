@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,50 @@ def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame |
     return reader.parquet(path)
 
 
+# Every so many batches a streaming table is stored whole, so that readers open few folders.
+WHOLE_EVERY = 100
+
+
+def _holds_whole_table(batch_id: int) -> bool:
+    return (batch_id + 1) % WHOLE_EVERY == 0
+
+
+def read_batches(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+    """Rows of the streaming table at ``path``, to be merged by the reader.
+
+    Takes the newest batch that holds the whole table and all batches after
+    it; with ``before``, only batches with smaller numbers.  A batch without
+    Spark's ``_SUCCESS`` marker was not finished and does not count.
+    """
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in files.listStatus(table)] if files.exists(table) else []
+    numbers = sorted((int(n.removeprefix("batch=")) for n in names if n.startswith("batch=")), reverse=True)
+    folders = []
+    for number in numbers:
+        folder = f"{path}/batch={number}"
+        if (before is None or number < before) and path_exists(spark, f"{folder}/_SUCCESS"):
+            folders.append(folder)
+            if _holds_whole_table(number):
+                break
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int,
+                merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Add the rows of one micro-batch to the streaming table at ``path``.
+
+    Each batch has a folder of its own and nothing that other batches wrote is
+    changed, so a crash loses nothing and a repeated batch replaces itself.
+    ``merge`` combines rows of several batches into one per key.
+    """
+    if _holds_whole_table(batch_id):
+        rows = merge(read_batches(rows.sparkSession, path, rows.schema, batch_id).unionByName(rows))
+    _write_folder(rows, f"{path}/batch={batch_id}")
+
+
 LOG_COLUMNS = ("id_log_email", "id_email_type", "id_cart_rule", "id_customer", "id_cart",
                "date_add")
 

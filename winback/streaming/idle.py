@@ -7,9 +7,10 @@ dropped from the state), and whether it was already emitted.  A cart is emitted
 non-order event that is followed by four quiet hours with no order up to
 then, once the watermark has passed that moment (so no later on-time event can
 change the answer), and only within its lookback: before midnight of its first
-event's date plus ``lookback_days + 1`` days.  State is evicted at that
-midnight, and the emitted flag is checkpointed, so a restart never emits a
-cart twice.
+event's date plus ``lookback_days + 1`` days.  At that midnight the cart's
+events leave the state; its creation time and the emitted flag stay for
+``remember_days`` more, so a cart that comes back is not taken for a new one.
+The state is checkpointed, so a restart never emits a cart twice.
 
 ``remind_once`` is a separate query over the idle-cart sink: a stream-static
 anti-join with the carts already in the send log, then de-duplication on
@@ -61,7 +62,7 @@ def first_idle_moment(ts, is_order, first_order, idle_us: int, lookback_end: int
     return None
 
 
-def _idle_state_fn(idle_hours: int, lookback_days: int):
+def _idle_state_fn(idle_hours: int, lookback_days: int, remember_days: int):
     idle_us = idle_hours * _HOUR_US
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState):
@@ -93,7 +94,8 @@ def _idle_state_fn(idle_hours: int, lookback_days: int):
         lookback_end = (created // _DAY_US + lookback_days + 1) * _DAY_US
         watermark_ms = state.getCurrentWatermarkMs()
         watermark_us = watermark_ms * 1000
-        wake = lookback_end
+        forget = lookback_end + remember_days * _DAY_US
+        wake = lookback_end if watermark_us < lookback_end else forget
         if not emitted:
             i = first_idle_moment(ts, is_order, first_order, idle_us, lookback_end)
             if i is not None and ts[i] + idle_us <= watermark_us:
@@ -104,7 +106,7 @@ def _idle_state_fn(idle_hours: int, lookback_days: int):
                                     "fire_at": [int(ts[i] + idle_us)]})
             elif i is not None:
                 wake = ts[i] + idle_us
-        if emitted:
+        if emitted or watermark_us >= lookback_end:
             ts, eid, is_order, cust = [], [], [], []
         else:
             # Events whose quiet period ended at or before the watermark are settled:
@@ -112,7 +114,7 @@ def _idle_state_fn(idle_hours: int, lookback_days: int):
             keep = [k for k in range(len(ts)) if ts[k] + idle_us > watermark_us]
             ts, eid = [ts[k] for k in keep], [eid[k] for k in keep]
             is_order, cust = [is_order[k] for k in keep], [cust[k] for k in keep]
-        if watermark_us >= lookback_end:
+        if watermark_us >= forget:
             state.remove()
             return
         state.update((created, first_order, ts, eid, is_order, cust, emitted))
@@ -122,13 +124,17 @@ def _idle_state_fn(idle_hours: int, lookback_days: int):
 
 
 def idle_carts(events: DataFrame, idle_hours: int = 4, lookback_days: int = 7,
-               delay: str = "1 hour") -> DataFrame:
-    """Carts idle for ``idle_hours`` without an order, emitted once each."""
+               delay: str = "1 hour", remember_days: int = 365) -> DataFrame:
+    """Carts idle for ``idle_hours`` without an order, emitted once each.
+
+    A cart that comes back more than ``remember_days`` after its lookback
+    counts as new.
+    """
     prepared = (events.withWatermark("ts", delay)
                 .select("id_cart", "event_id", "ts", F.unix_micros("ts").alias("ts_us"),
                         (F.col("kind") == F.lit("order")).alias("is_order"), "id_customer"))
     fired = prepared.groupBy("id_cart").applyInPandasWithState(
-        _idle_state_fn(idle_hours, lookback_days), IDLE_OUTPUT, IDLE_STATE, "append",
+        _idle_state_fn(idle_hours, lookback_days, remember_days), IDLE_OUTPUT, IDLE_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     return fired.select(
         "id_cart", "id_customer", F.timestamp_micros("created_at").alias("created_at"),

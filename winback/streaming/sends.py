@@ -5,9 +5,9 @@
   the watermark has passed it.
 * ``upsert_conversion`` keeps the per-day conversion table current from
   ``foreachBatch``: each batch's log rows are joined with the static voucher
-  uses and valid orders, counted per day, and added to the days they touch.
-  Rows carry the last batch applied to their day, and a replayed batch skips
-  days it already counted, so a restart changes nothing.
+  uses and valid orders, counted per day and stored beside the counts of
+  earlier batches, which readers add up.  A repeated batch replaces its own
+  counts, so a restart changes nothing.
 * ``campaign_on_ticks`` runs the daily campaign for every tick that arrives;
   each tick's run id is derived from the tick, so a replayed tick resumes or
   skips its run instead of sending again.
@@ -36,45 +36,43 @@ def daily_sent(log: DataFrame, delay: str = "1 day") -> DataFrame:
                     "id_email_type", "nb"))
 
 
-def apply_conversion_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str,
+CONVERSION_SCHEMA = "date_stat date, id_email_type long, nb long, nb_used long"
+
+
+def merge_conversion(counts: DataFrame) -> DataFrame:
+    """Counts of several batches as one row per day and e-mail type."""
+    return counts.groupBy("date_stat", "id_email_type").agg(
+        F.sum("nb").cast("long").alias("nb"), F.sum("nb_used").cast("long").alias("nb_used"))
+
+
+def apply_conversion_batch(batch: DataFrame, batch_id: int, path: str,
                            order_vouchers: DataFrame, orders: DataFrame) -> None:
-    """Add one batch of log rows to the per-day conversion table at ``path``."""
-    sends = batch.filter(F.col("id_email_type") == ABANDONED_CART_EMAIL)
-    counts = (with_uses(sends, order_vouchers, orders)
-              .groupBy(utc_date("date_add").alias("date_stat"), "id_email_type")
-              .agg(F.count(F.lit(1)).cast("long").alias("nb"),
-                   F.sum("n_used").cast("long").alias("nb_used")))
-    current = sinks.read_partitioned(spark, path)
-    if current is None:
-        merged = counts.withColumn("applied_batch", F.lit(batch_id).cast("long"))
-    else:
-        old = current.join(counts.select("date_stat"), "date_stat", "left_semi")
-        done = old.filter(F.col("applied_batch") >= batch_id).select("date_stat")
-        fresh = counts.join(done, "date_stat", "left_anti")
-        merged = (old.join(fresh.select("date_stat"), "date_stat", "left_semi")
-                  .select("date_stat", "id_email_type", "nb", "nb_used")
-                  .unionByName(fresh)
-                  .groupBy("date_stat", "id_email_type")
-                  .agg(F.sum("nb").cast("long").alias("nb"),
-                       F.sum("nb_used").cast("long").alias("nb_used"))
-                  .withColumn("applied_batch", F.lit(batch_id).cast("long")))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date_stat").parquet(path))
+    """Add one batch of log rows to the per-day conversion table at ``path``.
+
+    Only uses of the batch's own vouchers are joined with orders.
+    """
+    sends = batch.filter(F.col("id_email_type") == ABANDONED_CART_EMAIL).persist()
+    try:
+        own_uses = order_vouchers.join(sends.select("id_cart_rule"), "id_cart_rule", "left_semi")
+        counts = (with_uses(sends, own_uses, orders)
+                  .select(utc_date("date_add").alias("date_stat"), "id_email_type",
+                          F.lit(1).alias("nb"), F.col("n_used").alias("nb_used")))
+        sinks.write_batch(merge_conversion(counts), path, batch_id, merge_conversion)
+    finally:
+        sends.unpersist()
 
 
 def read_conversion(spark: SparkSession, path: str) -> DataFrame:
     """The conversion table with its rate."""
-    return spark.read.parquet(path).select(
+    return merge_conversion(sinks.read_batches(spark, path, CONVERSION_SCHEMA)).select(
         "date_stat", "id_email_type", "nb", "nb_used",
         rate_2dp(F.col("nb_used"), F.col("nb")).alias("rate"))
 
 
 def upsert_conversion(log: DataFrame, path: str, order_vouchers: DataFrame, orders: DataFrame):
     """A ``foreachBatch`` writer keeping the conversion table at ``path`` current."""
-    spark = log.sparkSession
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_conversion_batch(spark, batch, batch_id, path, order_vouchers, orders)
+        apply_conversion_batch(batch, batch_id, path, order_vouchers, orders)
 
     return log.writeStream.foreachBatch(apply)
 
