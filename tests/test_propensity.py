@@ -65,3 +65,26 @@ def test_scores_rank_the_audience(spark):
     assert set(scores) == {241, 242}
     assert all(0.0 <= s <= 1.0 for s in scores.values())
     assert scores[241] > scores[242]
+
+
+def test_features_ignore_what_happens_after_the_send(spark):
+    cart = dict(id_cart=1, id_shop=1, id_lang=1, id_customer=1, date_add=ts("2024-10-01 08:00:00"),
+                date_upd=ts("2024-10-01 09:00:00"))
+    line = dict(id_cart=1, id_product=1, id_product_attribute=0, id_shop=1, quantity=2,
+                date_add=ts("2024-10-01 08:00:00"))
+    send = dict(id_log_email=1, id_email_type=1, id_cart_rule=0, id_customer=1, id_cart=1,
+                date_add=ts("2024-10-01 18:00:00"))
+    order = dict(id_order=1, reference="ABCDEFGHI", id_cart=7, id_customer=1, id_shop=1, valid=True,
+                 current_state=2, total_paid_real=Decimal("20"), date_add=ts("2024-09-01 00:00:00"))
+    later = ts("2024-10-20 00:00:00")
+    fixed = dict(shop_customers=[customer(1)], products=[product(1), product(2)])
+    before = tables(spark, carts=[cart], cart_lines=[line], reminder_log=[send], shop_orders=[order],
+                    **fixed)
+    after = tables(spark, carts=[cart, cart | dict(date_upd=later)],
+                   cart_lines=[line, line | dict(id_product=2, date_add=later)],
+                   reminder_log=[send, send | dict(id_log_email=2, date_add=later)],
+                   shop_orders=[order, order | dict(id_order=2, date_add=later)], **fixed)
+    rows = [propensity.training_set(shop).filter("id_log_email = 1").select(*propensity.FEATURES).first()
+            for shop in (before, after)]
+    assert rows[0] == rows[1]
+    assert (rows[0].idle_hours, rows[0].units, rows[0].past_orders) == (9, 2, 1)

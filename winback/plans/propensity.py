@@ -19,15 +19,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.functions.time import as_of_lit, hours_between, utc_hour
-from winback.model import NO_VOUCHER, Campaign
+from winback.model import GUEST_CUSTOMER, NO_VOUCHER, Campaign
 from winback.operators.analytics import reminder_attribution
 from winback.operators.audience import abandoned_carts, reminded_log
-from winback.operators.carts import current_carts
-from winback.operators.contents import cart_contents
 from winback.operators.report import valid_orders
 
 FEATURES = ("n_products", "units", "log_value", "cart_age_hours", "idle_hours", "hour_sin",
@@ -35,31 +33,56 @@ FEATURES = ("n_products", "units", "log_value", "cart_age_hours", "idle_hours",
             "newsletter", "optin")
 
 
+def _contents(sends: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """What each cart held at the send: lines added later are left out."""
+    held = (sends.join(lines.filter(F.col("quantity") > 0), "id_cart")
+            .filter(F.col("date_add") <= F.col("sent_at"))
+            .groupBy("id_cart", "sent_at", "id_product", "id_product_attribute")
+            .agg(F.max("quantity").alias("quantity"))
+            .join(products.select("id_product", "price"), "id_product"))
+    return held.groupBy("id_cart", "sent_at").agg(
+        F.count(F.lit(1)).alias("n_products"), F.sum("quantity").alias("units"),
+        F.sum(F.col("quantity") * F.col("price")).alias("value"))
+
+
+def _changes(sends: DataFrame, carts: DataFrame) -> DataFrame:
+    """When each cart was created, and last changed before the send."""
+    known = F.when(F.col("date_upd") <= F.col("sent_at"), F.col("date_upd"))
+    return (sends.join(carts.select("id_cart", "date_add", "date_upd"), "id_cart")
+            .groupBy("id_cart", "sent_at")
+            .agg(F.min("date_add").alias("date_add"),
+                 F.coalesce(F.max(known), F.min("date_add")).alias("date_upd")))
+
+
+def _history(sends: DataFrame, orders: DataFrame, log: DataFrame) -> DataFrame:
+    """Orders and reminders of each registered customer before each send, as running counts."""
+    def marks(df: DataFrame, at: str, kind: str) -> DataFrame:
+        return (df.filter(F.col("id_customer") != GUEST_CUSTOMER)
+                .select("id_customer", F.col(at).alias("sent_at"), F.lit(kind).alias("kind")))
+
+    earlier = (Window.partitionBy("id_customer").orderBy(F.unix_micros("sent_at"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    return (marks(sends, "sent_at", "send").distinct()
+            .unionByName(marks(orders, "date_add", "order"))
+            .unionByName(marks(log, "date_add", "reminder"))
+            .withColumn("past_orders", F.count_if(F.col("kind") == "order").over(earlier))
+            .withColumn("past_reminders", F.count_if(F.col("kind") == "reminder").over(earlier))
+            .filter(F.col("kind") == "send").drop("kind"))
+
+
 def _features(sends: DataFrame, tables) -> DataFrame:
-    """Features of ``sends`` (``id_cart, id_customer, sent_at, with_voucher``)."""
-    carts = current_carts(tables.carts).select("id_cart", "date_add", "date_upd")
-    contents = cart_contents(
-        tables.cart_lines.join(sends.select("id_cart"), "id_cart", "left_semi"),
-        tables.products).select("id_cart", "n_products", "units", "value")
+    """Features of ``sends`` (``id_cart, id_customer, sent_at, with_voucher``), as known at the send."""
+    keys = sends.select("id_cart", "sent_at").distinct()
+    carts = _changes(keys, tables.carts)
+    contents = _contents(keys, tables.cart_lines, tables.products)
     people = tables.shop_customers.select(
         "id_customer", F.col("date_add").alias("registered"), "newsletter", "optin")
-    orders = valid_orders(tables.shop_orders).select(
-        "id_customer", F.col("date_add").alias("ordered_at"))
-    keys = sends.select("id_customer", "sent_at").distinct()
-    past_orders = (keys.join(orders, "id_customer")
-                   .filter(F.col("ordered_at") < F.col("sent_at"))
-                   .groupBy("id_customer", "sent_at").agg(F.count(F.lit(1)).alias("past_orders")))
-    log = reminded_log(tables.reminder_log).select(
-        "id_customer", F.col("date_add").alias("logged_at"))
-    past_reminders = (keys.join(log, "id_customer")
-                      .filter(F.col("logged_at") < F.col("sent_at"))
-                      .groupBy("id_customer", "sent_at")
-                      .agg(F.count(F.lit(1)).alias("past_reminders")))
+    history = _history(sends, valid_orders(tables.shop_orders), reminded_log(tables.reminder_log))
     hour = utc_hour("date_upd").cast("double") * F.lit(2 * 3.141592653589793 / 24)
-    df = (sends.join(carts, "id_cart", "left").join(contents, "id_cart", "left")
+    df = (sends.join(carts, ["id_cart", "sent_at"], "left")
+          .join(contents, ["id_cart", "sent_at"], "left")
           .join(people, "id_customer", "left")
-          .join(past_orders, ["id_customer", "sent_at"], "left")
-          .join(past_reminders, ["id_customer", "sent_at"], "left"))
+          .join(history, ["id_customer", "sent_at"], "left"))
     return df.select(
         "*",
         F.coalesce(F.col("n_products").cast("double"), F.lit(0.0)).alias("_n_products"),
