@@ -109,6 +109,16 @@ def test_near_duplicates(docs, empty):
     assert kept.columns == docs.columns and kept.count() == len(set(root.values()))
 
 
+def test_near_duplicates_in_groups_larger_than_a_block(spark, monkeypatch):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words[:50 + i % 10] + [f"end{i}"]) for i in range(40)] + ["something else entirely"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = sorted(map(tuple, near_duplicates.near_duplicates(docs).collect()))
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    assert sorted(map(tuple, near_duplicates.near_duplicates(docs).collect())) == whole
+    assert {row[2] for row in whole} == {0, 40}
+
+
 def test_repeated_passages(docs, empty):
     first, found = {}, by_id(repeats.remove_repeats(docs))
     for i, text in enumerate(made_up_texts()):

@@ -31,6 +31,8 @@ SIMILARITY = 85
 HALVES, ROWS = 8, 3
 #: Documents of a group that are compared at once.
 BLOCK = 256
+#: Parts in which the members of a group larger than a block meet its size.
+SPREAD = 256
 #: Shingles compared at once; bounds the working memory of a comparison.
 COLUMNS = 8192
 #: Most document ids that are broadcast to pick texts; more are joined by shuffling.
@@ -129,9 +131,13 @@ def similar_documents(docs: DataFrame, groups: DataFrame) -> DataFrame:
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     shingles = map_texts(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"),
                          "shingles binary", sets)
-    blocks = groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    large = (groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+             .filter("blocks > 1")
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(SPREAD)).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = (groups.join(blocks, "hub").withColumn("own", own)
+    placed = (groups.withColumn("part", part).join(large, ["hub", "part"], "left")
+              .withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("doc_id", "hub", F.least("own", "other").alias("i"),
                       F.greatest("own", "other").alias("j")))
