@@ -8,9 +8,10 @@ import pytest
 
 from oracle import assert_same, duck_connection
 from winback.operators import (
-    analytics, audience, carts, contents, events, messages, quality, report, vouchers,
+    analytics, audience, audit, budget, carts, contents, events, messages, quality, report,
+    suggestions, vouchers,
 )
-from winback.plans import jobs
+from winback.plans import erasure, jobs, uplift
 
 CASES = {
     "abandoned_carts": audience.ABANDONED_CARTS_SQL,
@@ -64,6 +65,11 @@ CASES = {
     "cart_state_from_events": events.CART_STATE_FROM_EVENTS_SQL,
     "late_cart_events": events.LATE_CART_EVENTS_SQL,
     "event_funnel_daily": events.EVENT_FUNNEL_DAILY_SQL,
+    "audit_past_sends": audit.AUDIT_PAST_SENDS_SQL,
+    "cart_suggestions": suggestions.CART_SUGGESTIONS_SQL,
+    "voucher_budget_forecast": budget.VOUCHER_BUDGET_FORECAST_SQL,
+    "reminder_uplift": uplift.REMINDER_UPLIFT_SQL,
+    "erase_customers": erasure.ERASE_CUSTOMERS_SQL,
 }
 
 

@@ -352,22 +352,25 @@ def drain_backlog(shop: ShopTables, store: CampaignStore, campaign: Campaign,
     return spark.createDataFrame(rounds, "round int, n_selected bigint, n_sent bigint")
 
 
-def replay_candidates(shop: ShopTables, start: dt.date, end: dt.date, run_hour: int,
-                      campaign: Campaign) -> DataFrame:
-    """Per replay day, every cart that passes all audience rules except suppression.
+def daily_candidates(shop: ShopTables, start: dt.date | None, end: dt.date, run_hour: int,
+                     campaign: Campaign, log: DataFrame) -> DataFrame:
+    """Per day up to ``end``, every cart that a run at ``run_hour`` could have picked.
+
+    Carts are seen as they stood at each run; ``log`` suppresses the carts that
+    it had followed up by then.  Without ``start`` the days begin with the first cart.
 
     Each cart version is expanded only to the few days on which it can be the
     latest visible version inside the lookback (at most ``lookback_days + 2``
     days), and the exact rules are then checked against that day's ``as_of``.
     Rows: ``run_date, id_customer, id_cart, date_upd, has_products``.
     """
-    start_ts = dt.datetime.combine(start, dt.time())
-    history = shop.reminder_log.filter(F.col("date_add") < as_of_lit(start_ts))
     versions = shop.carts.select("id_cart", "id_customer", "id_shop", "date_add",
                                  "date_upd").dropDuplicates(["id_cart", "date_upd"])
     later = Window.partitionBy("id_cart").orderBy("date_upd")
     versions = versions.withColumn("next_upd", F.lead("date_upd").over(later))
-    first_day = F.greatest(F.lit(start), utc_date("date_upd"))
+    first_day = utc_date("date_upd")
+    if start is not None:
+        first_day = F.greatest(F.lit(start), first_day)
     last_day = F.least(F.lit(end), F.date_add(utc_date("date_add"), campaign.lookback_days))
     days = (versions.filter(first_day <= last_day)  # a sequence would else run backwards
             .withColumn("run_date", F.explode(F.sequence(first_day, last_day))))
@@ -384,7 +387,8 @@ def replay_candidates(shop: ShopTables, start: dt.date, end: dt.date, run_hour:
                           & (F.col("id_customer") != F.lit(0)))
                   .join(first_order, "id_cart", "left")
                   .filter(F.col("first_order").isNull() | (F.col("first_order") > as_of))
-                  .join(audience.reminded_log(history).select("id_cart"), "id_cart", "left_anti")
+                  .join(audience.reminded_carts(log).select("id_cart", "first_sent"), "id_cart", "left")
+                  .filter(F.col("first_sent").isNull() | (F.col("first_sent") >= as_of))
                   .join(shop.shop_customers.select("id_customer"), "id_customer", "left_semi"))
     if campaign.id_shop is not None:
         candidates = candidates.join(
@@ -416,7 +420,9 @@ def replay_campaign_days(shop: ShopTables, start: dt.date, end: dt.date, run_hou
     spark = shop.spark
     campaign = campaign or Campaign()
     n_days = (end - start).days + 1
-    cands = replay_candidates(shop, start, end, run_hour, campaign)
+    history = shop.reminder_log.filter(
+        F.col("date_add") < as_of_lit(dt.datetime.combine(start, dt.time())))
+    cands = daily_candidates(shop, start, end, run_hour, campaign, history)
     newest = Window.partitionBy("id_customer", "run_date").orderBy(
         F.desc("date_upd"), F.desc("id_cart"))
     top = cands.withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") <= n_days)

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from winback.model import CAMPAIGN_CODE_PREFIX, Campaign
 from winback.operators import (
-    analytics, audience, carts, contents, events, messages, quality, report, vouchers,
+    analytics, audience, audit, budget, carts, contents, events, messages, quality, report,
+    suggestions, vouchers,
 )
 from winback.plans import campaign as campaign_plan
-from winback.plans import propensity
+from winback.plans import erasure, propensity, uplift
 from winback.sources import sinks
 from winback.sources import tables as tables_mod
 from winback.sources.tables import open_tables
@@ -531,3 +532,38 @@ def current_carts_table(spark: SparkSession, root: str, path: str | None = None)
 def recovery_propensity(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Score the current audience by its learned probability of a valid order after a reminder."""
     return propensity.recovery_propensity(open_tables(spark, root), _campaign(**settings))
+
+
+def audit_past_sends(spark: SparkSession, root: str) -> DataFrame:
+    """Past abandoned-cart messages that broke a selection rule when they were sent."""
+    t = open_tables(spark, root)
+    return audit.audit_past_sends(t.reminder_log, t.carts, t.shop_orders, t.shop_customers)
+
+
+def cart_suggestions(spark: SparkSession, root: str, k: int = 3, **settings) -> DataFrame:
+    """Products to suggest for each cart about to get a message."""
+    t = open_tables(spark, root)
+    return suggestions.cart_suggestions(_sendable(t, _campaign(**settings)), t.shop_orders,
+                                        t.cart_lines, t.products, k)
+
+
+def voucher_budget_forecast(spark: SparkSession, root: str, **settings) -> DataFrame:
+    """What the next run's vouchers will cost in discounts, per shop."""
+    t, chosen = open_tables(spark, root), _campaign(**settings)
+    return budget.voucher_budget_forecast(_sendable(t, chosen), t, chosen)
+
+
+def reminder_uplift(spark: SparkSession, root: str, run_hour: int = 3, window_days: int = 7,
+                    **settings) -> DataFrame:
+    """Order rates of carts reminded when they first qualified against carts left out, per day."""
+    return uplift.reminder_uplift(open_tables(spark, root), _campaign(**settings), run_hour, window_days)
+
+
+def erase_customers(spark: SparkSession, root: str, target: str | None = None,
+                    store_path: str | None = None) -> DataFrame:
+    """Write the tables anew without deleted customers, and count what changed in each.
+
+    With ``store_path``, the outbox of that campaign store is written anew too.
+    """
+    outbox = campaign_plan.CampaignStore(spark, store_path).read("outbox") if store_path else None
+    return erasure.erase_customers(spark, root, target or sinks.fresh_folder(spark, "erasure"), outbox)
