@@ -5,7 +5,7 @@ of ``HALVES`` short MinHash bands are computed; every pair of one band from
 each collection forms a table key, so 2 * 8 bands give 64 tables.  Documents
 that share a table key meet in the group of the smallest id seen with that key,
 where their full sets are compared.  Equal sets are folded into one before the
-search, and large groups are compared block by block.
+search, and large groups are compared in blocks, each with the group's first text.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winback.llm.components import components
@@ -31,7 +31,7 @@ SIMILARITY = 85
 HALVES, ROWS = 8, 3
 #: Documents of a group that are compared at once.
 BLOCK = 256
-#: Parts in which the members of a group larger than a block meet its size.
+#: Parts in which the members of a large group meet what is known of the group.
 SPREAD = 256
 #: Shingles compared at once; bounds the working memory of a comparison.
 COLUMNS = 8192
@@ -122,29 +122,62 @@ def compare_sets(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[joined], "b": ids[reached[joined]]})
 
 
-def similar_documents(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links between documents of the same group whose full shingle sets are similar."""
+def with_group(members: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """``members`` with the columns of their group; a large group's members meet them in parts."""
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(SPREAD)).cast("int")
+    parts = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return members.withColumn("part", part).join(parts, ["hub", "part"], how).drop("part")
+
+
+def block_of(count: str) -> Column:
+    """The block, from 0 to ``count`` - 1, that a document belongs to."""
+    return F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+
+
+def every_block(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
+def compare_blocks(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Links between documents that ``placed`` (doc_id, hub, i, j) puts into the same block."""
     def sets(texts: list[str]) -> dict:
         return {"shingles": [s.tobytes() for s in shingle_sets(texts)]}
 
-    ids = groups.select("doc_id").distinct()
+    ids = materialize(placed.select("doc_id").distinct())
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     shingles = map_texts(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"),
                          "shingles binary", sets)
-    large = (groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-             .filter("blocks > 1")
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
-    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(SPREAD)).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = (groups.withColumn("part", part).join(large, ["hub", "part"], "left")
-              .withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("doc_id", "hub", F.least("own", "other").alias("i"),
-                      F.greatest("own", "other").alias("j")))
     return (placed.join(shingles, "doc_id").groupBy("hub", "i", "j")
             .applyInPandas(compare_sets, "a long, b long"))
 
 
+def similar_documents(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links that connect the documents of each group whose full shingle sets are similar.
+
+    Each block of a group is compared together with the group's first document.
+    Documents that this connects to the first one need no comparison with each
+    other; only the rest are compared with all other blocks.
+    """
+    blocks = (groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+              .filter("blocks > 1"))
+    members = materialize(with_group(groups, blocks, "left")
+                          .select("doc_id", "hub", F.coalesce("blocks", F.lit(1)).alias("blocks")))
+    own = F.when(F.col("doc_id") == F.col("hub"), every_block("blocks")).otherwise(F.array(block_of("blocks")))
+    links = materialize(compare_blocks(
+        docs, members.select("doc_id", "hub", F.explode(own).alias("i"), F.lit(0).alias("j"))))
+    rest = materialize(members.filter("blocks > 1 and doc_id != hub")
+                       .join(links.toDF("doc_id", "hub"), ["doc_id", "hub"], "left_anti"))
+    if rest.isEmpty():
+        return links
+    rest_blocks = rest.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("rest_blocks"))
+    placed = (with_group(rest, rest_blocks)
+              .select("doc_id", "hub", block_of("rest_blocks").alias("i"), F.explode(every_block("blocks")).alias("j"))
+              .unionByName(with_group(members, rest_blocks).select(
+                  "doc_id", "hub", F.explode(every_block("rest_blocks")).alias("i"), block_of("blocks").alias("j")))
+              .distinct())
+    return links.unionByName(compare_blocks(docs, placed))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near-duplicates of each document: one row per ``doc_id``.
 
