@@ -145,6 +145,30 @@ def test_licenses(spark, empty):
     assert licenses.license_scan(empty).count() == 0
 
 
+def test_notices_of_related_licenses_are_told_apart(spark):
+    cc, free = "licensed under a Creative Commons Attribution{} 4.0 International License", (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {}")
+    texts = {
+        cc.format(""): "cc-by", cc.format("-NonCommercial"): "cc-by-nc", cc.format("-ShareAlike"): "cc-by-sa",
+        cc.format("-NoDerivatives"): "cc-by-nd", cc.format("-NonCommercial-ShareAlike"): "cc-by-nc-sa",
+        cc.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd",
+        "licensed under the GNU General Public License version 3": "gpl-3",
+        "licensed under the GNU General Public License, version 2, or later": "gpl-2",
+        "licensed under the GNU General Public License. See version 3 of it": "gpl",
+        "licensed under the GNU Lesser General Public License version 3": "lgpl-3",
+        "licensed under the GNU Lesser General Public License version 2.1": "lgpl-2.1",
+        "licensed under the GNU Affero General Public License version 3": "agpl-3",
+        free.format("GNU General Public License"): "gpl", free.format("GNU Lesser General Public License"): "lgpl",
+        free.format("Artistic License"): None,
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(licenses.license_scan(rows))
+    assert [found[i]["labels"] for i in range(len(texts))] == [[v] if v else [] for v in texts.values()]
+    both = " and ".join(t for t, v in texts.items() if v in ("gpl-2", "lgpl-3", "cc-by-sa"))
+    found = licenses.license_scan(spark.createDataFrame([(1, both)], "doc_id long, text string")).first()
+    assert found["labels"] == ["cc-by-sa", "gpl-2", "lgpl-3"]
+
+
 def test_weak_credentials_need_their_counterpart(spark):
     # Made-up credentials.
     key, user = "wJa1" * 10, "ASIA" + "Q7" * 8

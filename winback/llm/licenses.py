@@ -5,12 +5,14 @@ license templates.  A match votes for the diagonal (document position minus
 template position) on which the template would lie.  A diagonal that holds all
 runs of a phrase is a place of that phrase.  For longer notices, neighbouring
 diagonals are merged, so inserted or missing words do not break a match, and
-the merged span must cover most of the template.
+the merged span must cover most of the template.  Notices of related licenses
+share most of their words, so the label comes from the name that stands in the
+span; a span that names no license of its template's family does not count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from winback.llm.words import shingle, word_positions, words
@@ -29,18 +31,54 @@ PHRASES = (
     ("cc-by-nc", "cc by nc"),
 )
 
-#: Opening sentences of license notices, with their labels.
+FREE_SOFTWARE = "this program is free software you can redistribute it and or modify it under the terms of the "
+
+#: Opening sentences of license notices, with the family of licenses that use them.
 NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this "
             "software and associated documentation files"),
-    ("apache-2", "licensed under the apache license version 2 0 you may not use this file except "
-                 "in compliance with the license"),
+    ("apache", "licensed under the apache license version 2 0 you may not use this file except "
+               "in compliance with the license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are "
             "permitted provided that the following conditions are met"),
-    ("gpl-3", "licensed under the gnu general public license version 3"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the "
-            "terms of the gnu general public license"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
+    *(("gnu", f"licensed under the gnu {name} version {version}") for name, version in (
+        ("general public license", "3"), ("general public license", "2"),
+        ("lesser general public license", "3"), ("lesser general public license", "2 1"),
+        ("affero general public license", "3"))),
+    *(("gnu", f"{FREE_SOFTWARE}gnu {name}general public license") for name in ("", "lesser ", "affero ")),
+    *(("cc", f"licensed under a creative commons attribution {terms}4 0 international license") for terms in (
+        "", "noncommercial ", "sharealike ", "noderivatives ", "noncommercial sharealike ",
+        "noncommercial noderivatives ")),
+)
+
+GNU = "general public licen[cs]e"
+VERSION = "(version |v)"
+NC, SA, ND = " non ?commercial", " share ?alike", " no ?deriv"
+#: Where the name of a license begins in a notice.
+NAME = f"((affero |lesser |library )?{GNU}|attribution|apache licen[cs]e|copy of).*"
+#: Labels of each family with the words with which the name begins; the first that fits counts.
+NAMES = (
+    ("mit", "ofl", "copy of the font software"),
+    ("mit", "mit", ""),
+    ("bsd", "bsd", ""),
+    ("apache", "apache-1.1", rf"apache licen[cs]e {VERSION}?1 1\b"),
+    ("apache", "apache-1", rf"apache licen[cs]e {VERSION}?1\b"),
+    ("apache", "apache-2", "apache licen[cs]e"),
+    ("gnu", "agpl-3", rf"affero {GNU} {VERSION}3\b"),
+    ("gnu", "agpl", f"affero {GNU}"),
+    ("gnu", "lgpl-3", rf"lesser {GNU} {VERSION}3\b"),
+    ("gnu", "lgpl-2.1", rf"lesser {GNU} {VERSION}2 1\b"),
+    ("gnu", "lgpl-2", rf"(lesser|library) {GNU} {VERSION}2\b"),
+    ("gnu", "lgpl", f"(lesser|library) {GNU}"),
+    ("gnu", "gpl-3", rf"{GNU} {VERSION}3\b"),
+    ("gnu", "gpl-2", rf"{GNU} {VERSION}2\b"),
+    ("gnu", "gpl", GNU),
+    ("cc", "cc-by-nc-sa", f"attribution{NC}{SA}"),
+    ("cc", "cc-by-nc-nd", f"attribution{NC}{ND}"),
+    ("cc", "cc-by-nc", f"attribution{NC}"),
+    ("cc", "cc-by-sa", f"attribution{SA}"),
+    ("cc", "cc-by-nd", f"attribution{ND}"),
+    ("cc", "cc-by", "attribution"),
 )
 
 
@@ -55,6 +93,12 @@ def template_grams(spark: SparkSession) -> DataFrame:
                     "at", F.slice("w", F.col("at") + 1, GRAM).alias("gram")))
 
 
+def named_license(family: Column, text: Column) -> Column:
+    """Label of the license of ``family`` that ``text`` names; null if it names none."""
+    found = F.regexp_extract(text, NAME, 0)
+    return F.coalesce(*(F.when((family == kin) & found.rlike(f"^{name}"), F.lit(label)) for kin, label, name in NAMES))
+
+
 def license_votes(docs: DataFrame) -> DataFrame:
     """Votes per document, template and diagonal; one row without template for each document."""
     every_doc = docs.sparkSession.createDataFrame([(0, [])], "key long, gram array<string>")
@@ -68,7 +112,9 @@ def license_votes(docs: DataFrame) -> DataFrame:
             .groupBy("doc_id", "template", (F.col("position") - F.col("at")).alias("diagonal"))
             .agg(F.max("n_words").alias("n_words"), F.first("label").alias("label"),
                  F.first("phrase").alias("phrase"), F.first("grams").alias("grams"),
-                 F.collect_set("at").alias("at")))
+                 F.collect_set("at").alias("at"),
+                 F.min(F.struct("position", F.slice("tokens", F.col("position") + 1, 2 * (F.col("grams") + GRAM))
+                                .alias("words"))).alias("start")))
 
 
 def license_scan(docs: DataFrame) -> DataFrame:
@@ -87,12 +133,14 @@ def license_scan(docs: DataFrame) -> DataFrame:
               .withColumn("span", F.sum("apart").over(order))
               .groupBy("doc_id", "template", "span")
               .agg(F.max("n_words").alias("n_words"), F.first("label").alias("label"),
-                   F.first("phrase").alias("phrase"),
+                   F.first("phrase").alias("phrase"), F.array_join(F.min("start")["words"], " ").alias("text"),
                    F.collect_list(F.when(F.size("at") == F.col("grams"), F.col("diagonal"))).alias("whole"),
                    (F.size(F.array_distinct(F.flatten(F.collect_list("at"))))
-                    / F.first("grams")).alias("coverage")))
+                    / F.first("grams")).alias("coverage"))
+              .withColumn("label", F.when(F.col("phrase"), F.col("label"))
+                          .otherwise(named_license(F.col("label"), F.col("text")))))
     named = F.col("phrase") & (F.size("whole") > 0)
-    noticed = ~F.col("phrase") & (F.col("coverage") >= COVERAGE)
+    noticed = ~F.col("phrase") & (F.col("coverage") >= COVERAGE) & F.col("label").isNotNull()
     sorted_set = lambda c: F.array_sort(F.collect_set(c))
     return (merged.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
