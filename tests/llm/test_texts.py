@@ -182,6 +182,23 @@ def test_weak_credentials_need_their_counterpart(spark):
     assert by_id(credentials.scan_secrets(rows))[2]["spans"] == ""
 
 
+def test_keys_of_any_length_are_linked():
+    # Made-up credentials.
+    rng = random.Random(9)
+    key = lambda n, more="": "aB3" + "".join(rng.choices(string.ascii_letters + string.digits + more, k=n - 3))
+    storage, maps, short = key(86, "+/") + "==", "AIza" + key(35, "_-"), key(20)
+    host, client = "https://shop.made.up", "0a1b2c3d-1111-2222-3333-444455556666"
+    for text, secret in ((f"BlobEndpoint={host}/;AccountKey={storage}", storage), (f"{host} uses {maps}.", maps),
+                         (f"{host}/js?key={maps}&v=1", maps), (f"AccountName=madeup;AccountKey={storage};", storage),
+                         (f"client {client} with {short}", short)):
+        assert secret in [text[a:b] for kind, a, b in credentials.find_secrets(text)[1] if kind == "secret"]
+        assert credentials.find_secrets(text.replace(secret, "it"))[1] == []
+        assert credentials.find_secrets(secret)[1] == []
+    for clean in (f"{host}/d/{maps}/edit", f"{host} has src/main/java/Cart2Order and AbstractCart2OrderFactory",
+                  f"client_id={short}", f"{host} integrity='sha384-{key(64)}'"):
+        assert credentials.find_secrets(clean)[1] == []
+
+
 def test_words_that_reveal_a_person(spark, empty):
     # Made-up people and addresses.
     texts = [f"{w} from {w} wrote to zorblatt at z@made.up about {w}" for w in ("tea", "rain", "snow", "wind")]

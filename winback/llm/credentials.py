@@ -34,6 +34,17 @@ KINDS = ("assign", "access", "hex")
 
 WEAK_ID = re.compile(r"(?<![A-Za-z0-9])(?:ASIA|AIDA|AROA)[A-Z0-9]{12,}(?![A-Za-z0-9])")
 WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
+#: Keys of any other length; embedded files and checksums look alike.
+WEAK_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?<!base64,)(?!sha(?:256|384|512)-)"
+                      r"[A-Za-z0-9+/_-]{20,}+={0,2}+(?![A-Za-z0-9+/_=-])")
+#: Words in names and file paths; random keys hold few.
+NAME_PART = re.compile(r"[A-Z]?[a-z]{4,}[/_-]?|(?<![A-Za-z0-9])[A-Za-z][a-z]+[/_-]")
+UUID = re.compile(r"(?<![A-Za-z0-9-])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![A-Za-z0-9-])")
+OWNERS = ("account", "client", "tenant", "user", "project", "subscription", "application")
+NAMED_ID = re.compile(rf"""(?:{"|".join(OWNERS)})[\x20_-]?(?:id|name)["']?\x20*[:=]\x20*["']?"""
+                      r"([A-Za-z0-9][A-Za-z0-9._@-]{2,})", re.ASCII | re.IGNORECASE)
+#: An address up to its query: what stands in its path names a page.
+ADDRESS = re.compile(r"""https?://[^\s"'<>?#;,]+""")
 ENDPOINT = re.compile(r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?")
 
 
@@ -63,17 +74,44 @@ def near(spans: list[Span], others: list[Span], scope: int) -> np.ndarray:
     return np.searchsorted(first, ends, "right") > np.searchsorted(last, starts, "left")
 
 
+def apart(spans: list[Span], others: list[Span]) -> list[Span]:
+    """Those of ``spans`` that overlap none of ``others``."""
+    return [s for s, overlaps in zip(spans, near(spans, others, -1)) if not overlaps]
+
+
+def mixed(key: str) -> bool:
+    """Whether ``key`` has digits, upper and lower case, as random keys do."""
+    return all(re.search(kind, key) for kind in ("[0-9]", "[A-Z]", "[a-z]"))
+
+
+def like_a_name(key: str) -> bool:
+    """Whether words make up most of ``key``, as in names and file paths."""
+    return sum(len(m[0]) for m in NAME_PART.finditer(key)) > 0.6 * len(key)
+
+
+def weak_ids(text: str) -> list[Span]:
+    """Ids of accounts, clients and the like, by their form or by the name before them."""
+    found = [("identifier", *m.span()) for m in WEAK_ID.finditer(text)]
+    if text.count("-") >= 4:
+        found += [("identifier", *m.span()) for m in UUID.finditer(text)]
+    lower = text.lower()
+    if any(owner in lower for owner in OWNERS):
+        found += apart([("identifier", *m.span(1)) for m in NAMED_ID.finditer(text)], found)
+    return found
+
+
 def linked_secrets(text: str, certain: list[Span], scope: int = SCOPE) -> list[Span]:
     """Weak candidates whose complementary parts stand within ``scope``."""
-    ids = [("identifier", *m.span()) for m in WEAK_ID.finditer(text)]
+    ids = weak_ids(text)
     known = [s for s in certain if s[0] == "access"]
     endpoints = [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)] if "://" in text else []
     if not ids and not known and not endpoints:
         return []
-    taken = [(s[1], s[2]) for s in certain]
-    keys = [("secret", *m.span()) for m in WEAK_SECRET.finditer(text)
-            if re.search("[0-9]", m[0]) and re.search("[A-Z]", m[0]) and re.search("[a-z]", m[0])
-            and not any(m.start() < end and start < m.end() for start, end in taken)]
+    keys = apart([("secret", *m.span()) for m in WEAK_SECRET.finditer(text) if mixed(m[0])], certain)
+    ids = apart(ids, certain + keys)
+    paths = [("address", *m.span()) for m in ADDRESS.finditer(text)] if endpoints else []
+    keys += apart([("secret", *m.span()) for m in WEAK_KEY.finditer(text) if mixed(m[0]) and not like_a_name(m[0])],
+                  certain + keys + ids + paths)
     secrets = keys + [s for s in certain if s[0] != "access"]
     ids_near, keys_near = near(ids, secrets, scope), near(keys, ids + known + endpoints, scope)
     ends_near = near(endpoints, ids + known, scope) & near(endpoints, secrets, scope)
