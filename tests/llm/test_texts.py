@@ -212,6 +212,18 @@ def test_words_that_reveal_a_person(spark, empty):
     assert personal_data.personal_data(empty).count() == 0
 
 
+def test_revealing_words_are_marked_wherever_they_stand(spark):
+    # Made-up people and addresses.
+    fill = "people wrote about the weather and went home from work at nine "
+    texts = [f"{w} zorblatt {w} and {w} 王芳 {w}. {fill * 2} {w} z@made.up {w}. {fill * 2} {w} Zorblatt"
+             for w in ("tea", "rain", "snow", "wind")]
+    texts += [f"{fill} {w}" for w in ("tea", "rain", "snow", "wind")] * 9
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = [r["text"] for r in personal_data.sanitise(rows).orderBy("doc_id").collect()]
+    assert not any(name in text for text in cleaned for name in ("zorblatt", "Zorblatt", "王芳", "z@made.up"))
+    assert cleaned[4:] == texts[4:] and all("weather" in text for text in cleaned)
+
+
 def test_classifiers_on_held_out_texts(spark, data_dir, empty):
     root = os.path.join(data_dir, "sf0.01")
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
