@@ -24,3 +24,14 @@ def test_neighbours_match_brute_force(spark):
         assert found[q] == want.tolist()
     assert set(found) == set(range(0, 340, 10))
     assert nearest.search(vectors.limit(0), vectors).count() == 0
+
+
+def test_recall_where_only_some_cells_are_visited(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LEAST", 1)
+    x = np.random.default_rng(3).normal(size=(1500, 16)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = {(r["query_id"], r["vec_id"]) for r in nearest.search(vectors, vectors.filter("vec_id % 15 = 0")).collect()}
+    score = x[::15] @ x.T
+    score[np.arange(100), np.arange(0, 1500, 15)] = -np.inf
+    best = {(15 * q, int(v)) for q, row in enumerate(score) for v in np.argsort(-row)[:nearest.NEIGHBOURS]}
+    assert 0.9 * len(best) <= len(best & found) < len(best)
