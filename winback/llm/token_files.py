@@ -25,6 +25,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -40,17 +41,23 @@ from winback.sources.tables import table_path
 TOKENIZER = "byte_bpe_50k.json"
 #: Bytes of text that go to one shard on average.
 SHARD_BYTES = 32_000_000
-#: Chunks of text whose ids a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Chunks of text whose ids a Python worker remembers before it starts afresh.
+REMEMBERED = 600_000
 
 SLOT = np.dtype([("fingerprint", "<u4"), ("start", "<u8"), ("count", "<u8")])
-FOOTER = np.dtype([(name, "<u8") for name in ("width", "ids", "documents", "words", "levels")])
+FOOTER = np.dtype([(name, "<i8") for name in ("width", "ids", "documents", "words", "levels", "first_id", "last_id")])
 #: Bytes behind the footer: padding and the end id that closes every record of the file.
 TAIL = 4
 
 #: A space that white space surrounds: the one place where a chunk may not begin.
 SURROUNDED = re.compile(r"\s (?:\s|$)")
 CHUNK_START = re.compile(r"(?<=\S)(?= )|(?= \S)")
+#: A word of Latin letters with the space before it, if no other letter can follow.
+FIRST_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[\x00-\x7F]|\Z)")
+#: How byte-level vocabularies write bytes: printable ones as they are, the others as letters from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
+SPACE = chr(BYTE_LETTERS[0x20])
 
 
 def chunks(text: str) -> list[str]:
@@ -70,30 +77,54 @@ class ChunkEncoder:
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
         self.kind = "H" if id_bytes(tokenizer) == 2 else "I"
         splits = json.loads(tokenizer).get("pre_tokenizer") or {}
-        by_piece = splits.get("type") == "ByteLevel" and splits["use_regex"] and not splits["add_prefix_space"]
-        self.split = chunks if by_piece else lambda text: [text]
+        self.by_piece = splits.get("type") == "ByteLevel" and splits["use_regex"] and not splits["add_prefix_space"]
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        if not self.by_piece:
+            return [self._whole(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        split = list(map(self.split, texts))
+        split = list(map(chunks, texts))
         parts = list(chain.from_iterable(split))
         found = list(map(self.known.get, parts))
         missing = [i for i, ids in enumerate(found) if ids is None]
-        new = list({parts[i] for i in missing})
-        for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = array(self.kind, encoding.ids).tobytes()
+        self._learn({parts[i] for i in missing})
         for i in missing:
             found[i] = self.known[parts[i]]
         ids = iter(found)
         return [b"".join(islice(ids, len(own))) for own in split]
 
+    def _whole(self, text: str) -> bytes:
+        return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode the chunks ``new``; their first words, pieces of their own, go straight to the tokenizer's merges."""
+        known = self.known
+        first = {chunk: word.end() if (word := FIRST_WORD.match(chunk)) else 0 for chunk in new}
+        words = list({chunk[:end] for chunk, end in first.items() if end}.difference(known))
+        for word in words:
+            letters = word.replace(" ", SPACE) if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            known[word] = array(self.kind, [token.id for token in self.merges.tokenize(letters)]).tobytes()
+        for chunk, end in first.items():
+            if chunk not in known:
+                rest = chunk[end:]
+                if rest not in known:
+                    known[rest] = self._whole(rest)
+                if end:
+                    known[chunk] = known[chunk[:end]] + known[rest]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str) -> ChunkEncoder:
+    """One encoder for each Python worker, which keeps the chunks of its earlier tasks."""
+    return ChunkEncoder(tokenizer)
+
 
 def id_bytes(tokenizer: str) -> int:
     """Bytes that one id of a tokenizer file takes."""
@@ -158,7 +189,7 @@ def shard_trailer(keys: list[int], counts: list[int], width: int) -> bytes:
     at = index.numbers(key)
     slots["fingerprint"][at], slots["start"][at], slots["count"][at] = (
         fingerprints(key), np.cumsum(count) - count, count)
-    footer = np.array([(width, count.sum(), len(key), len(index.bits), len(index.levels))], FOOTER)
+    footer = np.array([(width, count.sum(), len(key), len(index.bits), len(index.levels), key[0], key[-1])], FOOTER)
     return b"".join([*(part.tobytes() for part in (key, slots, index.bits, index.levels, footer)),
                      bytes(TAIL - width)])
 
@@ -167,8 +198,7 @@ class TokenShard:
     """One shard file, given as bytes or as a memory map."""
 
     def __init__(self, raw):
-        end = len(raw) - TAIL - FOOTER.itemsize
-        footer = dict(zip(FOOTER.names, np.frombuffer(raw, FOOTER, 1, end)[0].tolist()))
+        footer = np.frombuffer(raw, FOOTER, 1, len(raw) - TAIL - FOOTER.itemsize)[0]
         self.ids = np.frombuffer(raw, f"<u{footer['width']}", footer["ids"])
         parts, at = [], self.ids.nbytes
         for kind, count in (("<i8", footer["documents"]), (SLOT, footer["documents"]),
@@ -209,7 +239,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     end = end_id.to_bytes(width, "little")
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = ChunkEncoder(tokenizer.value)
+        coder = shared_encoder(tokenizer.value)
         keys: list[int] = []
         counts: list[int] = []
         for part in (part for frame in frames for part in portions(frame)):
@@ -242,12 +272,13 @@ def _shard_table(spark: SparkSession, folder: str) -> DataFrame:
     """(shard, first_id, last_id, n_tokens, start); start is the number of ids in all shards before."""
     def describe(frames):
         for frame in frames:
-            shards = [TokenShard(raw) for raw in frame["content"]]
-            yield pd.DataFrame({"shard": frame["shard"], "first_id": [s.keys[0] for s in shards],
-                                "last_id": [s.keys[-1] for s in shards],
-                                "n_tokens": [len(s.ids) for s in shards]})
+            footers = np.frombuffer(b"".join(frame["footer"]), FOOTER)
+            yield pd.DataFrame({"shard": frame["shard"], "first_id": footers["first_id"],
+                                "last_id": footers["last_id"], "n_tokens": footers["ids"]})
 
-    sizes = _files(spark, folder).mapInPandas(describe, "shard long, first_id long, last_id long, n_tokens long")
+    size = FOOTER.itemsize
+    sizes = (_files(spark, folder).select("shard", F.expr(f"substring(content, -{TAIL + size}, {size})").alias("footer"))
+             .mapInPandas(describe, "shard long, first_id long, last_id long, n_tokens long"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row a shard
     return sizes.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
