@@ -41,7 +41,7 @@ from winback.sources.tables import table_path
 TOKENIZER = "byte_bpe_50k.json"
 #: Bytes of text that go to one shard on average.
 SHARD_BYTES = 32_000_000
-#: Chunks of text whose ids a Python worker remembers before it starts afresh.
+#: Chunks of text whose ids a Python worker remembers before it forgets the longer half.
 REMEMBERED = 600_000
 
 SLOT = np.dtype([("fingerprint", "<u4"), ("start", "<u8"), ("count", "<u8")])
@@ -88,8 +88,8 @@ class ChunkEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece:
             return [self._whole(text) for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if len(self.known) > REMEMBERED:  # short chunks recur most
+            self.known = {c: self.known[c] for c in sorted(self.known, key=len)[:REMEMBERED // 2]}
         split = list(map(chunks, texts))
         parts = list(chain.from_iterable(split))
         found = list(map(self.known.get, parts))
@@ -109,7 +109,8 @@ class ChunkEncoder:
         first = {chunk: word.end() if (word := FIRST_WORD.match(chunk)) else 0 for chunk in new}
         words = list({chunk[:end] for chunk, end in first.items() if end}.difference(known))
         for word in words:
-            letters = word.replace(" ", SPACE) if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            letters = (word.replace(" ", SPACE) if word.isascii()
+                       else word.encode().decode("latin-1").translate(BYTE_LETTERS))
             known[word] = array(self.kind, [token.id for token in self.merges.tokenize(letters)]).tobytes()
         for chunk, end in first.items():
             if chunk not in known:
@@ -277,7 +278,8 @@ def _shard_table(spark: SparkSession, folder: str) -> DataFrame:
                                 "last_id": footers["last_id"], "n_tokens": footers["ids"]})
 
     size = FOOTER.itemsize
-    sizes = (_files(spark, folder).select("shard", F.expr(f"substring(content, -{TAIL + size}, {size})").alias("footer"))
+    footer = F.expr(f"substring(content, -{TAIL + size}, {size})")
+    sizes = (_files(spark, folder).select("shard", footer.alias("footer"))
              .mapInPandas(describe, "shard long, first_id long, last_id long, n_tokens long"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row a shard
     return sizes.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
