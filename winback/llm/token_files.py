@@ -43,6 +43,8 @@ TOKENIZER = "byte_bpe_50k.json"
 SHARD_BYTES = 32_000_000
 #: Chunks of text whose ids a Python worker remembers before it forgets the longer half.
 REMEMBERED = 600_000
+#: Characters encoded at once; their chunks should fit into a core's cache.
+PORTION = 200_000
 
 SLOT = np.dtype([("fingerprint", "<u4"), ("start", "<u8"), ("count", "<u8")])
 FOOTER = np.dtype([(name, "<i8") for name in ("width", "ids", "documents", "words", "levels", "first_id", "last_id")])
@@ -243,7 +245,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         coder = shared_encoder(tokenizer.value)
         keys: list[int] = []
         counts: list[int] = []
-        for part in (part for frame in frames for part in portions(frame)):
+        for part in (part for frame in frames for part in portions(frame, PORTION)):
             part = part[~part["doc_id"].duplicated() & ~part["doc_id"].isin(keys[-1:])]
             encoded = coder.encode(part["text"].tolist())
             keys += part["doc_id"].tolist()
