@@ -8,8 +8,8 @@ import pytest
 
 from oracle import assert_same, duck_connection
 from winback.operators import (
-    analytics, audience, audit, budget, carts, contents, events, messages, quality, report,
-    suggestions, vouchers,
+    analytics, audience, audit, budget, carts, contents, events, identities, messages, quality,
+    reconciliation, report, suggestions, survival, vouchers,
 )
 from winback.plans import erasure, jobs, uplift
 
@@ -70,6 +70,9 @@ CASES = {
     "voucher_budget_forecast": budget.VOUCHER_BUDGET_FORECAST_SQL,
     "reminder_uplift": uplift.REMINDER_UPLIFT_SQL,
     "erase_customers": erasure.ERASE_CUSTOMERS_SQL,
+    "time_to_order_survival": survival.TIME_TO_ORDER_SURVIVAL_SQL,
+    "customer_identities": identities.CUSTOMER_IDENTITIES_SQL,
+    "feed_reconciliation": reconciliation.FEED_RECONCILIATION_SQL,
 }
 
 

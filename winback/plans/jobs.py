@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from winback.model import CAMPAIGN_CODE_PREFIX, Campaign
 from winback.operators import (
-    analytics, audience, audit, budget, carts, contents, events, messages, quality, report,
-    suggestions, vouchers,
+    analytics, audience, audit, budget, carts, contents, events, identities, messages, quality,
+    reconciliation, report, suggestions, survival, vouchers,
 )
 from winback.plans import campaign as campaign_plan
 from winback.plans import erasure, propensity, uplift
@@ -336,6 +336,18 @@ def customer_winback_summary(spark: SparkSession, root: str) -> DataFrame:
                                               t.shop_customers)
 
 
+def time_to_order_survival(spark: SparkSession, root: str, as_of: str = Campaign.as_of) -> DataFrame:
+    """How long carts left alone take to be ordered, counting those still open."""
+    t = open_tables(spark, root)
+    return survival.time_to_order_survival(t.carts, t.shop_orders, t.reminder_log, as_of)
+
+
+def customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind each customer account, by shared addresses and carts."""
+    t = open_tables(spark, root)
+    return identities.customer_identities(t.shop_customers, t.carts, t.shop_orders, t.cart_events)
+
+
 def reminder_fatigue(spark: SparkSession, root: str, as_of: str = Campaign.as_of,
                      days: int = 30, min_sends: int = 3) -> DataFrame:
     """Customers who received many abandoned-cart messages recently."""
@@ -437,6 +449,12 @@ def cart_state_from_events(spark: SparkSession, root: str) -> DataFrame:
     return events.cart_state_from_events(open_tables(spark, root).cart_events)
 
 
+def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Carts on which the activity feed and the shop extract disagree."""
+    t = open_tables(spark, root)
+    return reconciliation.feed_reconciliation(t.cart_events, t.carts, t.shop_orders)
+
+
 def late_cart_events(spark: SparkSession, root: str, delay_hours: float = 1.0) -> DataFrame:
     """Events that arrived later than ``delay_hours`` behind the newest time seen."""
     return events.late_cart_events(open_tables(spark, root).cart_events,
