@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 from shop import frame, ts
 from winback.model import SCHEMAS
 from winback.operators import events as batch_events
 from winback.sources import sinks
-from winback.streaming import feed, idle, sends
+from winback.streaming import feed, idle, jobs, sends
 from winback.streaming.sources import read_stream, run_available
 
 
@@ -111,7 +112,6 @@ def _send(i, at, rule=0, kind=1):
 
 
 def test_conversion_upsert_is_idempotent(spark, scratch):
-    from decimal import Decimal
     log = [[_send(5, "2024-11-01 03:00:00", kind=3)],
            [_send(1, "2024-11-01 03:00:00", 11), _send(2, "2024-11-01 03:00:01")],
            [_send(3, "2024-11-02 03:00:00", 13), _send(4, "2024-11-02 03:00:00", 0, kind=2)]]
@@ -122,13 +122,16 @@ def test_conversion_upsert_is_idempotent(spark, scratch):
                                                 id_cart_rule=11, value=Decimal("1"))])
     stream = _stage(spark, f"{scratch}/log", log, table="reminder_log")
     table = f"{scratch}/report"
-    run_available(sends.upsert_conversion(stream, table, uses, orders), f"{scratch}/ck")
+    run_available(sends.upsert_conversion(stream, table), f"{scratch}/ck")
     want = [(dt.date(2024, 11, 1), 1, 2, 1, Decimal("50.00")),
             (dt.date(2024, 11, 2), 1, 1, 0, Decimal("0.00"))]
-    got = sorted(tuple(r) for r in sends.read_conversion(spark, table).collect())
+    got = sorted(tuple(r) for r in sends.read_conversion(spark, table, uses, orders).collect())
     assert got == want
-    sends.apply_conversion_batch(frame(spark, "reminder_log", log[2]), 2, table, uses, orders)
-    assert sorted(tuple(r) for r in sends.read_conversion(spark, table).collect()) == want
+    sends.apply_conversion_batch(frame(spark, "reminder_log", log[2]), 2, table)
+    assert sorted(tuple(r) for r in sends.read_conversion(spark, table, uses, orders).collect()) == want
+    later = frame(spark, "order_vouchers", [dict(id_order_cart_rule=2, id_order=1, id_cart_rule=13, value=Decimal("1"))])
+    got = sorted(tuple(r) for r in sends.read_conversion(spark, table, uses.union(later), orders).collect())
+    assert [r[3] for r in got] == [1, 1]  # a use after the send was processed counts
 
 
 def test_daily_sent_windows_close_in_append_mode(spark, scratch):
@@ -146,3 +149,68 @@ def test_daily_sent_windows_close_in_append_mode(spark, scratch):
 
 def test_schemas_cover_stream_tables():
     assert "ts" in SCHEMAS["cart_events"].fieldNames()
+
+
+def _start_twice(start, folder, first, later, table):
+    """Run ``start`` on the rows ``first``, then again, from its checkpoint, on ``later`` as well."""
+    _stage_rows(folder, first, table)
+    start()
+    _stage_rows(folder, later, table)
+    start()
+
+
+def _stage_rows(folder, df, table):
+    df.select(*SCHEMAS[table].fieldNames()).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_late_copies_never_pass(spark, scratch):
+    first = frame(spark, "cart_events", [_event(1, "2024-11-01 10:00:00", 1), _event(2, "2024-11-01 11:00:00", 1)])
+    copies = frame(spark, "cart_events", [_event(1, "2024-11-01 10:00:00", 1), _event(3, "2024-11-30 10:00:00", 1)])
+    events = f"{scratch}/events"
+    _start_twice(lambda: jobs.start_dedupe_events(spark, events, f"{scratch}/out", f"{scratch}/ck"),
+                 events, first, copies, "cart_events")
+    assert sorted(r.event_id for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2, 3]
+    jobs.start_cart_state(spark, events, f"{scratch}/state", f"{scratch}/ck2")
+    assert [r.n_events for r in feed.read_cart_state(spark, f"{scratch}/state").collect()] == [3]
+
+
+def test_reminders_pass_once_and_follow_the_current_log(spark, scratch):
+    idle_row = "id_cart long, id_customer long, created_at timestamp, last_touch timestamp, fire_at timestamp"
+    fired = lambda *rows: spark.createDataFrame([(i, i, ts(at), ts(at), ts(at)) for i, at in rows], idle_row)
+    idle_sink, shop = f"{scratch}/idle", f"{scratch}/shop"
+    start = lambda: jobs.start_remind_once(spark, idle_sink, shop, f"{scratch}/out", f"{scratch}/ck")
+    frame(spark, "reminder_log", [_send(9, "2024-10-01 03:00:00")]).write.parquet(f"{shop}/reminder_log.parquet")
+    fired((1, "2024-11-01 10:00:00"), (9, "2024-11-01 10:00:00")).write.parquet(idle_sink)
+    start()
+    frame(spark, "reminder_log", [_send(2, "2024-11-02 03:00:00")]).write.mode("append").parquet(
+        f"{shop}/reminder_log.parquet")
+    fired((1, "2024-11-30 10:00:00"), (2, "2024-11-30 10:00:00"), (3, "2024-11-30 10:00:00")).write.mode(
+        "append").parquet(idle_sink)
+    start()
+    assert sorted(r.id_cart for r in idle.read_reminded(spark, f"{scratch}/out").collect()) == [1, 3]
+
+
+def _order(i, cart, at, valid=True):
+    return dict(id_order=i, reference="ABCDEFGHI", id_cart=cart, id_customer=1, id_shop=1, valid=valid,
+                current_state=2, total_paid_real=Decimal("10"), date_add=ts(at))
+
+
+def test_recovered_orders_meet_across_batches_and_restarts(spark, scratch):
+    sent, ordered, out = f"{scratch}/log", f"{scratch}/orders", f"{scratch}/out"
+    start = lambda: jobs.start_recovered_orders(spark, sent, ordered, out, f"{scratch}/ck", files_per_batch=1)
+    log = lambda *rows: _stage_rows(sent, frame(spark, "reminder_log", rows), "reminder_log")
+    orders = lambda *rows: _stage_rows(ordered, frame(spark, "shop_orders", rows), "shop_orders")
+    # Orders run far ahead of the log, so they wait for their sends.
+    orders(_order(1, 1, "2024-11-02 03:00:00"), _order(2, 1, "2024-11-08 03:00:00"), _order(3, 1, "2024-11-08 03:00:01"))
+    orders(_order(4, 2, "2024-11-20 03:00:00", valid=False), _order(5, 2, "2024-11-20 03:00:00"))
+    log(_send(3, "2024-10-20 03:00:00"))
+    start()
+    log(_send(1, "2024-11-01 03:00:00"))
+    log(_send(2, "2024-11-20 02:59:59"), _send(7, "2024-11-20 03:00:00", kind=2))
+    start()
+    # Exactly one day behind the newest send of its stream, and still in time.
+    log({**_send(8, "2024-11-19 02:59:59"), "id_cart": 2})
+    start()
+    start()
+    pairs = sorted((r.id_log_email, r.id_order) for r in spark.read.parquet(out).collect())
+    assert pairs == [(1, 1), (1, 2), (2, 5), (8, 5)]

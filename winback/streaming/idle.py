@@ -12,24 +12,25 @@ events leave the state; its creation time and the emitted flag stay for
 ``remember_days`` more, so a cart that comes back is not taken for a new one.
 The state is checkpointed, so a restart never emits a cart twice.
 
-``remind_once`` is a separate query over the idle-cart sink: a stream-static
-anti-join with the carts already in the send log, then de-duplication on
-``id_cart``, with its own watermark.
+``remind_once`` is a separate query over the idle-cart sink: de-duplication on
+``id_cart``, then an anti-join with the carts in the send log as it is by then.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from winback.model import GUEST_CUSTOMER
 from winback.operators.audience import reminded_log
+from winback.sources import sinks
 
 # The state function runs in Python workers, which need not have this package
 # installed: ship this module's code with the function instead of by name.
@@ -142,9 +143,20 @@ def idle_carts(events: DataFrame, idle_hours: int = 4, lookback_days: int = 7,
         F.timestamp_micros("fire_at").alias("fire_at"))
 
 
-def remind_once(idle: DataFrame, log: DataFrame, delay: str = "8 days") -> DataFrame:
-    """Idle carts never logged before, each passed on at most once."""
-    fresh = idle.join(reminded_log(log).select("id_cart").distinct(), "id_cart", "left_anti")
-    return (fresh.withWatermark("fire_at", delay)
-            .dropDuplicatesWithinWatermark(["id_cart"])
-            .select("id_cart", "id_customer", "created_at", "last_touch", "fire_at"))
+def remind_once(idle: DataFrame, open_log: Callable[[], DataFrame], path: str) -> DataStreamWriter:
+    """A ``foreachBatch`` writer passing each idle cart on to the table at ``path`` once, if never logged.
+
+    ``open_log`` reads the send log anew for every batch.  A cart that was
+    passed on, or suppressed, stays known for good.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.join(reminded_log(open_log()).select("id_cart").distinct(), "id_cart", "left_anti")
+        sinks.write_batch(fresh, path, batch_id, lambda rows: rows)
+
+    return idle.dropDuplicates(["id_cart"]).writeStream.foreachBatch(apply)
+
+
+def read_reminded(spark: SparkSession, path: str) -> DataFrame:
+    """The carts that ``remind_once`` passed on to ``path``."""
+    return sinks.read_batches(spark, path, "id_cart long, id_customer long, created_at timestamp, "
+                                           "last_touch timestamp, fire_at timestamp")

@@ -15,14 +15,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from winback.model import Campaign
 from winback.plans.campaign import CampaignStore
 from winback.sources.tables import open_tables
-from winback.streaming import feed, idle, sends
+from winback.streaming import feed, idle, recovered, sends
 from winback.streaming.sources import read_stream
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Keeps state on local disk with copies in the checkpoint, so it may outgrow memory.
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(writer: DataStreamWriter, checkpoint: str, once: bool, every: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)
-    query = writer.start()
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, DISK_STATE)
+    try:
+        query = writer.start()  # keeps the settings of this moment
+    finally:
+        conf.set(STATE_STORE, before)
     if once:
         query.awaitTermination()
     return query
@@ -33,11 +44,11 @@ def _to_parquet(df: DataFrame, sink: str) -> DataStreamWriter:
 
 
 def start_dedupe_events(spark: SparkSession, feed_folder: str, sink: str, checkpoint: str,
-                        delay: str = "1 hour", files_per_batch: int | None = None,
-                        once: bool = True, every: str = "1 minute") -> StreamingQuery:
+                        files_per_batch: int | None = None, once: bool = True,
+                        every: str = "1 minute") -> StreamingQuery:
     """Append each activity-feed event once to ``sink``."""
     events = read_stream(spark, feed_folder, "cart_events", files_per_batch)
-    return _start(_to_parquet(feed.dedupe_events(events, delay), sink), checkpoint, once, every)
+    return _start(_to_parquet(feed.dedupe_events(events), sink), checkpoint, once, every)
 
 
 def start_idle_carts(spark: SparkSession, feed_folder: str, sink: str, checkpoint: str,
@@ -51,13 +62,12 @@ def start_idle_carts(spark: SparkSession, feed_folder: str, sink: str, checkpoin
 
 
 def start_remind_once(spark: SparkSession, idle_sink: str, shop_root: str, sink: str,
-                      checkpoint: str, delay: str = "8 days", once: bool = True,
-                      every: str = "1 minute") -> StreamingQuery:
-    """Pass idle carts from ``idle_sink`` on to ``sink`` if never reminded, once each."""
+                      checkpoint: str, once: bool = True, every: str = "1 minute") -> StreamingQuery:
+    """Pass idle carts from ``idle_sink`` on to the table ``sink`` if never reminded, once each."""
     schema = spark.read.parquet(idle_sink).schema
     fired = spark.readStream.schema(schema).parquet(idle_sink)
-    log = open_tables(spark, shop_root).reminder_log
-    return _start(_to_parquet(idle.remind_once(fired, log, delay), sink), checkpoint, once, every)
+    open_log = lambda: open_tables(spark, shop_root).reminder_log
+    return _start(idle.remind_once(fired, open_log, sink), checkpoint, once, every)
 
 
 def start_hourly_activity(spark: SparkSession, feed_folder: str, sink: str, checkpoint: str,
@@ -70,11 +80,11 @@ def start_hourly_activity(spark: SparkSession, feed_folder: str, sink: str, chec
 
 
 def start_cart_state(spark: SparkSession, feed_folder: str, table: str, checkpoint: str,
-                     delay: str = "1 hour", files_per_batch: int | None = None,
-                     once: bool = True, every: str = "1 minute") -> StreamingQuery:
+                     files_per_batch: int | None = None, once: bool = True,
+                     every: str = "1 minute") -> StreamingQuery:
     """Keep the cart-state table at ``table`` current from the feed."""
     events = read_stream(spark, feed_folder, "cart_events", files_per_batch)
-    return _start(feed.upsert_cart_state(events, table, delay), checkpoint, once, every)
+    return _start(feed.upsert_cart_state(events, table), checkpoint, once, every)
 
 
 def start_daily_sent(spark: SparkSession, log_folder: str, sink: str, checkpoint: str,
@@ -85,23 +95,32 @@ def start_daily_sent(spark: SparkSession, log_folder: str, sink: str, checkpoint
     return _start(_to_parquet(sends.daily_sent(log, delay), sink), checkpoint, once, every)
 
 
-def start_conversion(spark: SparkSession, log_folder: str, shop_root: str, table: str,
-                     checkpoint: str, files_per_batch: int | None = None, once: bool = True,
+def start_recovered_orders(spark: SparkSession, log_folder: str, orders_folder: str, sink: str,
+                           checkpoint: str, window_days: int = 7, delay: str = "1 day",
+                           files_per_batch: int | None = None, once: bool = True,
+                           every: str = "1 minute") -> StreamingQuery:
+    """Append each order won back after a reminder to ``sink`` as it comes in."""
+    log = read_stream(spark, log_folder, "reminder_log", files_per_batch)
+    orders = read_stream(spark, orders_folder, "shop_orders", files_per_batch)
+    pairs = recovered.recovered_orders(log, orders, window_days, delay)
+    return _start(_to_parquet(pairs, sink), checkpoint, once, every)
+
+
+def start_conversion(spark: SparkSession, log_folder: str, table: str, checkpoint: str,
+                     files_per_batch: int | None = None, once: bool = True,
                      every: str = "1 minute") -> StreamingQuery:
-    """Keep the per-day conversion table at ``table`` current from the send log."""
-    shop = open_tables(spark, shop_root)
+    """Keep the table of sends at ``table`` current; ``sends.read_conversion`` reads the report from it."""
     log = read_stream(spark, log_folder, "reminder_log", files_per_batch)
-    writer = sends.upsert_conversion(log, table, shop.order_vouchers, shop.shop_orders)
-    return _start(writer, checkpoint, once, every)
+    return _start(sends.upsert_conversion(log, table), checkpoint, once, every)
 
 
 def start_campaign(spark: SparkSession, ticks_folder: str, shop_root: str, store_path: str,
                    results: str, checkpoint: str, campaign: Campaign | None = None,
                    once: bool = True, every: str = "1 hour") -> StreamingQuery:
     """Run the campaign once per scheduler tick (``as_of`` timestamps) arriving in files."""
-    shop = open_tables(spark, shop_root)
-    store = CampaignStore.create(spark, store_path, shop)
+    open_shop = lambda: open_tables(spark, shop_root)
+    store = CampaignStore.create(spark, store_path, open_shop())
     ticks = (spark.readStream.schema("as_of timestamp").option("maxFilesPerTrigger", 1)
              .parquet(ticks_folder))
-    writer = sends.campaign_on_ticks(ticks, shop, store, campaign or Campaign(), results)
+    writer = sends.campaign_on_ticks(ticks, open_shop, store, campaign or Campaign(), results)
     return _start(writer, checkpoint, once, every)

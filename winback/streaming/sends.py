@@ -3,11 +3,10 @@
 * ``daily_sent`` counts sends per UTC day and e-mail type in tumbling one-day
   event-time windows (epoch-aligned, hence UTC days), appending each day once
   the watermark has passed it.
-* ``upsert_conversion`` keeps the per-day conversion table current from
-  ``foreachBatch``: each batch's log rows are joined with the static voucher
-  uses and valid orders, counted per day and stored beside the counts of
-  earlier batches, which readers add up.  A repeated batch replaces its own
-  counts, so a restart changes nothing.
+* ``upsert_conversion`` counts the sends of each batch per day and voucher and
+  stores them beside those of earlier batches.  A repeated batch replaces its
+  own counts, so a restart changes nothing.  ``read_conversion`` adds them up and
+  joins the voucher uses on valid orders, as they are when it is called.
 * ``campaign_on_ticks`` runs the daily campaign for every tick that arrives;
   each tick's run id is derived from the tick, so a replayed tick resumes or
   skips its run instead of sending again.
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 
 from winback.functions.text import rate_2dp
 from winback.functions.time import utc_date
-from winback.model import ABANDONED_CART_EMAIL, Campaign
-from winback.operators.report import with_uses
+from winback.model import ABANDONED_CART_EMAIL, NO_VOUCHER, Campaign
+from winback.operators.report import uses_per_voucher
 from winback.sources import sinks
 
 
@@ -36,51 +35,52 @@ def daily_sent(log: DataFrame, delay: str = "1 day") -> DataFrame:
                     "id_email_type", "nb"))
 
 
-CONVERSION_SCHEMA = "date_stat date, id_email_type long, nb long, nb_used long"
+SENDS_SCHEMA = "date_stat date, id_email_type long, id_cart_rule long, nb long"
 
 
-def merge_conversion(counts: DataFrame) -> DataFrame:
-    """Counts of several batches as one row per day and e-mail type."""
-    return counts.groupBy("date_stat", "id_email_type").agg(
-        F.sum("nb").cast("long").alias("nb"), F.sum("nb_used").cast("long").alias("nb_used"))
+def merge_sends(counts: DataFrame) -> DataFrame:
+    """Sends of several batches as one row per day, e-mail type and voucher."""
+    return counts.groupBy("date_stat", "id_email_type", "id_cart_rule").agg(
+        F.sum("nb").cast("long").alias("nb"))
 
 
-def apply_conversion_batch(batch: DataFrame, batch_id: int, path: str,
-                           order_vouchers: DataFrame, orders: DataFrame) -> None:
-    """Add one batch of log rows to the per-day conversion table at ``path``.
+def apply_conversion_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Add one batch of log rows to the table of sends at ``path``."""
+    sends = batch.filter(F.col("id_email_type") == ABANDONED_CART_EMAIL).select(
+        utc_date("date_add").alias("date_stat"), "id_email_type", "id_cart_rule", F.lit(1).alias("nb"))
+    sinks.write_batch(merge_sends(sends), path, batch_id, merge_sends)
 
-    Only uses of the batch's own vouchers are joined with orders.
+
+def read_conversion(spark: SparkSession, path: str, order_vouchers: DataFrame,
+                    orders: DataFrame) -> DataFrame:
+    """Sends, voucher uses and rate per day, with the uses known now.
+
+    A voucher is mostly used after its send was processed, so uses are joined
+    when the table is read.
     """
-    sends = batch.filter(F.col("id_email_type") == ABANDONED_CART_EMAIL).persist()
-    try:
-        own_uses = order_vouchers.join(sends.select("id_cart_rule"), "id_cart_rule", "left_semi")
-        counts = (with_uses(sends, own_uses, orders)
-                  .select(utc_date("date_add").alias("date_stat"), "id_email_type",
-                          F.lit(1).alias("nb"), F.col("n_used").alias("nb_used")))
-        sinks.write_batch(merge_conversion(counts), path, batch_id, merge_conversion)
-    finally:
-        sends.unpersist()
-
-
-def read_conversion(spark: SparkSession, path: str) -> DataFrame:
-    """The conversion table with its rate."""
-    return merge_conversion(sinks.read_batches(spark, path, CONVERSION_SCHEMA)).select(
-        "date_stat", "id_email_type", "nb", "nb_used",
-        rate_2dp(F.col("nb_used"), F.col("nb")).alias("rate"))
-
-
-def upsert_conversion(log: DataFrame, path: str, order_vouchers: DataFrame, orders: DataFrame):
-    """A ``foreachBatch`` writer keeping the conversion table at ``path`` current."""
+    uses = uses_per_voucher(order_vouchers.filter(F.col("id_cart_rule") > NO_VOUCHER), orders)
+    return (merge_sends(sinks.read_batches(spark, path, SENDS_SCHEMA))
+            .join(uses, "id_cart_rule", "left").groupBy("date_stat", "id_email_type")
+            .agg(F.sum("nb").cast("long").alias("nb"),
+                 F.sum(F.col("nb") * F.coalesce("n_uses", F.lit(0))).cast("long").alias("nb_used"))
+            .withColumn("rate", rate_2dp(F.col("nb_used"), F.col("nb"))))
+
+
+def upsert_conversion(log: DataFrame, path: str):
+    """A ``foreachBatch`` writer keeping the table of sends at ``path`` current."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_conversion_batch(batch, batch_id, path, order_vouchers, orders)
+        apply_conversion_batch(batch, batch_id, path)
 
     return log.writeStream.foreachBatch(apply)
 
 
-def campaign_on_ticks(ticks: DataFrame, shop, store, campaign: Campaign,
+def campaign_on_ticks(ticks: DataFrame, open_shop, store, campaign: Campaign,
                       results_path: str):
     """A ``foreachBatch`` writer that runs the campaign once per tick ``as_of``.
 
+    ``open_shop`` opens the shop tables anew for every batch, so a run sees the
+    carts and orders that arrived since the start.
+
     Each tick's log rows are appended to ``results_path`` under its run id.
     Ticks are handled in time order; the loop is over the batch's ticks (a
     handful per trigger), and every run inside it is a distributed job.
@@ -88,6 +88,7 @@ def campaign_on_ticks(ticks: DataFrame, shop, store, campaign: Campaign,
     from winback.plans.campaign import CampaignRun
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        shop = open_shop()
         ticks_in_batch = (batch.select(F.unix_seconds("as_of").alias("s")).distinct()
                           .orderBy("s").toLocalIterator())
         for row in ticks_in_batch:
