@@ -9,7 +9,7 @@ import pytest
 from oracle import assert_same, duck_connection
 from winback.operators import (
     analytics, audience, audit, budget, carts, contents, events, identities, messages, quality,
-    reconciliation, report, suggestions, survival, vouchers,
+    reconciliation, report, schedule, suggestions, survival, vouchers,
 )
 from winback.plans import erasure, jobs, uplift
 
@@ -72,6 +72,7 @@ CASES = {
     "erase_customers": erasure.ERASE_CUSTOMERS_SQL,
     "time_to_order_survival": survival.TIME_TO_ORDER_SURVIVAL_SQL,
     "customer_identities": identities.CUSTOMER_IDENTITIES_SQL,
+    "delivery_schedule": schedule.DELIVERY_SCHEDULE_SQL,
     "feed_reconciliation": reconciliation.FEED_RECONCILIATION_SQL,
 }
 

@@ -12,6 +12,7 @@ shared storage.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from winback.model import CAMPAIGN_CODE_PREFIX, Campaign
 from winback.operators import (
     analytics, audience, audit, budget, carts, contents, events, identities, messages, quality,
-    reconciliation, report, suggestions, survival, vouchers,
+    reconciliation, report, schedule, suggestions, survival, vouchers,
 )
 from winback.plans import campaign as campaign_plan
-from winback.plans import erasure, propensity, uplift
+from winback.plans import allocation, erasure, propensity, uplift
 from winback.sources import sinks
 from winback.sources import tables as tables_mod
 from winback.sources.tables import open_tables
@@ -571,6 +572,21 @@ def voucher_budget_forecast(spark: SparkSession, root: str, **settings) -> DataF
     return budget.voucher_budget_forecast(_sendable(t, chosen), t, chosen)
 
 
+def voucher_allocation(spark: SparkSession, root: str, budget: float | None = None,
+                       report_path: str | None = None, **settings) -> DataFrame:
+    """Which carts of the next run get a voucher out of a fixed budget."""
+    t, chosen = open_tables(spark, root), _campaign(**settings)
+    return allocation.voucher_allocation(
+        _sendable(t, chosen), t, chosen, report_path or sinks.fresh_folder(spark, "voucher-model-fit"),
+        None if budget is None else Decimal(str(budget)))
+
+
+def delivery_schedule(spark: SparkSession, root: str, per_minute: int = 5, **settings) -> DataFrame:
+    """When to send each message of the next run."""
+    t, chosen = open_tables(spark, root), _campaign(**settings)
+    return schedule.delivery_schedule(_sendable(t, chosen), t.cart_events, chosen.as_of, per_minute)
+
+
 def reminder_uplift(spark: SparkSession, root: str, run_hour: int = 3, window_days: int = 7,
                     **settings) -> DataFrame:
     """Order rates of carts reminded when they first qualified against carts left out, per day."""

@@ -144,6 +144,13 @@ def holdout_auc(tables, split_at, window_days: int = 7) -> tuple[float, float]:
     return auc, base
 
 
+def audience_features(audience: DataFrame, tables, campaign: Campaign) -> DataFrame:
+    """Features of carts about to get a message, with ``as_of`` as the send time."""
+    return _features(audience.select(
+        "id_cart", "id_customer", as_of_lit(campaign.as_of).alias("sent_at"),
+        F.lit(1.0 if campaign.with_voucher else 0.0).alias("with_voucher")), tables)
+
+
 def recovery_propensity(tables, campaign: Campaign, window_days: int = 7) -> DataFrame:
     """Score each cart of the current audience by its learned recovery probability.
 
@@ -153,9 +160,6 @@ def recovery_propensity(tables, campaign: Campaign, window_days: int = 7) -> Dat
     data = training_set(tables, window_days).filter(
         F.col("sent_at") + F.make_dt_interval(days=F.lit(window_days)) <= now)
     model = fit(data)
-    audience = abandoned_carts(tables, campaign).select(
-        "id_cart", "id_customer", now.alias("sent_at"),
-        F.lit(1.0 if campaign.with_voucher else 0.0).alias("with_voucher"))
-    scored = model.transform(_features(audience, tables))
+    scored = model.transform(audience_features(abandoned_carts(tables, campaign), tables, campaign))
     return scored.select("id_cart", "id_customer",
                          vector_to_array(F.col("probability"))[1].alias("score"))
