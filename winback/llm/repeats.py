@@ -13,7 +13,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from winback.llm.hashing import sequence_hashes, word_hashes
@@ -90,9 +90,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     each = (materialize(map_texts(docs, "windows array<long>", candidates).filter(F.size("windows") > 0))
             .select("doc_id", F.explode("windows").alias("window")))
-    first = (each.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .filter("first < last").select("window", "first"))
-    repeated = (each.join(first, "window").filter("doc_id > first")
+    # One shuffle deals out the windows; each then meets the first document that has it.
+    by_window = Window.partitionBy("window").orderBy("doc_id")
+    repeated = (each.withColumn("first", F.first("doc_id").over(by_window)).filter("doc_id > first")
                 .groupBy("doc_id").agg(F.collect_set("window").alias("windows")))
 
     def cut(frames):
