@@ -101,12 +101,15 @@ def held_entities(text: str, found: list[Span]) -> list[dict]:
 def nearby_words(text: str, found: list[Span]) -> list[dict]:
     """The words around each entity with the first and last context, once per entity and word."""
     contexts = {}
+    taken = bytearray(len(text))
+    for _, start, end in found:
+        taken[start:end] = b"\1" * (end - start)
     for _, start, end in found:
         low, high, around = surroundings(text, start, end)
         for m in WORD.finditer(around):
             whole = (m.start() > 0 or low == 0) and (m.end() < len(around) or high == len(text))
             a, b = low + m.start(), low + m.end()
-            if whole and may_reveal(m[0]) and not any(a < stop and begin < b for _, begin, stop in found):
+            if whole and may_reveal(m[0]) and not any(taken[a:b]):
                 contexts.setdefault((text[start:end], m[0]), []).append(around)
     return [{"entity": e, "term": t, "a": min(c), "b": max(c)} for (e, t), c in contexts.items()]
 
@@ -235,8 +238,9 @@ def sanitise(docs: DataFrame) -> DataFrame:
                   for t in spans)
         return pd.Series([None if t is None else redact(t, s) for t, s in zip(texts, parsed)])
 
-    spans = personal_data(docs).select("doc_id", F.col("spans").alias("_spans"))
-    return docs.join(spans, "doc_id", "left").withColumn("text", clean("text", "_spans")).select(docs.columns)
+    name = "spans of " + "".join(docs.columns)  # no column of docs
+    spans = personal_data(docs).select("doc_id", F.col("spans").alias(name))
+    return docs.join(spans, "doc_id", "left").withColumn("text", clean("text", name)).select(docs.columns)
 
 
 def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
