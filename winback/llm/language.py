@@ -7,8 +7,6 @@ labelled documents.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +23,9 @@ HELD_OUT = 2
 #: Language of texts without any letter.
 UNDETERMINED = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def fit_languages(docs: DataFrame) -> tuple[list[str], ByteCNN | None]:
@@ -40,7 +40,7 @@ def fit_languages(docs: DataFrame) -> tuple[list[str], ByteCNN | None]:
 def predict(texts: list[str], names: list[str], model: ByteCNN | None) -> dict:
     """lang_pred and score of each text."""
     lang, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-    known = [i for i, t in enumerate(texts) if LETTER.search(t)] if names else []
+    known = [i for i, t in enumerate(texts) if has_letter(t)] if names else []
     if known:
         p = model.text_probabilities([texts[i] for i in known], model.pair_tables())
         for i, best, row in zip(known, p.argmax(axis=1), p):
@@ -68,7 +68,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     @F.pandas_udf("boolean")
     def told(texts: pd.Series) -> pd.Series:
         if not names:
-            return texts.fillna("").map(lambda t: bool(LETTER.search(t)))
+            return texts.fillna("").map(has_letter)
         lang = [x for part in portions(texts.to_frame("text"))
                 for x in predict(part["text"].tolist(), names, model)["lang_pred"]]
         return pd.Series(lang, dtype=object) != UNDETERMINED

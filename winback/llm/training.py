@@ -24,9 +24,10 @@ def labelled_windows(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np
     """Byte windows of up to ``SAMPLE_DOCUMENTS`` labelled texts, and the label of each.
 
     ``labels`` holds doc_id and label; the documents are chosen by a hash of
-    doc_id, the same ones on every run.
+    doc_id, the same ones on every run.  Of rows that repeat a doc_id, the least
+    label and text count, so the bound holds for any table.
     """
-    chosen = (labels.filter(F.col("label").isNotNull())
+    chosen = (labels.filter(F.col("label").isNotNull()).groupBy("doc_id").agg(F.min("label").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS))
 
     @F.pandas_udf("binary")
@@ -36,7 +37,8 @@ def labelled_windows(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np
     rows = (docs.select("doc_id", "text").filter(F.length("text") > 0)
             .join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "label", windows("text").alias("windows"))
-            .orderBy("doc_id", "label", "windows").toPandas())
+            .groupBy("doc_id", "label").agg(F.min("windows").alias("windows"))
+            .orderBy("doc_id").toPandas())
     if rows.empty:
         return np.zeros((0, WINDOW), np.uint8), np.zeros(0, object)
     bytes_ = np.frombuffer(b"".join(rows["windows"]), np.uint8).reshape(-1, WINDOW)
