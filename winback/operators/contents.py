@@ -106,15 +106,16 @@ def product_blocks(carts: DataFrame, lines: DataFrame, products: DataFrame,
     One row per usable line, ordered by the earliest time it was added, with a
     thumbnail and the escaped name linked to the product page of the cart's
     shop (a relative link where the shop is unknown).  No price or quantity is shown.  The carts are joined to their lines
-    once (a small audience is broadcast against the lines), names are escaped
-    once per catalogue row.
+    once (a small audience is broadcast against the lines), and each product that
+    they hold is escaped once.
     """
     filled = (lines.filter(F.col("quantity") > 0)
               .select("id_cart", "id_product", "id_product_attribute", "date_add"))
     entries = (carts.select("id_cart", "id_shop").join(filled, "id_cart")
                .groupBy("id_cart", "id_shop", "id_product", "id_product_attribute")
                .agg(F.min("date_add").alias("first_added")))
-    names = products.select(
+    held = products.join(entries.select("id_product").distinct(), "id_product", "left_semi")
+    names = held.select(
         "id_product", "category", "link_rewrite", "id_image",
         escape_attr("name").alias("name_attr"), escape_text("name").alias("name_text"))
     rows = (entries.join(names, "id_product")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winback.model import GUEST_CUSTOMER
-from winback.sources.sinks import write_snapshot
+from winback.plans.campaign import STORE_SCHEMAS, CampaignStore
+from winback.sources.sinks import copy_folder, write_snapshot
 from winback.sources.tables import table_path
 
 #: Tables that lose the rows of an erased customer.  A voucher kept under id 0 would be open to anyone.
@@ -20,6 +21,8 @@ REMOVED_FROM = ("shop_customers", "vouchers")
 #: Tables that keep their rows, with the id that takes the customer's place.
 REPLACED_IN = {"carts": GUEST_CUSTOMER, "shop_orders": GUEST_CUSTOMER, "reminder_log": None,
                "cart_events": GUEST_CUSTOMER}
+#: Tables of a campaign store, all split by run.
+STORE_TABLES = (*STORE_SCHEMAS, "voucher_snapshots")
 
 
 def erased_customers(customers: DataFrame) -> DataFrame:
@@ -42,13 +45,35 @@ def flag_erased(rows: DataFrame, erased: DataFrame) -> DataFrame:
             .select(*rows.columns, F.coalesce("_hit", F.lit(False)).alias("_erased")))
 
 
+def erase_from_store(store: CampaignStore, erased: DataFrame, target: str) -> None:
+    """Write all tables of ``store`` to the new store ``target`` without the ``erased`` customers.
+
+    Their messages, vouchers and places in an audience go, with names and
+    addresses; log rows stay, without a customer.  Finished steps stay finished.
+    """
+    for name in STORE_TABLES:
+        rows = store.read(name)
+        if rows is None:
+            continue
+        if "id_customer" in rows.columns:
+            rows = flag_erased(rows, erased)
+            if name == "log":
+                rows = rows.withColumn("id_customer", F.when(~F.col("_erased"), F.col("id_customer")))
+            else:
+                rows = rows.filter(~F.col("_erased"))
+            rows = rows.drop("_erased")
+        parts = ["run_id", "log_date"] if name == "log" else ["run_id"]
+        rows.write.mode("errorifexists").partitionBy(*parts).parquet(f"{target}/{name}")
+    copy_folder(store.spark, store.table_path("progress"), f"{target}/progress")
+
+
 def erase_customers(spark: SparkSession, root: str, target: str,
-                    outbox: DataFrame | None = None) -> DataFrame:
+                    store: CampaignStore | None = None) -> DataFrame:
     """Write the tables of ``root`` that name customers to ``target`` without the deleted ones.
 
-    With ``outbox``, its messages to other customers are written to
-    ``target/outbox``, by run.  Returns per table the rows read, changed and
-    removed.  Running again on the written tables changes nothing.
+    The tables of a campaign ``store`` are written to ``target/store``.  Returns
+    per table of ``root`` the rows read, changed and removed.  Running again on
+    the written tables changes nothing.
     """
     erased = erased_customers(spark.read.parquet(table_path(root, "shop_customers")))
     counts = []
@@ -66,9 +91,8 @@ def erase_customers(spark: SparkSession, root: str, target: str,
             (none if name in REMOVED_FROM else hits).alias("rows_changed"),
             (hits if name in REMOVED_FROM else none).alias("rows_removed"))
             .select(F.lit(name).alias("table_name"), "*"))
-    if outbox is not None:
-        (outbox.join(erased, "id_customer", "left_anti").select(outbox.columns)
-         .write.mode("errorifexists").partitionBy("run_id").parquet(f"{target}/outbox"))
+    if store is not None:
+        erase_from_store(store, erased, f"{target}/store")
     return functools.reduce(DataFrame.unionByName, counts)
 
 

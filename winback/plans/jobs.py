@@ -597,7 +597,7 @@ def erase_customers(spark: SparkSession, root: str, target: str | None = None,
                     store_path: str | None = None) -> DataFrame:
     """Write the tables anew without deleted customers, and count what changed in each.
 
-    With ``store_path``, the outbox of that campaign store is written anew too.
+    With ``store_path``, all tables of that campaign store are written anew too.
     """
-    outbox = campaign_plan.CampaignStore(spark, store_path).read("outbox") if store_path else None
-    return erasure.erase_customers(spark, root, target or sinks.fresh_folder(spark, "erasure"), outbox)
+    store = campaign_plan.CampaignStore(spark, store_path) if store_path else None
+    return erasure.erase_customers(spark, root, target or sinks.fresh_folder(spark, "erasure"), store)

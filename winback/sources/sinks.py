@@ -76,6 +76,14 @@ def touch(spark: SparkSession, path: str) -> None:
     p.getFileSystem(conf).create(p, True).close()
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy the small files of folder ``source`` to the new folder ``target``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    a, b = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    jvm.org.apache.hadoop.fs.FileUtil.copy(a.getFileSystem(conf), a, b.getFileSystem(conf), b, False, conf)
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write ``df`` as a complete new table at ``path``."""
     df.write.mode("errorifexists").parquet(path)
