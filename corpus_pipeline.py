@@ -2,6 +2,10 @@
 
 Each stage takes the documents that its predecessor kept.  All but the last
 return documents with their columns unchanged; the last returns their tokens.
+
+Null and empty texts and texts without a letter leave at the first stage, and
+rows that repeat a document at the second.  Very long texts pass whole.  An empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -18,27 +22,27 @@ from winback.sources.tables import table_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
+    """Drop documents whose language cannot be told: those with a null text or without a letter."""
     return keep_identified(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, and one row of each document."""
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark table in ``sf_dir``."""
+    """Drop documents that hold a passage of the benchmark table in ``sf_dir``; null items have none."""
     return drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by their kind."""
+    """Replace secrets in the texts by their kind; every document stays."""
     return redact_secrets(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts as token ids."""
+    """Encode the texts as token ids, one row for each document."""
     return encode_texts(docs, default_ranks(), with_ids=True)
 
 
