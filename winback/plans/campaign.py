@@ -362,7 +362,7 @@ def daily_candidates(shop: ShopTables, start: dt.date | None, end: dt.date, run_
     Each cart version is expanded only to the few days on which it can be the
     latest visible version inside the lookback (at most ``lookback_days + 2``
     days), and the exact rules are then checked against that day's ``as_of``.
-    Rows: ``run_date, id_customer, id_cart, date_upd, has_products``.
+    Rows: ``run_date, id_customer, id_shop, id_cart, date_upd, has_products``.
     """
     versions = shop.carts.select("id_cart", "id_customer", "id_shop", "date_add",
                                  "date_upd").dropDuplicates(["id_cart", "date_upd"])
@@ -397,7 +397,7 @@ def daily_candidates(shop: ShopTables, start: dt.date | None, end: dt.date, run_
         shop.cart_lines.join(candidates.select("id_cart").distinct(), "id_cart", "left_semi"),
         shop.products).select("id_cart", F.lit(True).alias("has_products")))
     return (candidates.join(stocked, "id_cart", "left")
-            .select("run_date", "id_customer", "id_cart", "date_upd",
+            .select("run_date", "id_customer", "id_shop", "id_cart", "date_upd",
                     F.coalesce("has_products", F.lit(False)).alias("has_products")))
 
 

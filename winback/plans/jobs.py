@@ -23,7 +23,7 @@ from winback.operators import (
     reconciliation, report, schedule, suggestions, survival, vouchers,
 )
 from winback.plans import campaign as campaign_plan
-from winback.plans import allocation, erasure, propensity, uplift
+from winback.plans import allocation, erasure, propensity, returns, uplift
 from winback.sources import sinks
 from winback.sources import tables as tables_mod
 from winback.sources.tables import open_tables
@@ -593,6 +593,12 @@ def reminder_uplift(spark: SparkSession, root: str, run_hour: int = 3, window_da
     return uplift.reminder_uplift(open_tables(spark, root), _campaign(**settings), run_hour, window_days)
 
 
+def campaign_return(spark: SparkSession, root: str, run_hour: int = 3, window_days: int = 7,
+                    **settings) -> DataFrame:
+    """What reminded carts paid beyond carts left out, per shop, with the limits of chance."""
+    return returns.campaign_return(open_tables(spark, root), _campaign(**settings), run_hour, window_days)
+
+
 def erase_customers(spark: SparkSession, root: str, target: str | None = None,
                     store_path: str | None = None) -> DataFrame:
     """Write the tables anew without deleted customers, and count what changed in each.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.model import Campaign
@@ -14,13 +14,34 @@ from winback.plans.campaign import daily_candidates
 from winback.sources.tables import ShopTables
 
 
-def first_qualified(shop: ShopTables, campaign: Campaign, end: dt.date, run_hour: int) -> DataFrame:
-    """Each cart with the first day whose run would have sent it a message (``id_cart, run_date``)."""
+def run_time(run_hour: int) -> Column:
+    """The instant of the run on ``run_date``."""
+    return F.timestamp_seconds(F.unix_date("run_date").cast("long") * 86400 + run_hour * 3600)
+
+
+def first_qualified(shop: ShopTables, campaign: Campaign, run_hour: int, window_days: int) -> DataFrame:
+    """Each cart at the first run that would have sent it a message, and whether one went out within a day.
+
+    Only runs whose ``window_days`` days have passed by ``as_of`` count.
+    Rows: ``id_cart, run_date, id_shop, id_customer, reminded``.
+    """
+    end = (campaign.as_of_dt - dt.timedelta(days=window_days, hours=run_hour)).date()
     newest = Window.partitionBy("id_customer", "run_date").orderBy(F.desc("date_upd"), F.desc("id_cart"))
-    return (daily_candidates(shop, None, end, run_hour, campaign, shop.reminder_log)
-            .withColumn("_rank", F.row_number().over(newest))
-            .filter((F.col("_rank") == 1) & F.col("has_products"))
-            .groupBy("id_cart").agg(F.min("run_date").alias("run_date")))
+    carts = (daily_candidates(shop, None, end, run_hour, campaign, shop.reminder_log)
+             .withColumn("_rank", F.row_number().over(newest))
+             .filter((F.col("_rank") == 1) & F.col("has_products"))
+             .groupBy("id_cart").agg(F.min("run_date").alias("run_date"),
+                                     *(F.min_by(c, "run_date").alias(c) for c in ("id_shop", "id_customer"))))
+    sent, run, day = F.col("sent_at"), run_time(run_hour), F.make_dt_interval(days=F.lit(1))
+    sends = reminded_log(shop.reminder_log).select("id_cart", F.col("date_add").alias("sent_at"))
+    return (carts.join(sends, "id_cart", "left").groupBy(*carts.columns)
+            .agg(F.coalesce(F.max((sent >= run) & (sent < run + day)), F.lit(False)).alias("reminded")))
+
+
+def ordered_in_time(run_hour: int, window_days: int) -> Column:
+    """Whether ``ordered_at`` is after the run and at most ``window_days`` days later."""
+    run, ordered = run_time(run_hour), F.col("ordered_at")
+    return (ordered > run) & (ordered <= run + F.make_dt_interval(days=F.lit(window_days)))
 
 
 def reminder_uplift(shop: ShopTables, campaign: Campaign, run_hour: int = 3,
@@ -32,18 +53,10 @@ def reminder_uplift(shop: ShopTables, campaign: Campaign, run_hour: int = 3,
     days; only days whose window has closed by ``as_of`` count.  ``uplift`` is
     the difference of the recovered shares, null if either group is empty.
     """
-    end = (campaign.as_of_dt - dt.timedelta(days=window_days, hours=run_hour)).date()
-    run = F.timestamp_seconds(F.unix_date("run_date").cast("long") * 86400 + run_hour * 3600)
-    day, window = F.make_dt_interval(days=F.lit(1)), F.make_dt_interval(days=F.lit(window_days))
-    sent, ordered = F.col("sent_at"), F.col("ordered_at")
-    sends = reminded_log(shop.reminder_log).select("id_cart", F.col("date_add").alias("sent_at"))
     orders = valid_orders(shop.shop_orders).select("id_cart", F.col("date_add").alias("ordered_at"))
-    carts = (first_qualified(shop, campaign, end, run_hour)
-             .join(sends, "id_cart", "left").groupBy("id_cart", "run_date")
-             .agg(F.coalesce(F.max((sent >= run) & (sent < run + day)), F.lit(False)).alias("reminded"))
+    carts = (first_qualified(shop, campaign, run_hour, window_days)
              .join(orders, "id_cart", "left").groupBy("id_cart", "run_date", "reminded")
-             .agg(F.coalesce(F.max((ordered > run) & (ordered <= run + window)), F.lit(False))
-                  .alias("recovered")))
+             .agg(F.coalesce(F.max(ordered_in_time(run_hour, window_days)), F.lit(False)).alias("recovered")))
     reminded, recovered = F.col("reminded"), F.col("recovered")
     return (carts.groupBy("run_date").agg(
         F.count_if(reminded).alias("n_reminded"),
@@ -54,10 +67,10 @@ def reminder_uplift(shop: ShopTables, campaign: Campaign, run_hour: int = 3,
                     - F.try_divide("left_out_recovered", "n_left_out")))
 
 
-REMINDER_UPLIFT_SQL = """
-WITH v AS (
+FIRST_QUALIFIED_CTES_SQL = """
+v AS (
   SELECT *, lead(date_upd) OVER (PARTITION BY id_cart ORDER BY date_upd) AS next_upd
-  FROM (SELECT DISTINCT id_cart, id_customer, date_add, date_upd FROM carts)),
+  FROM (SELECT DISTINCT id_cart, id_customer, id_shop, date_add, date_upd FROM carts)),
 runs AS (
   SELECT unnest(generate_series(TIMESTAMPTZ '2024-08-25 03:00:00+00',
                                 TIMESTAMPTZ '2024-11-24 03:00:00+00', INTERVAL 1 DAY)) AS t),
@@ -75,7 +88,9 @@ picked AS (
 firsts AS (
   SELECT id_cart, min(t) AS t FROM picked WHERE id_cart IN (
     SELECT id_cart FROM cart_lines WHERE quantity > 0 AND id_product IN (SELECT id_product FROM products))
-  GROUP BY id_cart),
+  GROUP BY id_cart)"""
+
+REMINDER_UPLIFT_SQL = "WITH " + FIRST_QUALIFIED_CTES_SQL + """,
 counted AS (
   SELECT t,
     EXISTS (SELECT 1 FROM reminder_log l WHERE l.id_email_type = 1 AND l.id_cart = f.id_cart
