@@ -117,6 +117,9 @@ def test_near_duplicates_in_groups_larger_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     assert sorted(map(tuple, near_duplicates.near_duplicates(docs).collect())) == whole
     assert {row[2] for row in whole} == {0, 40}
+    monkeypatch.setattr(near_duplicates, "BLOCK", 40)
+    monkeypatch.setattr(near_duplicates, "PLACE", 8)  # each text now takes seven places
+    assert sorted(map(tuple, near_duplicates.near_duplicates(docs).collect())) == whole
 
 
 def test_repeated_passages(docs, empty):

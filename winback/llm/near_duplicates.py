@@ -31,6 +31,8 @@ SIMILARITY = 85
 HALVES, ROWS = 8, 3
 #: Documents of a group that are compared at once.
 BLOCK = 256
+#: Shingles for which a document takes up one place of a block; longer ones take several.
+PLACE = 8192
 #: Parts in which the members of a large group meet what is known of the group.
 SPREAD = 256
 #: Shingles compared at once; bounds the working memory of a comparison.
@@ -76,24 +78,25 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def candidate_groups(documents: DataFrame) -> DataFrame:
-    """(doc_id, hub): documents that share a table key, under the smallest id with that key.
+    """(doc_id, places, hub): documents that share a table key, under the smallest id with that key.
 
     A band that only one document has cannot match, so table keys are formed
     from the shared bands alone.
     """
-    each = documents.select("doc_id", F.posexplode("bands").alias("band", "hash"))
+    places = F.ceil(F.col("n_shingles") / PLACE).alias("places")
+    each = documents.select("doc_id", places, F.posexplode("bands").alias("band", "hash"))
     shared = (each.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
               .filter("a < b").select("hash"))
     left = F.col("band") < HALVES
-    keys = (each.join(shared, "hash").groupBy("doc_id")
+    keys = (each.join(shared, "hash").groupBy("doc_id", "places")
             .agg(F.collect_list(F.when(left, F.col("hash"))).alias("left"),
                  F.collect_list(F.when(~left, F.col("hash"))).alias("right"))
-            .select("doc_id", "right", F.explode("left").alias("l"))
-            .select("doc_id", "l", F.explode("right").alias("r"))
-            .select("doc_id", F.xxhash64("l", "r").alias("key")))
+            .select("doc_id", "places", "right", F.explode("left").alias("l"))
+            .select("doc_id", "places", "l", F.explode("right").alias("r"))
+            .select("doc_id", "places", F.xxhash64("l", "r").alias("key")))
     hubs = (keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
             .filter("hub < last").select("key", "hub"))
-    return keys.join(hubs, "key").select("doc_id", "hub").distinct()
+    return keys.join(hubs, "key").select("doc_id", "places", "hub").distinct()
 
 
 def compare_sets(group: pd.DataFrame) -> pd.DataFrame:
@@ -129,6 +132,11 @@ def with_group(members: DataFrame, groups: DataFrame, how: str = "inner") -> Dat
     return members.withColumn("part", part).join(parts, ["hub", "part"], how).drop("part")
 
 
+def count_blocks(members: DataFrame, name: str) -> DataFrame:
+    """(hub, ``name``): the number of blocks that the members of each group fill."""
+    return members.groupBy("hub").agg(F.ceil(F.sum("places") / BLOCK).cast("int").alias(name))
+
+
 def block_of(count: str) -> Column:
     """The block, from 0 to ``count`` - 1, that a document belongs to."""
     return F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
@@ -158,10 +166,9 @@ def similar_documents(docs: DataFrame, groups: DataFrame) -> DataFrame:
     Documents that this connects to the first one need no comparison with each
     other; only the rest are compared with all other blocks.
     """
-    blocks = (groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-              .filter("blocks > 1"))
+    blocks = count_blocks(groups, "blocks").filter("blocks > 1")
     members = materialize(with_group(groups, blocks, "left")
-                          .select("doc_id", "hub", F.coalesce("blocks", F.lit(1)).alias("blocks")))
+                          .select("doc_id", "places", "hub", F.coalesce("blocks", F.lit(1)).alias("blocks")))
     own = F.when(F.col("doc_id") == F.col("hub"), every_block("blocks")).otherwise(F.array(block_of("blocks")))
     links = materialize(compare_blocks(
         docs, members.select("doc_id", "hub", F.explode(own).alias("i"), F.lit(0).alias("j"))))
@@ -169,7 +176,7 @@ def similar_documents(docs: DataFrame, groups: DataFrame) -> DataFrame:
                        .join(links.toDF("doc_id", "hub"), ["doc_id", "hub"], "left_anti"))
     if rest.isEmpty():
         return links
-    rest_blocks = rest.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("rest_blocks"))
+    rest_blocks = count_blocks(rest, "rest_blocks")
     placed = (with_group(rest, rest_blocks)
               .select("doc_id", "hub", block_of("rest_blocks").alias("i"), F.explode(every_block("blocks")).alias("j"))
               .unionByName(with_group(members, rest_blocks).select(
