@@ -30,6 +30,7 @@ from winback.functions.codes import surrogate_id
 from winback.functions.time import as_of_lit, utc_date
 from winback.model import NO_VOUCHER, Campaign, SCHEMAS
 from winback.operators import audience, carts, contents, messages, vouchers
+from winback.operators.components import components
 from winback.sources import sinks
 from winback.sources.tables import ShopTables
 
@@ -401,6 +402,22 @@ def daily_candidates(shop: ShopTables, start: dt.date | None, end: dt.date, run_
                     F.coalesce("has_products", F.lit(False)).alias("has_products")))
 
 
+def joint_customers(shop: ShopTables, since: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Carts made from ``since`` on that passed from one customer to another, and the customers they tie.
+
+    Returns (``id_cart``) and (``id_customer, first``), in which customers tied by
+    such carts, directly or through others, have the same ``first``; the first
+    one itself is left out.
+    """
+    held = shop.carts.filter((F.col("id_customer") != 0) & (F.col("date_add") >= as_of_lit(
+        dt.datetime.combine(since, dt.time())))).select("id_cart", "id_customer")
+    moved = sinks.materialize(
+        held.groupBy("id_cart").agg(F.min("id_customer").alias("a"), F.max("id_customer").alias("last"))
+        .filter("a < last").select("id_cart", "a"))
+    ties = held.join(moved, "id_cart").filter("a < id_customer").select("a", F.col("id_customer").alias("b")).distinct()
+    return moved.select("id_cart"), components(ties).toDF("id_customer", "first")
+
+
 def replay_campaign_days(shop: ShopTables, start: dt.date, end: dt.date, run_hour: int = 3,
                          campaign: Campaign | None = None) -> DataFrame:
     """Replay the daily selection over ``start``..``end`` in one distributed pass.
@@ -408,13 +425,14 @@ def replay_campaign_days(shop: ShopTables, start: dt.date, end: dt.date, run_hou
     Which cart a customer gets on a day depends only on that customer's own
     candidates and on which of them earlier days already sent, so days are
     simulated per customer with a built-in ``aggregate`` that keeps the carts
-    sent so far.  A day's pick is the newest candidate not yet sent, and
-    fewer than ``n_days`` carts can have been sent before it, so only each
-    day's ``n_days`` newest candidates take part (a top-k window that Spark
-    limits before the shuffle): a customer never brings more than
-    ``n_days`` squared rows to the fold, however many carts they have.
+    sent so far; customers between whom a cart passed are simulated together.
+    A day's pick is the newest candidate not yet sent, and fewer than
+    ``n_days`` carts that stay with a customer can have been sent before it,
+    so only each day's ``n_days`` newest of those take part: a customer
+    brings at most ``n_days`` squared rows to the fold besides carts that
+    passed on, however many carts they have.
     Candidates held back by an earlier send are counted with a join on
-    (customer, cart).  Returns per day the audience size, the messages sent
+    the cart.  Returns per day the audience size, the messages sent
     and the eligible carts held back by an earlier replay send.
     """
     spark = shop.spark
@@ -423,38 +441,40 @@ def replay_campaign_days(shop: ShopTables, start: dt.date, end: dt.date, run_hou
     history = shop.reminder_log.filter(
         F.col("date_add") < as_of_lit(dt.datetime.combine(start, dt.time())))
     cands = daily_candidates(shop, start, end, run_hour, campaign, history)
+    moved, tied = joint_customers(shop, start - dt.timedelta(days=campaign.lookback_days + 1))
     newest = Window.partitionBy("id_customer", "run_date").orderBy(
         F.desc("date_upd"), F.desc("id_cart"))
-    top = cands.withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") <= n_days)
-    per_customer = top.groupBy("id_customer").agg(F.array_sort(F.collect_list(F.struct(
-        "run_date", "_rank", "id_cart", "has_products"))).alias("rows"))
+    staying = (cands.join(moved, "id_cart", "left_anti")
+               .withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") <= n_days).drop("_rank"))
+    together = (staying.unionByName(cands.join(moved, "id_cart", "left_semi")).join(tied, "id_customer", "left")
+                .groupBy(F.coalesce("first", "id_customer")).agg(F.array_sort(F.collect_list(F.struct(
+                    "run_date", "id_customer", (-F.unix_micros("date_upd")).alias("age"),
+                    (-F.col("id_cart")).alias("later"), "id_cart", "has_products"))).alias("rows")))
     acc0 = F.struct(F.array().cast("array<bigint>").alias("sent"),
-                    F.lit(None).cast("date").alias("day"), F.lit(False).alias("picked"),
+                    F.lit(None).cast("date").alias("day"), F.lit(None).cast("bigint").alias("id_customer"),
+                    F.lit(False).alias("picked"),
                     F.array().cast("array<struct<d:date,id_cart:bigint,sent:boolean>>")
                     .alias("out"))
 
     def step(acc, x):
-        today = acc["day"].isNotNull() & (acc["day"] == x["run_date"])
-        picked = F.when(today, acc["picked"]).otherwise(F.lit(False))
+        same = acc["day"].eqNullSafe(x["run_date"]) & acc["id_customer"].eqNullSafe(x["id_customer"])
+        picked = F.when(same, acc["picked"]).otherwise(F.lit(False))
         take = ~picked & ~F.array_contains(acc["sent"], x["id_cart"])
         out = F.when(take, F.concat(acc["out"], F.array(F.struct(
             x["run_date"].alias("d"), x["id_cart"].alias("id_cart"),
             x["has_products"].alias("sent"))))).otherwise(acc["out"])
         sent = F.when(take & x["has_products"],
                       F.concat(acc["sent"], F.array(x["id_cart"]))).otherwise(acc["sent"])
-        return F.struct(sent.alias("sent"), x["run_date"].alias("day"),
+        return F.struct(sent.alias("sent"), x["run_date"].alias("day"), x["id_customer"].alias("id_customer"),
                         (picked | take).alias("picked"), out.alias("out"))
 
-    picks = per_customer.select(
-        "id_customer", F.explode(F.aggregate("rows", acc0, step)["out"]).alias("o")
-    ).select("id_customer", F.col("o.d").alias("run_date"), F.col("o.id_cart").alias("id_cart"),
-             F.col("o.sent").alias("sent"))
+    picks = together.select(F.explode(F.aggregate("rows", acc0, step)["out"]).alias("o")).select(
+        F.col("o.d").alias("run_date"), F.col("o.id_cart").alias("id_cart"), F.col("o.sent").alias("sent"))
     chosen = picks.groupBy("run_date").agg(
         F.count(F.lit(1)).cast("long").alias("n_selected"),
         F.count_if("sent").cast("long").alias("n_sent"))
-    sent_on = picks.filter("sent").select("id_customer", "id_cart",
-                                           F.col("run_date").alias("_sent_on"))
-    held = (cands.join(sent_on, ["id_customer", "id_cart"])
+    sent_on = picks.filter("sent").select("id_cart", F.col("run_date").alias("_sent_on"))
+    held = (cands.join(sent_on, "id_cart")
             .filter(F.col("run_date") > F.col("_sent_on"))
             .groupBy("run_date").agg(F.count(F.lit(1)).cast("long").alias("n_suppressed")))
     calendar = spark.range(1).select(
