@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
 import pytest
 
 from test_oracles import CASES
+from winback.model import Campaign
 from winback.plans import jobs
+from winback.plans.campaign import daily_candidates
+from winback.sources.tables import open_tables
 
 # The per-block table of arrival maxima (one row per million event ids) is the
 # only input ever ordered in one partition.
@@ -47,3 +51,11 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     orders = [s for s in scans if "shop_orders.parquet" in s]
     assert orders and all("ReadSchema: struct<id_cart:bigint>" in s for s in orders)
+
+
+def test_carts_are_joined_before_they_are_spread_over_days(spark, data_dir):
+    shop = open_tables(spark, os.path.join(data_dir, "sf0.001"))
+    days = daily_candidates(shop, None, dt.date(2024, 11, 24), 3, Campaign(), shop.reminder_log)
+    lines = days._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    spread = next(i for i, line in enumerate(lines) if "Generate explode" in line)
+    assert not any("Join" in line for line in lines[:spread])

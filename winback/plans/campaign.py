@@ -363,6 +363,7 @@ def daily_candidates(shop: ShopTables, start: dt.date | None, end: dt.date, run_
     Each cart version is expanded only to the few days on which it can be the
     latest visible version inside the lookback (at most ``lookback_days + 2``
     days), and the exact rules are then checked against that day's ``as_of``.
+    What orders, log and lines say of a cart is joined before, once per version.
     Rows: ``run_date, id_customer, id_shop, id_cart, date_upd, has_products``.
     """
     versions = shop.carts.select("id_cart", "id_customer", "id_shop", "date_add",
@@ -373,31 +374,30 @@ def daily_candidates(shop: ShopTables, start: dt.date | None, end: dt.date, run_
     if start is not None:
         first_day = F.greatest(F.lit(start), first_day)
     last_day = F.least(F.lit(end), F.date_add(utc_date("date_add"), campaign.lookback_days))
-    days = (versions.filter(first_day <= last_day)  # a sequence would else run backwards
-            .withColumn("run_date", F.explode(F.sequence(first_day, last_day))))
+    first_order = shop.shop_orders.groupBy("id_cart").agg(F.min("date_add").alias("first_order"))
+    stocked = (contents.usable_lines(shop.cart_lines, shop.products)
+               .select("id_cart", F.lit(True).alias("has_products")).distinct())
+    known = (versions
+             .filter((first_day <= last_day)  # a sequence would else run backwards
+                     & (F.col("id_customer") != F.lit(0)))
+             .join(first_order, "id_cart", "left")
+             .join(audience.reminded_carts(log).select("id_cart", "first_sent"), "id_cart", "left")
+             .join(stocked, "id_cart", "left")
+             .join(shop.shop_customers.select("id_customer"), "id_customer", "left_semi"))
+    if campaign.id_shop is not None:
+        known = known.join(
+            carts.shops_sharing_customers(shop.shops, campaign.id_shop), "id_shop", "left_semi")
     as_of = F.timestamp_seconds(F.unix_date("run_date").cast("long") * 86400 + run_hour * 3600)
     midnight = F.timestamp_seconds(F.unix_date("run_date").cast("long") * 86400)
     idle = F.make_dt_interval(hours=F.lit(campaign.idle_hours))
     lookback = F.make_dt_interval(days=F.lit(campaign.lookback_days))
-    first_order = shop.shop_orders.groupBy("id_cart").agg(F.min("date_add").alias("first_order"))
-    candidates = (days
-                  .filter((F.col("date_upd") <= as_of)
-                          & (F.col("next_upd").isNull() | (F.col("next_upd") > as_of))
-                          & (F.col("date_add") >= midnight - lookback)
-                          & (F.col("date_upd") <= as_of - idle)
-                          & (F.col("id_customer") != F.lit(0)))
-                  .join(first_order, "id_cart", "left")
-                  .filter(F.col("first_order").isNull() | (F.col("first_order") > as_of))
-                  .join(audience.reminded_carts(log).select("id_cart", "first_sent"), "id_cart", "left")
-                  .filter(F.col("first_sent").isNull() | (F.col("first_sent") >= as_of))
-                  .join(shop.shop_customers.select("id_customer"), "id_customer", "left_semi"))
-    if campaign.id_shop is not None:
-        candidates = candidates.join(
-            carts.shops_sharing_customers(shop.shops, campaign.id_shop), "id_shop", "left_semi")
-    stocked = (audience.cart_product_counts(
-        shop.cart_lines.join(candidates.select("id_cart").distinct(), "id_cart", "left_semi"),
-        shop.products).select("id_cart", F.lit(True).alias("has_products")))
-    return (candidates.join(stocked, "id_cart", "left")
+    return (known.withColumn("run_date", F.explode(F.sequence(first_day, last_day)))
+            .filter((F.col("date_upd") <= as_of)
+                    & (F.col("next_upd").isNull() | (F.col("next_upd") > as_of))
+                    & (F.col("date_add") >= midnight - lookback)
+                    & (F.col("date_upd") <= as_of - idle)
+                    & (F.col("first_order").isNull() | (F.col("first_order") > as_of))
+                    & (F.col("first_sent").isNull() | (F.col("first_sent") >= as_of)))
             .select("run_date", "id_customer", "id_shop", "id_cart", "date_upd",
                     F.coalesce("has_products", F.lit(False)).alias("has_products")))
 
