@@ -53,6 +53,11 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert orders and all("ReadSchema: struct<id_cart:bigint>" in s for s in orders)
 
 
+def test_sendable_carts_leave_the_lines_unsorted(spark, data_dir):
+    plan = _plan(jobs.sendable_carts_before_pick(spark, os.path.join(data_dir, "sf0.001")))
+    assert "ShuffledHashJoin [id_cart" in plan
+
+
 def test_carts_are_joined_before_they_are_spread_over_days(spark, data_dir):
     shop = open_tables(spark, os.path.join(data_dir, "sf0.001"))
     days = daily_candidates(shop, None, dt.date(2024, 11, 24), 3, Campaign(), shop.reminder_log)

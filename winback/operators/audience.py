@@ -87,14 +87,14 @@ def cart_product_counts(lines: DataFrame, products: DataFrame) -> DataFrame:
 def with_product_counts(carts: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """``carts`` that hold a usable line, with ``n_products``.
 
-    The carts are joined to the lines directly (Spark broadcasts a small
-    audience and streams the lines), and their columns ride along as grouping
-    keys, so the carts' own plan is evaluated once.
+    The carts are few beside the lines, so they are hashed and the lines
+    stream by unsorted.  The carts' columns ride along as grouping keys, so
+    their own plan is evaluated once.
     """
     filled = (lines.filter(F.col("quantity") > 0)
               .select("id_cart", "id_product", "id_product_attribute"))
     keys = carts.columns
-    return (carts.join(filled, "id_cart")
+    return (carts.hint("shuffle_hash").join(filled, "id_cart")
             .join(products.select("id_product"), "id_product", "left_semi")
             .dropDuplicates([*keys, "id_product", "id_product_attribute"])
             .groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("n_products")))
