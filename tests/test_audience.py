@@ -9,7 +9,7 @@ import pytest
 from shop import customer, product, tables, ts
 from winback.model import Campaign
 from winback.operators import audience, carts
-from winback.plans.campaign import CampaignRun, CampaignStore
+from winback.plans.campaign import CampaignRun, CampaignStore, drain_backlog
 
 AS_OF = "2024-01-31 12:00:00"
 
@@ -119,6 +119,15 @@ def test_successive_runs_drain_the_backlog(spark, shop, scratch):
     assert log.select("id_log_email").distinct().count() == log.count()
 
 
+def test_rounds_of_a_drain_read_only_the_backlog(spark, shop, scratch, monkeypatch):
+    seen, find = [], audience.eligible_carts
+    monkeypatch.setattr(audience, "eligible_carts", lambda t, c: seen.append(t) or find(t, c))
+    store = CampaignStore.create(spark, f"{scratch}/store", shop)
+    rounds = drain_backlog(shop, store, Campaign(as_of=AS_OF)).orderBy("round").collect()
+    assert [(r.n_selected, r.n_sent) for r in rounds] == [(9, 7), (4, 2), (2, 0)]
+    assert len(seen) > 3 and all(t.carts.count() == 12 for t in seen[1:])
+
+
 def test_retry_changes_nothing(spark, shop, scratch):
     store = CampaignStore.create(spark, f"{scratch}/store", shop)
     campaign = Campaign(as_of=AS_OF, with_voucher=True)

@@ -337,9 +337,15 @@ def drain_backlog(shop: ShopTables, store: CampaignStore, campaign: Campaign,
 
     One row per round: the audience size and the messages sent.  Each round is
     a full distributed run; only the two counts come back to the driver.
+    Between rounds only the log and the vouchers change, so the carts that pass
+    all other rules, and their lines, are found once for all rounds.
     """
     spark = shop.spark
     campaign = campaign.replace(enabled=True, purge=False)
+    backlog = sinks.materialize(audience.eligible_carts(shop.with_table("reminder_log", store.log()), campaign))
+    lines = sinks.materialize(shop.cart_lines.join(backlog.select("id_cart"), "id_cart", "left_semi"))
+    shop = (shop.with_table("carts", backlog).with_table("cart_lines", lines)
+            .with_table("shop_orders", shop.shop_orders.limit(0)))  # carts of the backlog have no order
     rounds = []
     n = 0
     while True:
