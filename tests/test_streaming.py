@@ -6,6 +6,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pandas as pd
+
 from shop import frame, ts
 from winback.model import SCHEMAS
 from winback.operators import events as batch_events
@@ -214,3 +216,44 @@ def test_recovered_orders_meet_across_batches_and_restarts(spark, scratch):
     start()
     pairs = sorted((r.id_log_email, r.id_order) for r in spark.read.parquet(out).collect())
     assert pairs == [(1, 1), (1, 2), (2, 5), (8, 5)]
+
+
+class BlockState:
+    """The state of one block of carts, as Spark hands it to the state function."""
+
+    exists, get, woken_at = False, None, None
+
+    def __init__(self, watermark_ms):
+        self.watermark_ms = watermark_ms
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark_ms
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def remove(self):
+        self.exists, self.get = False, None
+
+    def setTimeoutTimestamp(self, at):
+        self.woken_at = at
+
+
+def test_neighbouring_carts_share_one_state_call():
+    hour, state = 3_600_000_000, BlockState(watermark_ms=0)
+    step = idle._idle_state_fn(4, 7, 365)
+    columns = ["id_cart", "event_id", "ts_us", "is_order", "id_customer"]
+    batch = lambda *rows: iter([pd.DataFrame(rows, columns=columns)])
+    # Cart 1 rests after two events at 2 h, cart 2 orders, cart 3 comes back before four hours have passed.
+    first = batch((1, 1, hour, False, 7), (1, 3, 2 * hour, False, 7), (1, 2, 2 * hour, False, 7),
+                  (2, 4, hour, False, 8), (2, 5, 3 * hour, True, 8), (3, 6, 2 * hour, False, 9))
+    assert list(step((0,), first, state)) == []
+    assert state.woken_at == 6 * 3_600_000 - 1
+    state.watermark_ms = 6 * 3_600_000
+    fired = pd.concat(step((0,), batch((3, 7, 6 * hour, False, 9)), state))
+    assert fired.values.tolist() == [[1, 7, hour, 2 * hour, 6 * hour]]
+    state.watermark_ms = 10 * 3_600_000
+    fired = pd.concat(step((0,), iter([]), state))
+    assert fired.values.tolist() == [[3, 9, 2 * hour, 6 * hour, 10 * hour]]
+    state.watermark_ms = 400 * 24 * 3_600_000
+    assert list(step((0,), iter([]), state)) == [] and not state.exists

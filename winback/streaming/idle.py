@@ -1,9 +1,10 @@
 """Idle-cart detection on the activity stream, and the once-only reminder filter.
 
-``idle_carts`` keeps per-cart state with ``applyInPandasWithState`` and an
-event-time timeout: the cart's creation time, its first order time, the
+``idle_carts`` keeps state with ``applyInPandasWithState`` and an event-time
+timeout.  Of each cart it holds the creation time, the first order time, the
 events whose quiet period is not yet settled by the watermark (older ones are
-dropped from the state), and whether it was already emitted.  A cart is emitted at the first
+dropped from the state), and whether it was already emitted.  Carts with ids
+close to each other are handled in one call.  A cart is emitted at the first
 non-order event that is followed by four quiet hours with no order up to
 then, once the watermark has passed that moment (so no later on-time event can
 change the answer), and only within its lookback: before midnight of its first
@@ -38,87 +39,65 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _HOUR_US = 3_600_000_000
 _DAY_US = 24 * _HOUR_US
+#: Later than any event.
+_NEVER = 1 << 62
+#: Carts with successive ids share a state of at most 2 to this power carts.
+_BLOCK_BITS = 10
 
 IDLE_OUTPUT = ("id_cart bigint, id_customer bigint, created_at bigint, last_touch bigint, "
                "fire_at bigint")
-IDLE_STATE = ("created bigint, first_order bigint, ts array<bigint>, eid array<bigint>, "
-              "is_order array<boolean>, cust array<bigint>, emitted boolean")
-
-
-def first_idle_moment(ts, is_order, first_order, idle_us: int, lookback_end: int):
-    """Index of the earliest non-order event followed by ``idle_us`` quiet time
-    with no order up to then, whose fire time falls before ``lookback_end``;
-    None if there is none.  Events are in time order; ``first_order`` is the
-    cart's earliest order time, or None."""
-    n = len(ts)
-    for i in range(n):
-        if is_order[i]:
-            continue
-        fire = ts[i] + idle_us
-        if fire >= lookback_end:
-            return None
-        nxt = next((ts[j] for j in range(i + 1, n) if ts[j] > ts[i]), None)
-        if (nxt is None or nxt > fire) and (first_order is None or first_order > fire):
-            return i
-    return None
+#: What the state holds of each cart of a block, and of each event that is not settled yet.
+_CARTS = {"id_cart": "int64", "created": "int64", "first_order": "int64", "emitted": "bool"}
+_EVENTS = {"id_cart": "int64", "event_id": "int64", "ts_us": "int64", "is_order": "bool", "id_customer": "int64"}
+IDLE_STATE = ("carts array<bigint>, created array<bigint>, first_order array<bigint>, emitted array<boolean>, "
+              "event_carts array<bigint>, event_ids array<bigint>, ts array<bigint>, is_order array<boolean>, "
+              "customers array<bigint>")
 
 
 def _idle_state_fn(idle_hours: int, lookback_days: int, remember_days: int):
     idle_us = idle_hours * _HOUR_US
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        (id_cart,) = key
-        if state.exists:
-            created, first_order, ts, eid, is_order, cust, emitted = state.get
-            ts, eid, is_order, cust = list(ts), list(eid), list(is_order), list(cust)
-        else:
-            created, first_order, ts, eid, is_order, cust, emitted = (
-                None, None, [], [], [], [], False)
-        for pdf in batches:
-            if emitted or pdf.empty:
-                continue
-            low = int(pdf["ts_us"].min())
-            created = low if created is None else min(created, low)
-            orders = pdf.loc[pdf["is_order"], "ts_us"]
-            if not orders.empty:
-                first = int(orders.min())
-                first_order = first if first_order is None else min(first_order, first)
-            ts += pdf["ts_us"].tolist()
-            eid += pdf["event_id"].tolist()
-            is_order += pdf["is_order"].tolist()
-            cust += pdf["id_customer"].tolist()
-        if created is None:
-            return
-        order = sorted(range(len(ts)), key=lambda i: (ts[i], eid[i]))
-        ts, eid = [ts[i] for i in order], [eid[i] for i in order]
-        is_order, cust = [is_order[i] for i in order], [cust[i] for i in order]
-        lookback_end = (created // _DAY_US + lookback_days + 1) * _DAY_US
+        known = state.get if state.exists else [[]] * (len(_CARTS) + len(_EVENTS))
+        carts = pd.DataFrame({c: pd.Series(v, dtype=t) for (c, t), v in zip(_CARTS.items(), known)})
+        events = pd.DataFrame({c: pd.Series(v, dtype=t) for (c, t), v in zip(_EVENTS.items(), known[len(_CARTS):])})
+        new = pd.concat([events.head(0), *(b[list(_EVENTS)] for b in batches if not b.empty)])
+        new = new[~new["id_cart"].isin(carts.loc[carts["emitted"], "id_cart"])]
+        seen = pd.DataFrame({"id_cart": new["id_cart"], "created": new["ts_us"],
+                             "first_order": new["ts_us"].where(new["is_order"], _NEVER), "emitted": False})
+        carts = pd.concat([carts, seen]).groupby("id_cart").agg(
+            {"created": "min", "first_order": "min", "emitted": "max"})
         watermark_ms = state.getCurrentWatermarkMs()
         watermark_us = watermark_ms * 1000
-        forget = lookback_end + remember_days * _DAY_US
-        wake = lookback_end if watermark_us < lookback_end else forget
-        if not emitted:
-            i = first_idle_moment(ts, is_order, first_order, idle_us, lookback_end)
-            if i is not None and ts[i] + idle_us <= watermark_us:
-                emitted = True
-                customer = cust[i] if cust[i] is not None else GUEST_CUSTOMER
-                yield pd.DataFrame({"id_cart": [int(id_cart)], "id_customer": [int(customer)],
-                                    "created_at": [int(created)], "last_touch": [int(ts[i])],
-                                    "fire_at": [int(ts[i] + idle_us)]})
-            elif i is not None:
-                wake = ts[i] + idle_us
-        if emitted or watermark_us >= lookback_end:
-            ts, eid, is_order, cust = [], [], [], []
-        else:
-            # Events whose quiet period ended at or before the watermark are settled:
-            # later on-time events cannot change them, so only newer ones are kept.
-            keep = [k for k in range(len(ts)) if ts[k] + idle_us > watermark_us]
-            ts, eid = [ts[k] for k in keep], [eid[k] for k in keep]
-            is_order, cust = [is_order[k] for k in keep], [cust[k] for k in keep]
-        if watermark_us >= forget:
+        carts["end"] = (carts["created"] // _DAY_US + lookback_days + 1) * _DAY_US
+        carts["forget"] = carts["end"] + remember_days * _DAY_US
+
+        events = pd.concat([events, new]).sort_values(["id_cart", "ts_us", "event_id"], ignore_index=True)
+        events["fire"] = events["ts_us"] + idle_us
+        # Of events at the same time, the last one knows when the next event came.
+        events["next"] = events.groupby("id_cart")["ts_us"].shift(-1, fill_value=_NEVER)
+        events["next"] = events.groupby(["id_cart", "ts_us"])["next"].transform("max")
+        events = events.join(carts[["created", "first_order", "end"]], on="id_cart")
+        idle = events[~events["is_order"] & (events["fire"] < events["end"]) & (events["next"] > events["fire"])
+                      & (events["first_order"] > events["fire"])].drop_duplicates("id_cart")
+        due = idle["fire"] <= watermark_us
+        if due.any():
+            yield idle.loc[due, ["id_cart", "id_customer", "created", "ts_us", "fire"]].set_axis(
+                ["id_cart", "id_customer", "created_at", "last_touch", "fire_at"], axis=1)
+        carts.loc[idle.loc[due, "id_cart"], "emitted"] = True
+
+        carts = carts[carts["forget"] > watermark_us]
+        if carts.empty:
             state.remove()
             return
-        state.update((created, first_order, ts, eid, is_order, cust, emitted))
+        wake = carts["end"].where(~carts["emitted"] & (carts["end"] > watermark_us), carts["forget"]).min()
+        wake = int(min(wake, idle.loc[~due, "fire"].min())) if not due.all() else int(wake)
+        # Events whose quiet period ended at or before the watermark are settled:
+        # later on-time events cannot change them, so only newer ones are kept.
+        events = events[(events["fire"] > watermark_us) & (events["end"] > watermark_us)
+                        & ~events["id_cart"].isin(carts.index[carts["emitted"]])]
+        carts = carts.reset_index()
+        state.update(tuple(f[c].tolist() for f, names in ((carts, _CARTS), (events, _EVENTS)) for c in names))
         state.setTimeoutTimestamp(max(-(-wake // 1000) - 1, watermark_ms))
 
     return step
@@ -132,9 +111,11 @@ def idle_carts(events: DataFrame, idle_hours: int = 4, lookback_days: int = 7,
     counts as new.
     """
     prepared = (events.withWatermark("ts", delay)
-                .select("id_cart", "event_id", "ts", F.unix_micros("ts").alias("ts_us"),
-                        (F.col("kind") == F.lit("order")).alias("is_order"), "id_customer"))
-    fired = prepared.groupBy("id_cart").applyInPandasWithState(
+                .select(F.shiftright("id_cart", _BLOCK_BITS).alias("block"), "id_cart", "event_id", "ts",
+                        F.unix_micros("ts").alias("ts_us"),
+                        (F.col("kind") == F.lit("order")).alias("is_order"),
+                        F.coalesce("id_customer", F.lit(GUEST_CUSTOMER)).alias("id_customer")))
+    fired = prepared.groupBy("block").applyInPandasWithState(
         _idle_state_fn(idle_hours, lookback_days, remember_days), IDLE_OUTPUT, IDLE_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     return fired.select(
