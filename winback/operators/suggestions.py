@@ -2,12 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.operators.audience import AUDIENCE_CTES_SQL
 from winback.operators.contents import usable_lines
 from winback.operators.report import valid_orders
+from winback.sources.sinks import materialize
+
+#: More than rounding can add to a score.
+ROUNDING = 2e-6
+
+
+def level(weight: Column) -> Column:
+    """The power of two at or below ``weight``, from 0 for a weight of 1 down to -40."""
+    return F.floor(F.log2(F.greatest(weight, F.lit(2.0 ** -40)))).cast("int")
+
+
+def promising(held: DataFrame, weights: DataFrame, k: int) -> DataFrame:
+    """Each cart of ``held`` with all products that can be among its ``k`` best, and few others.
+
+    Of the products that go with one of the cart's ``n`` own, ``k`` that it does
+    not hold weigh at least as much as the one at place ``k + n - 1``.  A product
+    that scores as much has at least an ``n``-th of it from one of the cart's own.
+    Weights are found by level, so that lighter ones are never joined.
+    """
+    mine = held.select("id_cart", F.col("id_product").alias("own"),
+                       F.count(F.lit(1)).over(Window.partitionBy("id_cart")).alias("n_held"))
+    reached = (mine.withColumn("place", F.col("n_held") + (k - 1))
+               .join(weights.select("own", "place", "weight"), ["own", "place"])
+               .groupBy("id_cart").agg(F.max("weight").alias("reached")))
+    sought = (mine.join(reached, "id_cart", "left")
+              .withColumn("least", (F.coalesce("reached", F.lit(0.0)) - ROUNDING) / F.col("n_held"))
+              .select("id_cart", "own", "least", F.explode(F.sequence(level(F.col("least")), F.lit(0))).alias("level")))
+    return (sought.join(weights, ["own", "level"]).filter("weight >= least")
+            .select("id_cart", "id_product").distinct()
+            .join(held, ["id_cart", "id_product"], "left_anti"))
 
 
 def cart_suggestions(audience: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame,
@@ -16,11 +46,12 @@ def cart_suggestions(audience: DataFrame, orders: DataFrame, lines: DataFrame, p
 
     A product scores, for each product of the cart, the number of ordered carts
     that hold both, over the root of the product of how many hold each.  Only
-    pairs with a product that some cart of the audience holds are counted.
+    pairs with a product that some cart of the audience holds are counted, and
+    only products that can be among the best of a cart are scored for it.
     """
     sets = usable_lines(lines, products).select("id_cart", "id_product").distinct()
     ordered = sets.join(valid_orders(orders).select("id_cart"), "id_cart", "left_semi")
-    held = sets.join(audience.select("id_cart"), "id_cart", "left_semi")
+    held = materialize(sets.join(audience.select("id_cart"), "id_cart", "left_semi"))
     n_carts = ordered.groupBy("id_product").agg(F.count(F.lit(1)).alias("n"))
     active = products.filter("active").select("id_product", "name")
     own = (ordered.join(held.select("id_product"), "id_product", "left_semi")
@@ -28,14 +59,17 @@ def cart_suggestions(audience: DataFrame, orders: DataFrame, lines: DataFrame, p
     other = ordered.join(active, "id_product", "left_semi")
     together = (own.join(other, "id_cart").filter("own != id_product")
                 .groupBy("own", "id_product").agg(F.count(F.lit(1)).alias("n_both")))
-    weights = (together.join(n_carts, "id_product")
-               .join(n_carts.select(F.col("id_product").alias("own"), F.col("n").alias("n_own")), "own")
-               .select("own", "id_product",
-                       (F.col("n_both") / F.sqrt(F.col("n") * F.col("n_own"))).alias("weight")))
-    scores = (held.withColumnRenamed("id_product", "own").join(weights, "own")
+    heaviest = Window.partitionBy("own").orderBy(F.desc("weight"))
+    weights = materialize(
+        together.join(n_carts, "id_product")
+        .join(n_carts.select(F.col("id_product").alias("own"), F.col("n").alias("n_own")), "own")
+        .select("own", "id_product", (F.col("n_both") / F.sqrt(F.col("n") * F.col("n_own"))).alias("weight"))
+        .select("*", level(F.col("weight")).alias("level"), F.row_number().over(heaviest).alias("place")))
+    scores = (promising(held, weights, k)
+              .join(held.withColumnRenamed("id_product", "own"), "id_cart")
+              .join(weights.select("own", "id_product", "weight"), ["own", "id_product"])
               .groupBy("id_cart", "id_product").agg(F.round(F.sum("weight"), 6).alias("score"))
-              .filter("score > 0")
-              .join(held, ["id_cart", "id_product"], "left_anti"))
+              .filter("score > 0"))
     best = Window.partitionBy("id_cart").orderBy(F.desc("score"), "id_product")
     return (scores.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .join(active, "id_product")
